@@ -5,7 +5,10 @@ Each case runs on sf0.01 and on the odd tables (nulls, repeated rows, repeated k
 
 import pytest
 
+from dimspark.plans import rental_loads as rl
 from dimspark.plans import rental_sales as rs
+from dimspark.plans import rental_star as st
+from dimspark.plans import rental_views as rv
 
 from .oracle import assert_same
 
@@ -23,6 +26,27 @@ CASES = {
     "top_customer_cities": (rs.top_customer_cities, rs.TOP_CUSTOMER_CITIES_SQL),
     "sales_by_category": (rs.sales_by_category, rs.SALES_BY_CATEGORY_SQL),
     "sales_by_store": (rs.sales_by_store, rs.SALES_BY_STORE_SQL),
+    "rental_dim_date": (st.rental_dim_date, st.RENTAL_DIM_DATE_SQL),
+    "rental_dim_customer": (st.rental_dim_customer, st.RENTAL_DIM_CUSTOMER_SQL),
+    "rental_dim_movie": (st.rental_dim_movie, st.RENTAL_DIM_MOVIE_SQL),
+    "rental_dim_store": (st.rental_dim_store, st.RENTAL_DIM_STORE_SQL),
+    "rental_fact_sales": (st.rental_fact_sales, st.RENTAL_FACT_SALES_SQL),
+    "actor_info": (rv.actor_info, rv.ACTOR_INFO_SQL),
+    "customer_list": (rv.customer_list, rv.CUSTOMER_LIST_SQL),
+    "staff_list": (rv.staff_list, rv.STAFF_LIST_SQL),
+    "film_list": (rv.film_list, rv.FILM_LIST_SQL),
+    "film_list_capitalized": (rv.film_list_capitalized, rv.FILM_LIST_CAPITALIZED_SQL),
+    "inventory_in_stock": (rv.inventory_in_stock, rv.INVENTORY_IN_STOCK_SQL),
+    "film_in_stock": (rv.film_in_stock, rv.FILM_IN_STOCK_SQL),
+    "film_not_in_stock": (rv.film_not_in_stock, rv.FILM_NOT_IN_STOCK_SQL),
+    "inventory_holder": (rv.inventory_holder, rv.INVENTORY_HOLDER_SQL),
+    "customer_balance": (rv.customer_balance, rv.CUSTOMER_BALANCE_SQL),
+    "rewards_report": (rv.rewards_report, rv.REWARDS_REPORT_SQL),
+    "film_fulltext_search": (rv.film_fulltext_search, rv.FILM_FULLTEXT_SEARCH_SQL),
+    "customer_change_merge": (rl.customer_change_merge, rl.CUSTOMER_CHANGE_MERGE_SQL),
+    "payment_month_partitions": (rl.payment_month_partitions, rl.PAYMENT_MONTH_PARTITIONS_SQL),
+    "rental_quality_checks": (rl.rental_quality_checks, rl.RENTAL_QUALITY_CHECKS_SQL),
+    "top_districts": (rl.top_districts, rl.TOP_DISTRICTS_SQL),
 }
 
 
