@@ -64,7 +64,7 @@ def date_key(c) -> Column:
 
 def days_since_1960(c) -> Column:
     """A day offset from 1960-01-01 (often typed DOUBLE) -> DATE; null stays null."""
-    return F.date_add(F.expr(SAS_EPOCH), _col(c).cast("int"))
+    return F.date_add(F.expr(SAS_EPOCH), _col(c).try_cast("int"))
 
 
 def month_bounds(as_of, months_back: int) -> tuple[Column, Column]:

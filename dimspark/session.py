@@ -38,13 +38,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by `spark.checkpoint.dir`.
 
     Jobs write intermediate and output tables there when the caller gives no
-    explicit location, so that every executor can read them back.
+    explicit location, so that every executor can read them back.  Without
+    that setting the warehouse folder (where managed tables live, and so also
+    shared) is used.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        path = spark.conf.get("spark.sql.warehouse.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; pass an output location explicitly")
+        raise RuntimeError("no shared folder: set spark.checkpoint.dir or pass an output location")
     return path.rstrip("/")
 
 

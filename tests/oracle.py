@@ -20,15 +20,28 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+class Approx(float):
+    """A float that sorts by 6 significant digits and compares with a relative tolerance."""
+
+    def __eq__(self, other):
+        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-9)
+
+    def __hash__(self):
+        return 0
+
+    def __repr__(self):
+        return f"{float(self):.6g}"
+
+
 def norm(v):
     if v is None:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return Approx(v)
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        return Approx(float(v))
     if isinstance(v, bool):
         return v
     if isinstance(v, int):

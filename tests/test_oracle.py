@@ -5,10 +5,17 @@ Each case runs on sf0.01 and on the odd tables (nulls, repeated rows, repeated k
 
 import pytest
 
+from dimspark.plans import bikeshare as bk
+from dimspark.plans import music as mu
+from dimspark.plans import music_jobs as mj
 from dimspark.plans import rental_loads as rl
 from dimspark.plans import rental_sales as rs
 from dimspark.plans import rental_star as st
 from dimspark.plans import rental_views as rv
+from dimspark.plans import ssb
+from dimspark.plans import text as tx
+from dimspark.plans import visits as vi
+from dimspark.plans import weblog as wl
 
 from .oracle import assert_same
 
@@ -47,6 +54,56 @@ CASES = {
     "payment_month_partitions": (rl.payment_month_partitions, rl.PAYMENT_MONTH_PARTITIONS_SQL),
     "rental_quality_checks": (rl.rental_quality_checks, rl.RENTAL_QUALITY_CHECKS_SQL),
     "top_districts": (rl.top_districts, rl.TOP_DISTRICTS_SQL),
+    "event_staging": (mu.event_staging, mu.EVENT_STAGING_SQL),
+    "song_dimension": (mu.song_dimension, mu.SONG_DIMENSION_SQL),
+    "artist_dimension": (mu.artist_dimension, mu.ARTIST_DIMENSION_SQL),
+    "user_dimension": (mu.user_dimension, mu.USER_DIMENSION_SQL),
+    "user_level_pairs": (mu.user_level_pairs, mu.USER_LEVEL_PAIRS_SQL),
+    "time_dimension": (mu.time_dimension, mu.TIME_DIMENSION_SQL),
+    "songplay_key_collisions": (mu.songplay_key_collisions, mu.SONGPLAY_KEY_COLLISIONS_SQL),
+    "unmatched_plays": (mu.unmatched_plays, mu.UNMATCHED_PLAYS_SQL),
+    "plays_by_hour": (mu.plays_by_hour, mu.PLAYS_BY_HOUR_SQL),
+    "top_artists": (mu.top_artists, mu.TOP_ARTISTS_SQL),
+    "most_played_artists_ties": (mu.most_played_artists_ties, mu.MOST_PLAYED_ARTISTS_TIES_SQL),
+    "pages_never_seen_logged_out": (mu.pages_never_seen_logged_out, mu.PAGES_NEVER_SEEN_LOGGED_OUT_SQL),
+    "female_listener_count": (mu.female_listener_count, mu.FEMALE_LISTENER_COUNT_SQL),
+    "event_profile": (mu.event_profile, mu.EVENT_PROFILE_SQL),
+    "downgrade_phases": (mu.downgrade_phases, mu.DOWNGRADE_PHASES_SQL),
+    "avg_plays_between_home_visits": (mu.avg_plays_between_home_visits, mu.AVG_PLAYS_BETWEEN_HOME_VISITS_SQL),
+    "running_plays_per_user": (mu.running_plays_per_user, mu.RUNNING_PLAYS_PER_USER_SQL),
+    "session_item_lookup": (mj.session_item_lookup, mj.SESSION_ITEM_LOOKUP_SQL),
+    "user_session_playlist": (mj.user_session_playlist, mj.USER_SESSION_PLAYLIST_SQL),
+    "song_listeners": (mj.song_listeners, mj.SONG_LISTENERS_SQL),
+    "user_activity_timeline": (mj.user_activity_timeline, mj.USER_ACTIVITY_TIMELINE_SQL),
+    "session_query_tables": (mj.session_query_tables, mj.SESSION_QUERY_TABLES_SQL),
+    "event_csv_consolidation": (mj.event_csv_consolidation, mj.EVENT_CSV_CONSOLIDATION_SQL),
+    "event_bulk_export": (mj.event_bulk_export, mj.EVENT_BULK_EXPORT_SQL),
+    "access_log_parse": (wl.access_log_parse, wl.ACCESS_LOG_PARSE_SQL),
+    "top_hosts": (wl.top_hosts, wl.TOP_HOSTS_SQL),
+    "top_endpoints": (wl.top_endpoints, wl.TOP_ENDPOINTS_SQL),
+    "largest_responses": (wl.largest_responses, wl.LARGEST_RESPONSES_SQL),
+    "word_count": (tx.word_count, tx.WORD_COUNT_SQL),
+    "trips_monthly_load": (bk.trips_monthly_load, bk.TRIPS_MONTHLY_LOAD_SQL),
+    "trips_backfill": (bk.trips_backfill, bk.TRIPS_BACKFILL_SQL),
+    "station_traffic": (bk.station_traffic, bk.STATION_TRAFFIC_SQL),
+    "rider_cohorts": (bk.rider_cohorts, bk.RIDER_COHORTS_SQL),
+    "lifetime_rides": (bk.lifetime_rides, bk.LIFETIME_RIDES_SQL),
+    "trip_duration_facts": (bk.trip_duration_facts, bk.TRIP_DURATION_FACTS_SQL),
+    "city_station_counts": (bk.city_station_counts, bk.CITY_STATION_COUNTS_SQL),
+    "ssb_discount_revenue": (ssb.ssb_discount_revenue, ssb.SSB_DISCOUNT_REVENUE_SQL),
+    "ssb_brand_revenue": (ssb.ssb_brand_revenue, ssb.SSB_BRAND_REVENUE_SQL),
+    "ssb_city_revenue": (ssb.ssb_city_revenue, ssb.SSB_CITY_REVENUE_SQL),
+    "ssb_daily_revenue": (ssb.ssb_daily_revenue, ssb.SSB_DAILY_REVENUE_SQL),
+    "ssb_daily_revenue_plain": (ssb.ssb_daily_revenue_plain, ssb.SSB_DAILY_REVENUE_SQL),
+    "avg_rating_by_product": (ssb.avg_rating_by_product, ssb.AVG_RATING_BY_PRODUCT_SQL),
+    "visit_code_lists": (vi.visit_code_lists, vi.VISIT_CODE_LISTS_SQL),
+    "clean_visits": (vi.clean_visits, vi.CLEAN_VISITS_SQL),
+}
+
+# Queries whose key column is open (unique, values free): compared without it.
+OPEN_KEY_CASES = {
+    "songplay_fact": (mu.songplay_fact, mu.SONGPLAY_FACT_SQL, "songplay_id"),
+    "songplay_duration_match": (mu.songplay_duration_match, mu.SONGPLAY_DURATION_MATCH_SQL, "songplay_id"),
 }
 
 
@@ -56,3 +113,13 @@ def test_matches_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     fn, sql = CASES[name]
     assert_same(fn(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("name", sorted(OPEN_KEY_CASES))
+def test_matches_sql_but_open_key(spark, request, folder, name):
+    data_dir = request.getfixturevalue(folder)
+    fn, sql, key = OPEN_KEY_CASES[name]
+    df = fn(spark, data_dir)
+    assert df.select(key).distinct().count() == df.count()
+    assert_same(df.drop(key), data_dir, sql)
