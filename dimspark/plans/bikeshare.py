@@ -163,7 +163,7 @@ def trip_duration_facts(spark: SparkSession, data_dir: str, out: str | None = No
     facts = Tables(spark, data_dir).bike_trips.groupBy("bikeid").agg(
         F.max("tripduration").alias("max_tripduration"),
         F.min("tripduration").alias("min_tripduration"),
-        F.avg("tripduration").cast("double").alias("average_tripduration"),
+        F.avg(F.col("tripduration").cast("double")).alias("average_tripduration"),
     )
     sink_parquet(facts, path)
     return spark.read.parquet(path)

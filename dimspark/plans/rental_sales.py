@@ -317,3 +317,22 @@ SELECT s.store_id, mgr.city || ',' || mgr.country AS store, mgr.m.first_name ||
        sum(s.amount)::DECIMAL(18,2) AS total_sales
 FROM sales s JOIN mgr USING (store_id) GROUP BY s.store_id, mgr.city, mgr.country, mgr.m.first_name, mgr.m.last_name
 """
+
+
+def revenue_union_month_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cube's rows computed as four separate aggregates stacked together.
+
+    Kept to compare with the one-pass forms: the input is scanned once per
+    grouping instead of once in all.
+    """
+    from dimspark.operators.olap import union_of_aggregates
+
+    utc(spark)
+    sets = [[], ["month"], ["country"], ["month", "country"]]
+    out = union_of_aggregates(
+        _month_country(Tables(spark, data_dir)), ["month", "country"], sets, [revenue(), F.count(F.lit(1)).alias("_rows")]
+    )
+    return out.select("month", "country", F.col("grouping_id").cast("int"), "revenue")
+
+
+REVENUE_UNION_MONTH_COUNTRY_SQL = REVENUE_CUBE_MONTH_COUNTRY_SQL

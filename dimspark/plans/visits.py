@@ -258,3 +258,27 @@ WHERE trunc(i94cit)::INT IN (SELECT TRY_CAST(code AS INT) FROM ok WHERE list_nam
   AND trunc(i94visa)::INT IN (SELECT TRY_CAST(code AS INT) FROM ok WHERE list_name = 'visa')
 """
 )
+
+VISITS_FACT_SQL = (
+    "WITH cv AS (" + CLEAN_VISITS_SQL + ")\n"
+    "SELECT *, year(arrival_date)::INT AS arrival_year, month(arrival_date)::INT AS arrival_month, "
+    "day(arrival_date)::INT AS arrival_day FROM cv"
+)
+
+VISITS_STAR_SQL = (
+    "WITH codes AS (" + CODE_LISTS_SQL + "), cv AS (" + CLEAN_VISITS_SQL + ")\n"
+    "SELECT 'countries' AS table_name, count(*) AS rows FROM codes WHERE valid AND list_name = 'country'\n"
+    "UNION ALL SELECT 'states', count(*) FROM codes WHERE valid AND list_name = 'region'\n"
+    "UNION ALL SELECT 'visas', count(*) FROM codes WHERE valid AND list_name = 'visa'\n"
+    "UNION ALL SELECT 'visits', count(*) FROM cv"
+)
+
+VISITS_VALIDATION_SQL = (
+    "WITH s AS (" + VISITS_STAR_SQL + "), cv AS (" + CLEAN_VISITS_SQL + ")\n"
+    "SELECT table_name, 'row_count' AS check_name, rows AS observed, rows > 0 AS passed FROM s\n"
+    "UNION ALL SELECT 'visits', 'duplicate_ids', count(*), count(*) = 0 FROM\n"
+    "  (SELECT id FROM cv WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)\n"
+    "UNION ALL SELECT 'visits', 'null_required', count(*), count(*) = 0 FROM cv\n"
+    "  WHERE id IS NULL OR country_citizenship IS NULL OR country_residence IS NULL OR visa IS NULL\n"
+    "     OR arrival_date IS NULL OR port IS NULL OR state IS NULL"
+)
