@@ -40,17 +40,25 @@ CAPITALISED = r"^\p{Lu}\p{Ll}"
 
 
 def tag_tokens(df: DataFrame, col: str = "text") -> DataFrame:
-    """Tag words with a capitalisation rule: a capitalised word that does not
-    open its sentence is a proper noun, NNPS when it ends in 's', else NNP;
-    other words are tagged 'O'.  Whole texts are tagged, sentence by sentence.
+    """Tag words with a capitalisation rule, sentence by sentence over whole texts.
 
-    Returns doc position columns, word and tag.
+    A capitalised word that does not open its sentence is a proper noun: NNPS
+    when it ends in 's' and the word without that 's' is itself a proper noun
+    somewhere in the collection (Smith / Smiths), otherwise NNP.  Other words
+    are tagged 'O'.  The plural test joins against the distinct proper nouns,
+    so it is computed across all texts on the cluster.
     """
     sentences = df.select(F.explode(F.split(F.col(col), SENTENCE_END)).alias("sentence"))
     words = sentences.select(F.posexplode(F.regexp_extract_all("sentence", F.lit(f"({WORD})"), 1)).alias("pos", "word"))
     proper = (F.col("pos") > 0) & F.col("word").rlike(CAPITALISED)
-    tag = F.when(proper & F.col("word").endswith("s"), "NNPS").when(proper, "NNP").otherwise("O")
-    return words.withColumn("tag", tag)
+    tagged = words.withColumn("_proper", proper)
+    singular = tagged.filter("_proper").select(F.col("word").alias("_stem")).distinct()
+    with_stem = tagged.withColumn(
+        "_stem_of", F.when(F.col("_proper") & F.col("word").endswith("s"), F.expr("substring(word, 1, length(word) - 1)"))
+    )
+    joined = with_stem.join(singular, F.col("_stem_of") == F.col("_stem"), "left")
+    tag = F.when(F.col("_stem").isNotNull(), "NNPS").when(F.col("_proper"), "NNP").otherwise("O")
+    return joined.select("pos", "word", tag.alias("tag"))
 
 
 def proper_noun_counts_of(df: DataFrame, col: str = "text") -> DataFrame:
