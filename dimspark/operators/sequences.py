@@ -24,35 +24,37 @@ from pyspark.sql import functions as F
 HOUR_MS = 3_600_000
 
 
-def running_sum(
+def running_sums(
     df: DataFrame,
     by: Sequence[str],
     order: str,
-    weight: Column,
-    out: str,
+    weights: dict[str, Column],
     direction: str = "up_to",
     bucket_width: int = HOUR_MS,
 ) -> DataFrame:
-    """Add column `out` = sum of `weight` over rows of the same `by` whose `order`
-    value is <= this row's (direction 'up_to') or >= it (direction 'from').
+    """Add one column per entry of `weights`: the sum of that weight over rows of
+    the same `by` whose `order` value is <= this row's (direction 'up_to') or
+    >= it (direction 'from').  All sums share one window pass, one aggregate
+    and one join.
 
-    `order` must be an integral column (epoch milliseconds, for example).
+    `order` must be an integral column (epoch milliseconds, line numbers, ...).
     """
     if direction not in ("up_to", "from"):
         raise ValueError("direction must be 'up_to' or 'from'")
     by = list(by)
-    w = "_w_" + out
-    b = "_b_" + out
-    tagged = df.withColumn(w, weight.cast("long")).withColumn(b, F.floor(F.col(order) / bucket_width))
+    b = "_bucket"
+    tagged = df.withColumns({f"_w_{o}": w.cast("long") for o, w in weights.items()}).withColumn(
+        b, F.floor(F.col(order) / bucket_width)
+    )
 
     local_w = Window.partitionBy(*by, b).orderBy(order)
     if direction == "up_to":
         local_w = local_w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     else:
         local_w = local_w.rangeBetween(Window.currentRow, Window.unboundedFollowing)
-    local = tagged.withColumn("_local_" + out, F.sum(w).over(local_w))
+    local = tagged.withColumns({f"_local_{o}": F.sum(f"_w_{o}").over(local_w) for o in weights})
 
-    totals = tagged.groupBy(*by, b).agg(F.sum(w).alias("_tot"))
+    totals = tagged.groupBy(*by, b).agg(*[F.sum(f"_w_{o}").alias(f"_tot_{o}") for o in weights])
     across = Window.partitionBy(*by).orderBy(b)
     if direction == "up_to":
         across = across.rowsBetween(Window.unboundedPreceding, -1)
@@ -61,12 +63,28 @@ def running_sum(
     offsets = totals.select(
         *[F.col(k).alias("_k_" + k) for k in by],
         F.col(b).alias("_kb"),
-        F.coalesce(F.sum("_tot").over(across), F.lit(0)).alias("_off_" + out),
+        *[F.coalesce(F.sum(f"_tot_{o}").over(across), F.lit(0)).alias(f"_off_{o}") for o in weights],
     )
 
     # Null-safe so that a null key forms its own group, as in a window.
     cond = [local[k].eqNullSafe(offsets["_k_" + k]) for k in by] + [local[b] == offsets["_kb"]]
     joined = local.join(offsets, on=cond, how="inner")
-    return joined.withColumn(out, F.col("_local_" + out) + F.col("_off_" + out)).drop(
-        w, b, "_kb", "_local_" + out, "_off_" + out, *["_k_" + k for k in by]
-    )
+    out = joined.withColumns({o: F.col(f"_local_{o}") + F.col(f"_off_{o}") for o in weights})
+    helpers = [b, "_kb", *["_k_" + k for k in by]]
+    for o in weights:
+        helpers += [f"_w_{o}", f"_local_{o}", f"_off_{o}"]
+    return out.drop(*helpers)
+
+
+def running_sum(
+    df: DataFrame,
+    by: Sequence[str],
+    order: str,
+    weight: Column,
+    out: str,
+    direction: str = "up_to",
+    bucket_width: int = HOUR_MS,
+) -> DataFrame:
+    """Add column `out` = sum of `weight` over rows of the same `by` whose `order`
+    value is <= this row's (direction 'up_to') or >= it (direction 'from')."""
+    return running_sums(df, by, order, {out: weight}, direction, bucket_width)

@@ -10,8 +10,8 @@ from dimspark.functions.time import days_since_1960
 from dimspark.operators.dedup import first_per_key, once_per
 from dimspark.operators.loading import sink_parquet
 from dimspark.operators.quality import check_has_rows, check_not_null, check_unique, quality_gate, union_reports
-from dimspark.operators.sequences import running_sum
-from dimspark.session import run_dir, utc
+from dimspark.operators.sequences import running_sums
+from dimspark.session import ensure_checkpoint_dir, run_dir, utc
 from dimspark.sources.tables import Tables
 
 # Section headers of the label text and the list each one feeds.
@@ -28,25 +28,36 @@ VISA_ENTRY = r"^\s*(\d+)\s*=\s*(.*?)\s*$"
 LINE_BLOCK = 256
 
 
-def _sections(lines: DataFrame, start, end, tag: str) -> DataFrame:
-    """Lines inside sections that open at a `start` line and close at the first
-    `end` line at or after it.  Adds `{tag}_no` (section number) and keeps only
-    member lines (the opening line excluded).
+def _sections(lines: DataFrame, kinds: dict[str, tuple]) -> dict[str, DataFrame]:
+    """For each kind of section, the lines inside it.
 
-    Section numbers are running counts over line_no, computed block-wise so
-    no single task holds the whole text.
+    A section of a kind opens at a line matching its start condition and
+    closes at the first line at or after it matching its end condition.
+    Member lines (the opening line excluded) get `_head`, the opening line.
+
+    Section numbers and end counts are running counts over line_no, computed
+    for all kinds in one block-wise pass so no single task holds the text.
     """
-    one = F.lit(1)
-    marked = lines.withColumn("_s", start.cast("int")).withColumn("_e", end.cast("int"))
-    marked = running_sum(marked, [], "line_no", F.col("_s"), "_sec", "up_to", LINE_BLOCK)
-    marked = running_sum(marked, [], "line_no", F.col("_e"), "_ends_upto", "up_to", LINE_BLOCK)
-    marked = marked.withColumn("_ends_before", F.col("_ends_upto") - F.col("_e"))
-    heads = marked.filter(F.col("_s") == one).select(
-        F.col("_sec").alias(f"{tag}_no"), F.col("_ends_before").alias("_head_ends"), F.col("line_no").alias("_head_line"), F.col("line").alias("_head")
+    flags = {}
+    for kind, (start, end) in kinds.items():
+        flags[f"{kind}_s"] = start.cast("int")
+        flags[f"{kind}_e"] = end.cast("int")
+    marked = lines.withColumns(flags)
+    marked = running_sums(
+        marked, [], "line_no", {f"{k}_{x}_n": F.col(f"{k}_{x}") for k in kinds for x in ("s", "e")}, "up_to", LINE_BLOCK
     )
-    inside = marked.join(heads, F.col("_sec") == F.col(f"{tag}_no"))
-    inside = inside.filter((F.col("_ends_before") == F.col("_head_ends")) & (F.col("line_no") > F.col("_head_line")))
-    return inside.drop("_s", "_e", "_sec", "_ends_upto", "_ends_before", "_head_ends", "_head_line")
+    out = {}
+    for kind in kinds:
+        sec, ends = F.col(f"{kind}_s_n"), F.col(f"{kind}_e_n") - F.col(f"{kind}_e")
+        rows = marked.select("line_no", "line", sec.alias("_sec"), ends.alias("_ends_before"), F.col(f"{kind}_s").alias("_s"))
+        heads = rows.filter(F.col("_s") == 1).select(
+            F.col("_sec").alias("_hsec"), F.col("_ends_before").alias("_head_ends"),
+            F.col("line_no").alias("_head_line"), F.col("line").alias("_head"),
+        )
+        inside = rows.join(heads, F.col("_sec") == F.col("_hsec"))
+        inside = inside.filter((F.col("_ends_before") == F.col("_head_ends")) & (F.col("line_no") > F.col("_head_line")))
+        out[kind] = inside.select("line_no", "line", "_head")
+    return out
 
 
 def _label(raw) -> F.Column:
@@ -66,7 +77,14 @@ def code_lists(visit_codes: DataFrame) -> DataFrame:
     lines = visit_codes.select("line_no", "line")
     header = F.regexp_extract("line", VALUE_HEADER, 1)
     ends_value = F.regexp_replace("line", QUOTED, "").contains(";")
-    values = _sections(lines, header != "", ends_value, "sec")
+    parts = _sections(
+        lines,
+        {
+            "value": (header != "", ends_value),
+            "visa": (F.col("line").rlike(VISA_HEADER), F.col("line").contains("*/")),
+        },
+    )
+    values = parts["value"]
     names = F.create_map(*[x for k, v in SECTION_LISTS.items() for x in (F.lit(k), F.lit(v))])
     entries = values.select(
         F.element_at(names, F.regexp_extract("_head", VALUE_HEADER, 1)).alias("list_name"),
@@ -76,8 +94,7 @@ def code_lists(visit_codes: DataFrame) -> DataFrame:
         F.col("line").rlike(ENTRY).alias("ok"),
     ).filter(F.col("ok") & F.col("list_name").isNotNull())
 
-    visa_lines = _sections(lines, F.col("line").rlike(VISA_HEADER), F.col("line").contains("*/"), "visa")
-    visas = visa_lines.filter(F.col("line").rlike(VISA_ENTRY)).select(
+    visas = parts["visa"].filter(F.col("line").rlike(VISA_ENTRY)).select(
         F.lit("visa").alias("list_name"),
         "line_no",
         F.regexp_extract("line", VISA_ENTRY, 1).alias("code"),
@@ -128,9 +145,16 @@ def clean_visits_of(visits: DataFrame, lists: DataFrame) -> DataFrame:
     )
 
 
+def stored_code_lists(spark: SparkSession, visit_codes: DataFrame) -> DataFrame:
+    """Parse the code lists once and checkpoint them to the shared folder: the small
+    result feeds five joins, and the parse should not run once per join."""
+    ensure_checkpoint_dir(spark)
+    return code_lists(visit_codes).checkpoint(eager=True)
+
+
 def clean_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return clean_visits_of(t.border_visits, code_lists(t.visit_codes))
+    return clean_visits_of(t.border_visits, stored_code_lists(spark, t.visit_codes))
 
 
 def with_arrival_parts(df: DataFrame) -> DataFrame:
@@ -159,7 +183,7 @@ def visits_fact(spark: SparkSession, data_dir: str, out: str | None = None) -> D
 
 def build_visits_star(spark: SparkSession, data_dir: str, root: str) -> None:
     t = Tables(spark, data_dir)
-    lists = code_lists(t.visit_codes)
+    lists = stored_code_lists(spark, t.visit_codes)
     sink_parquet(
         valid_codes(lists, "country").select(F.col("code").try_cast("int").alias("country_code"), F.col("label").alias("country_name")),
         f"{root}/countries",
