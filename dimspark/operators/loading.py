@@ -146,3 +146,36 @@ def write_versioned(spark: SparkSession, df: DataFrame, root: str, partition_by:
     sink_parquet(df, path, partition_by)
     write_text_file(spark, f"{root}/{POINTER}", json.dumps({"path": path}))
     return path
+
+
+def stamp_updates(target: DataFrame, changes: DataFrame, keys: Sequence[str], as_of, stamp: str = "last_update") -> DataFrame:
+    """Apply changed rows to `target` and set `stamp` to `as_of` on every row the
+    change touched (a row-level update trigger, set-wise).  Untouched rows keep their stamp."""
+    changed = changes.select(*[c for c in target.columns if c != stamp]).withColumn("_changed", F.lit(True))
+    base = target.join(changed.select(*keys, "_changed"), list(keys), "left_anti")
+    updated = changed.drop("_changed").withColumn(stamp, F.lit(as_of).cast(target.schema[stamp].dataType))
+    return base.unionByName(updated.select(target.columns))
+
+
+def propagate_keys(child: DataFrame, key_map: DataFrame, fk: str, old: str = "old_key", new: str = "new_key", action: str = "cascade") -> DataFrame:
+    """Follow parent key changes in a child table.
+
+    key_map holds (old, new) pairs; a null `new` means the parent was deleted.
+    action='cascade' rewrites the foreign key (deleted parents: the row is kept
+    with its key); 'set_null' nulls keys of deleted parents as well.
+    Use `key_violations` to reject deletions that still have children.
+    """
+    m = key_map.select(F.col(old).alias("_old"), F.col(new).alias("_new"))
+    joined = child.join(m, child[fk] == F.col("_old"), "left")
+    if action == "cascade":
+        value = F.when(F.col("_old").isNotNull() & F.col("_new").isNotNull(), F.col("_new")).otherwise(F.col(fk))
+    elif action == "set_null":
+        value = F.when(F.col("_old").isNotNull(), F.col("_new")).otherwise(F.col(fk))
+    else:
+        raise ValueError("action must be 'cascade' or 'set_null'")
+    return joined.withColumn(fk, value.cast(child.schema[fk].dataType)).select(child.columns)
+
+
+def key_violations(child: DataFrame, deleted: DataFrame, fk: str, key: str) -> DataFrame:
+    """Child rows that still reference a deleted parent key."""
+    return child.join(deleted.select(F.col(key).alias("_k")), child[fk] == F.col("_k"), "left_semi")

@@ -99,13 +99,33 @@ SELECT m.year, m.month, coalesce(c.trips, 0) AS trips FROM m LEFT JOIN c USING (
 """
 
 
-def station_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Departures and arrivals per station with traffic both ways, one row per station name."""
+def station_traffic(spark: SparkSession, data_dir: str, how: str = "inner") -> DataFrame:
+    """Departures and arrivals per station, one row per station name (a renamed station
+    appears once per name, each row with the station's full counts).
+
+    how='inner' keeps stations with traffic both ways, named as departure stations;
+    how='full' keeps every station, names from either end, missing counts 0.
+    """
     trips = Tables(spark, data_dir).bike_trips
     dep = trips.groupBy(F.col("from_station_id").alias("station_id")).agg(F.count(F.lit(1)).alias("num_departures"))
     arr = trips.groupBy(F.col("to_station_id").alias("station_id")).agg(F.count(F.lit(1)).alias("num_arrivals"))
-    names = trips.select(F.col("from_station_id").alias("station_id"), F.col("from_station_name").alias("station_name")).distinct()
-    return names.join(dep, "station_id").join(arr, "station_id").select("station_id", "station_name", "num_departures", "num_arrivals")
+    names = trips.select(F.col("from_station_id").alias("station_id"), F.col("from_station_name").alias("station_name"))
+    if how == "inner":
+        return names.distinct().join(dep, "station_id").join(arr, "station_id").select(
+            "station_id", "station_name", "num_departures", "num_arrivals"
+        )
+    if how != "full":
+        raise ValueError("how must be 'inner' or 'full'")
+    names = names.unionByName(
+        trips.select(F.col("to_station_id").alias("station_id"), F.col("to_station_name").alias("station_name"))
+    ).distinct()
+    counts = dep.join(arr, "station_id", "full")
+    return names.join(counts, "station_id", "left").select(
+        "station_id",
+        "station_name",
+        F.coalesce("num_departures", F.lit(0)).alias("num_departures"),
+        F.coalesce("num_arrivals", F.lit(0)).alias("num_arrivals"),
+    )
 
 
 STATION_TRAFFIC_SQL = """

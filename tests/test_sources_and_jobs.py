@@ -222,3 +222,10 @@ def test_word_count_and_proper_nouns(spark):
 def test_search_terms(spark):
     assert rental_views.query_terms("The GHOST, of a Machine!") == ["ghost", "machine"]
     assert rental_views.query_terms("the of a") == []
+
+
+def test_station_traffic_full_keeps_one_way_stations(spark, sf001):
+    inner = bikeshare.station_traffic(spark, sf001)
+    full = bikeshare.station_traffic(spark, sf001, how="full")
+    assert full.filter((F.col("num_departures") == 0) | (F.col("num_arrivals") == 0)).count() >= 1
+    assert inner.exceptAll(full).count() == 0
