@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ts_lit(value: dt.datetime | dt.date) -> Column:
+    """A TIMESTAMP_NTZ literal: the wall-clock value as given, whatever the zones of
+    the Python process or the session (a plain `lit(datetime)` is zoned)."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def epoch_ms_to_ts(c, precision: str = "ms") -> Column:
     """Epoch milliseconds -> TIMESTAMP_NTZ in UTC, independent of the session zone.
 
@@ -74,9 +84,8 @@ def month_bounds(as_of, months_back: int) -> tuple[Column, Column]:
 
 
 def whole_days_between(start, end) -> Column:
-    """Whole days elapsed from `start` to `end` (timestamps), truncated toward zero."""
-    secs = F.unix_micros(_col(end).cast("timestamp")) - F.unix_micros(_col(start).cast("timestamp"))
-    return (secs / F.lit(86_400_000_000)).cast("long")
+    """Whole days elapsed from `start` to `end`, truncated toward zero (no time zone involved)."""
+    return F.timestamp_diff("DAY", _col(start), _col(end))
 
 
 def overdue_days(start, end, allowed_days) -> Column:

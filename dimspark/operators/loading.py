@@ -8,6 +8,7 @@ current version.  Readers resolve the pointer.  Nothing here deletes files.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
 from collections.abc import Sequence
@@ -153,7 +154,10 @@ def stamp_updates(target: DataFrame, changes: DataFrame, keys: Sequence[str], as
     change touched (a row-level update trigger, set-wise).  Untouched rows keep their stamp."""
     changed = changes.select(*[c for c in target.columns if c != stamp]).withColumn("_changed", F.lit(True))
     base = target.join(changed.select(*keys, "_changed"), list(keys), "left_anti")
-    updated = changed.drop("_changed").withColumn(stamp, F.lit(as_of).cast(target.schema[stamp].dataType))
+    from dimspark.functions.time import ts_lit
+
+    value = ts_lit(as_of) if isinstance(as_of, dt.date) else F.lit(as_of)
+    updated = changed.drop("_changed").withColumn(stamp, value.cast(target.schema[stamp].dataType))
     return base.unionByName(updated.select(target.columns))
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimspark.functions.time import ts_lit
 from dimspark.operators.loading import overwrite_partitions, sink_parquet
 from dimspark.operators.dedup import once_per
 from dimspark.session import run_dir, utc
@@ -34,8 +35,7 @@ def trips_in(trips: DataFrame, first: dt.date, last_exclusive: dt.date) -> DataF
 
     The time filter is on a plain column, so it reaches the Parquet scan.
     """
-    lo = F.lit(dt.datetime.combine(first, dt.time())).cast("timestamp_ntz")
-    hi = F.lit(dt.datetime.combine(last_exclusive, dt.time())).cast("timestamp_ntz")
+    lo, hi = ts_lit(first), ts_lit(last_exclusive)
     sliced = trips.filter((F.col("start_time") >= lo) & (F.col("start_time") < hi))
     return once_per(sliced, ["trip_id"]).withColumns({"year": F.year("start_time"), "month": F.month("start_time")})
 

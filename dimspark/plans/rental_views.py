@@ -14,7 +14,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimspark.functions.time import month_bounds, overdue_days
+from dimspark.functions.time import month_bounds, overdue_days, ts_lit
 from dimspark.operators.dedup import first_per_key, latest_per_key, once_per
 from dimspark.plans.rental_sales import MONEY, current_customers
 from dimspark.session import utc
@@ -174,7 +174,7 @@ FROM films WHERE len(cast_members) > 0
 
 def open_rentals(rentals: DataFrame, inventory: DataFrame) -> DataFrame:
     """Rentals (once per rental_id) with no return date that name a known copy."""
-    r = once_per(rentals, ["rental_id"]).filter(F.col("return_date").isNull())
+    r = once_per(rentals.filter(F.col("return_date").isNull()), ["rental_id"])
     return r.join(inventory.select("inventory_id"), "inventory_id", "left_semi")
 
 
@@ -252,8 +252,10 @@ def customer_balance(spark: SparkSession, data_dir: str, as_of: dt.datetime = DE
     """
     utc(spark)
     t = Tables(spark, data_dir)
-    at = F.lit(as_of).cast("timestamp_ntz")
-    r = once_per(t.rentals, ["rental_id"]).filter(F.col("rental_date") <= at)
+    at = ts_lit(as_of)
+    # Copies of a rental are identical rows, so filtering before de-duplicating
+    # gives the same rows and lets the date filter reach the scan.
+    r = once_per(t.rentals.filter(F.col("rental_date") <= at), ["rental_id"])
     films = t.films.select("film_id", "rental_rate", "rental_duration")
     charged = r.join(t.inventory.select("inventory_id", "film_id"), "inventory_id").join(films, "film_id")
     late = F.when(
@@ -262,8 +264,7 @@ def customer_balance(spark: SparkSession, data_dir: str, as_of: dt.datetime = DE
     ).otherwise(F.lit(Decimal("0.00")))
     charges = charged.groupBy("customer_id").agg(F.sum(F.col("rental_rate") + late).alias("charges"))
     paid = (
-        once_per(t.payments, ["payment_id"])
-        .filter(F.col("payment_date") <= at)
+        once_per(t.payments.filter(F.col("payment_date") <= at), ["payment_id"])
         .groupBy("customer_id")
         .agg(F.sum("amount").alias("paid"))
     )
@@ -317,9 +318,8 @@ def rewards_report(
     utc(spark)
     t = Tables(spark, data_dir)
     start, end = month_bounds(F.lit(as_of), 3)
-    p = once_per(t.payments, ["payment_id"]).filter(
-        (F.col("payment_date") >= start.cast("timestamp_ntz")) & (F.col("payment_date") < end.cast("timestamp_ntz"))
-    )
+    in_window = (F.col("payment_date") >= start.cast("timestamp_ntz")) & (F.col("payment_date") < end.cast("timestamp_ntz"))
+    p = once_per(t.payments.filter(in_window), ["payment_id"])
     totals = (
         p.groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("purchases"), F.sum("amount").cast(MONEY).alias("amount"))

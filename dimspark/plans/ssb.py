@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimspark.functions.time import ts_lit
 from dimspark.operators.layout import layout_bucketed
 from dimspark.session import run_dir, utc
 from dimspark.sources.tables import Tables
@@ -32,7 +33,7 @@ def ssb_discount_revenue(spark: SparkSession, data_dir: str, year: int = 1997) -
     hi = dt.datetime(year + 1, 1, 1)
     lines = t.lineitem.filter(F.col("l_discount").between(0.01, 0.03) & (F.col("l_quantity") < 24))
     orders = t.orders.filter(
-        (F.col("o_orderdate") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("o_orderdate") < F.lit(hi).cast("timestamp_ntz"))
+        (F.col("o_orderdate") >= ts_lit(lo)) & (F.col("o_orderdate") < ts_lit(hi))
     )
     joined = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
     return joined.agg(F.sum(F.col("l_extendedprice") * F.col("l_discount")).alias("revenue"))
@@ -92,7 +93,7 @@ def ssb_city_revenue(
         "s_suppkey", F.col("n_name").alias("s_city")
     )
     orders = t.orders.filter(
-        (F.col("o_orderdate") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("o_orderdate") < F.lit(hi).cast("timestamp_ntz"))
+        (F.col("o_orderdate") >= ts_lit(lo)) & (F.col("o_orderdate") < ts_lit(hi))
     ).join(cust, F.col("o_custkey") == F.col("c_custkey"))
     lines = t.lineitem.join(orders, F.col("l_orderkey") == F.col("o_orderkey")).join(
         supp, F.col("l_suppkey") == F.col("s_suppkey")
