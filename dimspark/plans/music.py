@@ -530,3 +530,39 @@ DAILY_LISTENERS_EXACT_SQL = """
 SELECT make_timestamp(ts * 1000)::DATE AS day, count(DISTINCT trim(userId, ' \t\n\r' || chr(11) || chr(12)))::DOUBLE AS listeners
 FROM listen_events WHERE page = 'NextSong' AND trim(userId, ' \t\n\r' || chr(11) || chr(12)) <> '' GROUP BY 1
 """
+
+
+def monthly_active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct listeners with a play per UTC calendar month, and how many of them played as paid users."""
+    plays = user_events(plays_of(Tables(spark, data_dir).listen_events))
+    month = F.date_trunc("month", epoch_ms_to_ts("ts")).cast("date")
+    return plays.groupBy(month.alias("month")).agg(
+        F.count_distinct("user_id").alias("listeners"),
+        F.count_distinct(F.when(F.col("level") == "paid", F.col("user_id"))).alias("paid_listeners"),
+    )
+
+
+MONTHLY_ACTIVE_LISTENERS_SQL = """
+WITH p AS (SELECT trim(userId, ' \t\n\r' || chr(11) || chr(12)) AS user_id, level, make_timestamp(ts * 1000) AS t
+           FROM listen_events WHERE page = 'NextSong' AND trim(userId, ' \t\n\r' || chr(11) || chr(12)) <> '')
+SELECT date_trunc('month', t)::DATE AS month, count(DISTINCT user_id) AS listeners,
+       count(DISTINCT CASE WHEN level = 'paid' THEN user_id END) AS paid_listeners
+FROM p GROUP BY 1
+"""
+
+
+def songplays_by_level_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and distinct sessions per (year, month, level) from the songplays fact."""
+    utc(spark)
+    fact = songplay_fact(spark, data_dir)
+    return fact.groupBy(
+        F.year("start_time").alias("year"), F.month("start_time").alias("month"), "level"
+    ).agg(F.count(F.lit(1)).alias("plays"), F.count_distinct("session_id").alias("sessions"))
+
+
+SONGPLAYS_BY_LEVEL_MONTH_SQL = """
+WITH plays AS (SELECT DISTINCT * FROM listen_events WHERE page = 'NextSong')
+SELECT year(make_timestamp(ts * 1000))::INT AS year, month(make_timestamp(ts * 1000))::INT AS month, level,
+       count(*) AS plays, count(DISTINCT sessionId) AS sessions
+FROM plays GROUP BY 1, 2, 3
+"""

@@ -306,3 +306,32 @@ VISITS_VALIDATION_SQL = (
     "  WHERE id IS NULL OR country_citizenship IS NULL OR country_residence IS NULL OR visa IS NULL\n"
     "     OR arrival_date IS NULL OR port IS NULL OR state IS NULL"
 )
+
+
+def arrivals_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned arrivals per citizenship country (code and name) and arrival month."""
+    t = Tables(spark, data_dir)
+    lists = stored_code_lists(spark, t.visit_codes)
+    names = valid_codes(lists, "country").select(
+        F.col("code").try_cast("int").alias("country_citizenship"), F.col("label").alias("country_name")
+    )
+    visits = clean_visits_of(t.border_visits, lists)
+    return (
+        visits.join(names, "country_citizenship")
+        .groupBy(
+            "country_citizenship",
+            "country_name",
+            F.year("arrival_date").alias("arrival_year"),
+            F.month("arrival_date").alias("arrival_month"),
+        )
+        .agg(F.count(F.lit(1)).alias("arrivals"))
+    )
+
+
+ARRIVALS_BY_COUNTRY_MONTH_SQL = (
+    "WITH codes AS (" + CODE_LISTS_SQL + "), cv AS (" + CLEAN_VISITS_SQL + ")\n"
+    "SELECT cv.country_citizenship, c.label AS country_name, year(arrival_date)::INT AS arrival_year,\n"
+    "       month(arrival_date)::INT AS arrival_month, count(*) AS arrivals\n"
+    "FROM cv JOIN codes c ON c.list_name = 'country' AND c.valid AND TRY_CAST(c.code AS INT) = cv.country_citizenship\n"
+    "GROUP BY 1, 2, 3, 4"
+)

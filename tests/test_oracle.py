@@ -98,6 +98,16 @@ CASES = {
     "avg_rating_by_product": (ssb.avg_rating_by_product, ssb.AVG_RATING_BY_PRODUCT_SQL),
     "visit_code_lists": (vi.visit_code_lists, vi.VISIT_CODE_LISTS_SQL),
     "clean_visits": (vi.clean_visits, vi.CLEAN_VISITS_SQL),
+    "arrivals_by_country_month": (vi.arrivals_by_country_month, vi.ARRIVALS_BY_COUNTRY_MONTH_SQL),
+    "monthly_active_listeners": (mu.monthly_active_listeners, mu.MONTHLY_ACTIVE_LISTENERS_SQL),
+    "songplays_by_level_month": (mu.songplays_by_level_month, mu.SONGPLAYS_BY_LEVEL_MONTH_SQL),
+    "revenue_union_month_country": (rs.revenue_union_month_country, rs.REVENUE_UNION_MONTH_COUNTRY_SQL),
+    "visits_fact": (vi.visits_fact, vi.VISITS_FACT_SQL),
+    "visits_star": (vi.visits_star, vi.VISITS_STAR_SQL),
+    "visits_validation": (vi.visits_validation, vi.VISITS_VALIDATION_SQL),
+    "rental_star": (st.rental_star, st.RENTAL_STAR_SQL),
+    "lake_music_star": (mj.lake_music_star, mj.LAKE_MUSIC_STAR_SQL),
+    "warehouse_music_star": (mj.warehouse_music_star, mj.WAREHOUSE_MUSIC_STAR_SQL),
 }
 
 # Queries whose key column is open (unique, values free): compared without it.
