@@ -1,0 +1,20 @@
+"""Partition-count helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows over at least `min_partitions` tasks (default: the
+    cluster's parallelism) when the input has fewer partitions.
+
+    Small files with large rows (long documents) otherwise scan as a handful
+    of splits and leave most cores idle during per-row work.  Large inputs
+    already have enough splits and are returned unchanged, so no shuffle is
+    added at scale.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df

@@ -10,20 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimspark.operators.partitioning import spread
 from dimspark.sources.tables import Tables
 
-# White space separating tokens: space, tab, line feed, carriage return, vertical tab, form feed.
-WHITE_SPACE_RUN = "[ \\t\\n\\r\\x0B\\f]+"
+# A token is a maximal run of characters other than white space (space, tab,
+# line feed, carriage return, vertical tab, form feed).
+TOKEN = "([^ \\t\\n\\r\\x0B\\f]+)"
 
 
 def word_count_of(df: DataFrame, col: str = "text") -> DataFrame:
-    """Case-sensitive frequency of white-space separated tokens; empty pieces dropped."""
-    tokens = df.select(F.explode(F.split(F.col(col), WHITE_SPACE_RUN)).alias("word")).filter(F.col("word") != "")
+    """Case-sensitive frequency of white-space separated tokens."""
+    tokens = df.select(F.explode(F.regexp_extract_all(F.col(col), F.lit(TOKEN), 1)).alias("word"))
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return word_count_of(Tables(spark, data_dir).documents)
+    return word_count_of(spread(Tables(spark, data_dir).documents.select("text")))
 
 
 WORD_COUNT_SQL = """
@@ -68,4 +70,4 @@ def proper_noun_counts_of(df: DataFrame, col: str = "text") -> DataFrame:
 
 
 def proper_noun_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return proper_noun_counts_of(Tables(spark, data_dir).documents)
+    return proper_noun_counts_of(spread(Tables(spark, data_dir).documents.select("text")))
