@@ -8,7 +8,6 @@ and push filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 SCHEMAS: dict[str, str] = {
     # Music streaming service.
@@ -86,11 +85,6 @@ SCHEMAS: dict[str, str] = {
 }
 
 
-def schema_of(name: str) -> T.StructType:
-    """The declared schema of table `name` as a StructType."""
-    return T._parse_datatype_string(SCHEMAS[name])
-
-
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

@@ -6,7 +6,6 @@ import os
 import tempfile
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from dimspark.functions import udfs
 from dimspark.operators import catalog
