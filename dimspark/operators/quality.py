@@ -88,3 +88,34 @@ def quality_gate(report: DataFrame, on_fail: str = "raise") -> list:
 def schema_listing(df: DataFrame) -> list[tuple[str, str]]:
     """(column, type) pairs, for comparison with an expected schema."""
     return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+
+
+def _stack(agg: DataFrame, table: str, rows: list[tuple[str, str, Callable[[Column], Column]]]) -> DataFrame:
+    """Turn one aggregate row into report rows: (check name, aggregate column, pass rule)."""
+    parts = [agg.select(*_row(table, check, F.col(col), rule)) for check, col, rule in rows]
+    return union_reports(parts)
+
+
+def check_rows_and_nulls(df: DataFrame, table: str, keys: Sequence[str], null_check: str = "null_keys") -> DataFrame:
+    """'row_count' (passed when > 0) and rows with a null in `keys` (passed when 0), from one scan."""
+    anynull = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in keys])
+    agg = df.agg(F.count(F.lit(1)).alias("_n"), F.count_if(anynull).alias("_nulls"))
+    return _stack(agg, table, [("row_count", "_n", positive), (null_check, "_nulls", zero)])
+
+
+def check_foreign_keys(child: DataFrame, table: str, refs: Sequence[tuple[str, str, DataFrame, str]]) -> DataFrame:
+    """Orphan counts for several references of one child table, from one scan of the child.
+
+    refs: (check name, child key, parent table, parent key).  Each parent's
+    distinct keys are left-joined (no fan-out), then one aggregate counts, per
+    reference, child rows whose non-null key found no parent.
+    """
+    keys = sorted({ck for _, ck, _, _ in refs})
+    joined = child.select(*keys)
+    counts = []
+    for i, (check, ck, parent, pk) in enumerate(refs):
+        marks = parent.select(F.col(pk).alias(f"_pk{i}")).distinct().withColumn(f"_hit{i}", F.lit(True))
+        joined = joined.join(marks, F.col(ck) == F.col(f"_pk{i}"), "left")
+        counts.append(F.count_if(F.col(ck).isNotNull() & F.col(f"_hit{i}").isNull()).alias(f"_orphans{i}"))
+    agg = joined.agg(*counts)
+    return _stack(agg, table, [(check, f"_orphans{i}", zero) for i, (check, _, _, _) in enumerate(refs)])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dimspark.operators.dedup import first_per_key, latest_per_key, once_per
 from dimspark.operators.loading import overwrite_partitions, read_versioned, write_versioned
 from dimspark.operators.ordering import top_k
-from dimspark.operators.quality import check_foreign_key, check_has_rows, check_unique, union_reports
+from dimspark.operators.quality import check_foreign_keys, check_has_rows, check_unique, union_reports
 from dimspark.plans.rental_sales import MONEY, current_customers
 from dimspark.session import run_dir, utc
 from dimspark.sources.tables import Tables
@@ -117,10 +117,20 @@ def rental_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, (df, key) in tables.items():
         parts.append(check_has_rows(df, name))
         parts.append(check_unique(df, name, [key]))
-    parts.append(check_foreign_key(t.rentals, t.inventory, "rentals", "orphan_inventory", "inventory_id"))
-    parts.append(check_foreign_key(t.rentals, t.customers, "rentals", "orphan_customer", "customer_id"))
-    parts.append(check_foreign_key(t.payments, t.rentals, "payments", "orphan_rental", "rental_id"))
-    parts.append(check_foreign_key(t.payments, t.customers, "payments", "orphan_customer", "customer_id"))
+    parts.append(
+        check_foreign_keys(
+            t.rentals,
+            "rentals",
+            [("orphan_inventory", "inventory_id", t.inventory, "inventory_id"), ("orphan_customer", "customer_id", t.customers, "customer_id")],
+        )
+    )
+    parts.append(
+        check_foreign_keys(
+            t.payments,
+            "payments",
+            [("orphan_rental", "rental_id", t.rentals, "rental_id"), ("orphan_customer", "customer_id", t.customers, "customer_id")],
+        )
+    )
     return union_reports(parts)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dimspark.functions.time import days_since_1960
 from dimspark.operators.dedup import first_per_key, once_per
 from dimspark.operators.loading import sink_parquet
-from dimspark.operators.quality import check_has_rows, check_not_null, check_unique, quality_gate, union_reports
+from dimspark.operators.quality import check_has_rows, check_rows_and_nulls, check_unique, quality_gate, union_reports
 from dimspark.operators.sequences import running_sums
 from dimspark.session import ensure_checkpoint_dir, run_dir, utc
 from dimspark.sources.tables import Tables
@@ -200,9 +200,9 @@ STAR_TABLES = ["countries", "states", "visas", "visits"]
 def validation_report(spark: SparkSession, root: str) -> DataFrame:
     """Checks on the tables as stored under `root`."""
     stored = {n: spark.read.parquet(f"{root}/{n}") for n in STAR_TABLES}
-    parts = [check_has_rows(stored[n], n) for n in STAR_TABLES]
+    parts = [check_has_rows(stored[n], n) for n in STAR_TABLES if n != "visits"]
+    parts.append(check_rows_and_nulls(stored["visits"], "visits", REQUIRED_FACT_COLUMNS, null_check="null_required"))
     parts.append(check_unique(stored["visits"], "visits", ["id"], check="duplicate_ids"))
-    parts.append(check_not_null(stored["visits"], "visits", REQUIRED_FACT_COLUMNS, check="null_required"))
     return union_reports(parts)
 
 

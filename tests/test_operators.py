@@ -155,3 +155,20 @@ def test_every_subset_law_small(spark):
     df = spark.createDataFrame([(a, b, c, 1) for a, b, c in itertools.product([1, 2], ["x"], [True])], "a int, b string, c boolean, v int")
     ids = {r.grouping_id for r in olap_cube(df, ["a", "b", "c"], [F.sum("v").alias("s")]).collect()}
     assert ids == set(range(8))
+
+
+def test_one_scan_checks_match_single_checks(spark):
+    child = spark.createDataFrame([(1, "a"), (1, None), (3, "z"), (None, "a")], "p int, q string")
+    p1 = spark.createDataFrame([(1,), (2,), (2,)], "p int")
+    p2 = spark.createDataFrame([("a",)], "q string")
+    from dimspark.operators.quality import check_foreign_keys, check_not_null, check_rows_and_nulls
+
+    many = {r.check_name: r.observed for r in check_foreign_keys(child, "c", [("op", "p", p1, "p"), ("oq", "q", p2, "q")]).collect()}
+    single = {
+        "op": check_foreign_key(child, p1, "c", "op", "p").collect()[0].observed,
+        "oq": check_foreign_key(child, p2, "c", "oq", "q").collect()[0].observed,
+    }
+    assert many == single == {"op": 1, "oq": 1}
+    both = {r.check_name: (r.observed, r.passed) for r in check_rows_and_nulls(child, "c", ["p", "q"]).collect()}
+    assert both == {"row_count": (4, True), "null_keys": (2, False)}
+    assert check_not_null(child, "c", ["p", "q"]).collect()[0].observed == 2
