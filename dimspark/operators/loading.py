@@ -19,12 +19,19 @@ from pyspark.sql import functions as F
 from dimspark.operators.dedup import first_per_key, latest_per_key
 
 
+def cluster_for_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Cluster rows by the partition columns before a partitioned write, so each
+    task writes few files.  The rebalance hint lets adaptive execution split a
+    partition value holding a large share of the rows over several tasks (and
+    merge small ones), so a hot date or key never lands on a single task."""
+    return df.hint("rebalance", *partition_by)
+
+
 def sink_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
-    """Replace a Parquet table.  With partition columns the rows are first
-    clustered by them so that each task writes few files."""
+    """Replace a Parquet table, clustered by its partition columns when it has any."""
     out = df
     if partition_by:
-        out = out.repartition(*partition_by)
+        out = cluster_for_write(out, partition_by)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     w = out.write.mode("overwrite")
@@ -36,7 +43,7 @@ def sink_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), sor
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions present in `df`; others stay untouched."""
     (
-        df.repartition(*partition_by)
+        cluster_for_write(df, partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
