@@ -11,7 +11,7 @@ from dimspark.operators.dedup import first_per_key, latest_per_key, once_per
 from dimspark.operators.loading import overwrite_partitions, read_versioned, write_versioned
 from dimspark.operators.ordering import top_k
 from dimspark.operators.quality import check_foreign_keys, check_has_rows, check_unique, union_reports
-from dimspark.plans.rental_sales import MONEY, current_customers
+from dimspark.plans.rental_sales import MONEY, current_customers, money_sum
 from dimspark.session import run_dir, utc
 from dimspark.sources.tables import Tables
 
@@ -87,7 +87,7 @@ def payment_month_partitions(spark: SparkSession, data_dir: str, out: str | None
     overwrite_partitions(routed, path, ["partition"])
     stored = spark.read.parquet(path)
     return stored.groupBy(F.col("partition").cast("string").alias("partition")).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("amount").cast(MONEY).alias("amount")
+        F.count(F.lit(1)).alias("rows"), money_sum("amount").cast(MONEY).alias("amount")
     )
 
 

@@ -23,11 +23,20 @@ from dimspark.session import utc
 from dimspark.sources.tables import Tables
 
 MONEY = "decimal(18,2)"
+# Money is summed at this precision: the sum of a DECIMAL(5,2) column is only
+# DECIMAL(15,2), which would overflow on very large inputs.
+WIDE_MONEY = "decimal(30,2)"
+
+
+def money_sum(col) -> F.Column:
+    """Sum of a money column without intermediate overflow."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum(c.cast(WIDE_MONEY))
 
 
 def revenue(col: str = "amount", name: str = "revenue"):
     """Sum of money as DECIMAL(18,2)."""
-    return F.sum(col).cast(MONEY).alias(name)
+    return money_sum(col).cast(MONEY).alias(name)
 
 
 def sales_of(payments: DataFrame, rentals: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -273,7 +282,7 @@ def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     utc(spark)
     t = Tables(spark, data_dir)
-    per_film = sales(t).groupBy("film_id").agg(F.sum("amount").alias("amount"))
+    per_film = sales(t).groupBy("film_id").agg(money_sum("amount").alias("amount"))
     cats = t.films.select("film_id", F.explode(F.array_distinct("categories")).alias("category"))
     return per_film.join(cats, "film_id").groupBy("category").agg(revenue("amount", "total_sales"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dimspark.functions.time import month_bounds, overdue_days, ts_lit
 from dimspark.operators.dedup import first_per_key, latest_per_key, once_per
-from dimspark.plans.rental_sales import MONEY, current_customers
+from dimspark.plans.rental_sales import MONEY, current_customers, money_sum
 from dimspark.session import utc
 from dimspark.sources.tables import Tables
 
@@ -262,11 +262,11 @@ def customer_balance(spark: SparkSession, data_dir: str, as_of: dt.datetime = DE
         F.col("return_date").isNotNull(),
         overdue_days("rental_date", "return_date", "rental_duration") * F.lit(LATE_FEE_PER_DAY),
     ).otherwise(F.lit(Decimal("0.00")))
-    charges = charged.groupBy("customer_id").agg(F.sum(F.col("rental_rate") + late).alias("charges"))
+    charges = charged.groupBy("customer_id").agg(money_sum(F.col("rental_rate") + late).alias("charges"))
     paid = (
         once_per(t.payments.filter(F.col("payment_date") <= at), ["payment_id"])
         .groupBy("customer_id")
-        .agg(F.sum("amount").alias("paid"))
+        .agg(money_sum("amount").alias("paid"))
     )
     cust = t.customers.select("customer_id").distinct()
     return (
@@ -322,7 +322,7 @@ def rewards_report(
     p = once_per(t.payments.filter(in_window), ["payment_id"])
     totals = (
         p.groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("purchases"), F.sum("amount").cast(MONEY).alias("amount"))
+        .agg(F.count(F.lit(1)).alias("purchases"), money_sum("amount").cast(MONEY).alias("amount"))
         .filter((F.col("purchases") > min_purchases) & (F.col("amount") > F.lit(Decimal(min_amount))))
     )
     cust = current_customers(t.customers).select("customer_id", "first_name", "last_name", "email")
