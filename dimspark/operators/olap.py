@@ -30,7 +30,7 @@ def union_of_aggregates(
 ) -> DataFrame:
     """The same rows as `olap_grouping_sets`, as separate aggregates stacked together.
 
-    Kept as the reference formulation: it scans the input once per set.
+    Kept as the plain formulation to compare with: it scans the input once per set.
     """
     parts = []
     n = len(levels)
