@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dimspark.operators.dedup import first_per_key, latest_per_key
 
@@ -190,3 +191,51 @@ def propagate_keys(child: DataFrame, key_map: DataFrame, fk: str, old: str = "ol
 def key_violations(child: DataFrame, deleted: DataFrame, fk: str, key: str) -> DataFrame:
     """Child rows that still reference a deleted parent key."""
     return child.join(deleted.select(F.col(key).alias("_k")), child[fk] == F.col("_k"), "left_semi")
+
+
+# ---------------------------------------------------------------------------
+# Bucketed versioned tables: rewrite only the buckets a change touches.
+
+BUCKET = "_bucket"
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    """Stable bucket number of a key (the same for every write)."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def read_manifest(spark: SparkSession, root: str) -> dict | None:
+    text = read_text_file(spark, f"{root}/{POINTER}")
+    return json.loads(text) if text else None
+
+
+def read_bucketed(spark: SparkSession, root: str, only: Sequence[int] | None = None) -> DataFrame | None:
+    """The current version of a bucketed table (optionally only some buckets)."""
+    manifest = read_manifest(spark, root)
+    if manifest is None:
+        return None
+    paths = [p for b, p in manifest["buckets"].items() if only is None or int(b) in only]
+    schema = StructType.fromJson(manifest["schema"])
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def write_buckets(spark: SparkSession, df: DataFrame, root: str, keys: Sequence[str], buckets: int, touched: Sequence[int]) -> None:
+    """Write the rows of the `touched` buckets as new files, then switch the manifest:
+    touched buckets point at the new files, all others keep theirs."""
+    version = f"{root}/v-{uuid.uuid4().hex}"
+    tagged = df.withColumn(BUCKET, bucket_of(keys, buckets))
+    tagged.write.mode("overwrite").partitionBy(BUCKET).parquet(version)
+    old = read_manifest(spark, root) or {"buckets": {}}
+    new = dict(old["buckets"])
+    for b in touched:
+        new[str(b)] = f"{version}/{BUCKET}={b}"
+    manifest = {"schema": df.schema.jsonValue(), "buckets": new}
+    write_text_file(spark, f"{root}/{POINTER}", json.dumps(manifest))
+
+
+def touched_buckets(df: DataFrame, keys: Sequence[str], buckets: int) -> list[int]:
+    """Bucket numbers present in `df` (at most `buckets` values reach the driver)."""
+    rows = df.select(bucket_of(keys, buckets).alias("b")).distinct().collect()
+    return sorted(r["b"] for r in rows)

@@ -89,10 +89,15 @@ def stage_json_events(spark: SparkSession, path: str) -> DataFrame:
     return stage_events(wide)
 
 
-def event_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event row conformed to the staging table."""
+def event_staging(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Replace the events staging table with every event row conformed; return the stored table."""
+    from dimspark.operators.loading import sink_parquet
+    from dimspark.session import run_dir
+
     utc(spark)
-    return stage_events(Tables(spark, data_dir).listen_events)
+    path = out or f"{run_dir(spark, 'event_staging')}/staging_events"
+    sink_parquet(stage_events(Tables(spark, data_dir).listen_events), path)
+    return spark.read.parquet(path)
 
 
 EVENT_STAGING_SQL = """

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimspark.operators.dedup import first_per_key, latest_per_key, once_per
-from dimspark.operators.loading import overwrite_partitions, read_versioned, write_versioned
+from dimspark.operators.loading import (
+    overwrite_partitions,
+    read_bucketed,
+    read_manifest,
+    touched_buckets,
+    write_buckets,
+)
 from dimspark.operators.ordering import top_k
 from dimspark.operators.quality import check_foreign_keys, check_has_rows, check_unique, union_reports
 from dimspark.plans.rental_sales import MONEY, current_customers, money_sum
@@ -33,27 +39,53 @@ def merge_changes(history: DataFrame, changes: DataFrame, keys: Sequence[str], o
     return new_history, current
 
 
+MERGE_BUCKETS = 16
+
+
+def apply_customer_changes(spark: SparkSession, root: str, changes: DataFrame, buckets: int = MERGE_BUCKETS) -> bool:
+    """Merge change rows into the bucketed history and current tables under `root`.
+
+    Only buckets holding a new version are rewritten; the others keep their
+    files.  Returns False (and writes nothing) when every change is already
+    stored, so replaying the same changes is a no-op.
+    """
+    keys = ["customer_id"]
+    history = read_bucketed(spark, f"{root}/history")
+    if history is None:
+        fresh = changes.distinct()
+    else:
+        same = [changes[c].eqNullSafe(history[c]) for c in history.columns]
+        fresh = changes.join(history, same, "left_anti").distinct()
+    touched = touched_buckets(fresh, keys, buckets)
+    if not touched:
+        return False
+    old = read_bucketed(spark, f"{root}/history", only=touched)
+    base = fresh if old is None else old.unionByName(fresh)
+    new_history, current = merge_changes(base, fresh.limit(0), keys, ["last_update"])
+    write_buckets(spark, new_history, f"{root}/history", keys, buckets, touched)
+    write_buckets(spark, current, f"{root}/current", keys, buckets, touched)
+    return True
+
+
 def customer_change_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge customer change rows into the stored customer table.
 
     The stored state is each customer's earliest row; the later rows are the
-    changes.  Each merge writes a new version and then switches the table's
-    pointer to it.  The merge is applied twice to show a replay is a no-op;
-    the result is the stored current table.
+    changes.  Tables are bucketed by customer id; a merge writes new files for
+    the touched buckets only and then switches the table's manifest.  The
+    changes are applied twice: the second application finds nothing new and
+    writes nothing.  Returns the stored current table.
     """
     utc(spark)
     customers = Tables(spark, data_dir).customers
     root = out or run_dir(spark, "customer_change_merge")
-    initial = first_per_key(customers, ["customer_id"], ["last_update"]).select(customers.columns).distinct()
-    changes = customers.join(initial, customers.columns, "left_anti")
-    if read_versioned(spark, f"{root}/history") is None:
-        write_versioned(spark, initial, f"{root}/history")
+    initial = first_per_key(customers, ["customer_id"], ["last_update"]).select(customers.columns)
+    changes = customers.select(customers.columns)
+    if read_manifest(spark, f"{root}/history") is None:
+        apply_customer_changes(spark, root, initial)
     for _ in range(2):
-        history = read_versioned(spark, f"{root}/history")
-        new_history, current = merge_changes(history, changes, ["customer_id"], ["last_update"])
-        write_versioned(spark, new_history, f"{root}/history")
-        write_versioned(spark, current, f"{root}/current")
-    return read_versioned(spark, f"{root}/current")
+        apply_customer_changes(spark, root, changes)
+    return read_bucketed(spark, f"{root}/current")
 
 
 CUSTOMER_CHANGE_MERGE_SQL = """

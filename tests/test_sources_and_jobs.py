@@ -229,3 +229,30 @@ def test_station_traffic_full_keeps_one_way_stations(spark, sf001):
     full = bikeshare.station_traffic(spark, sf001, how="full")
     assert full.filter((F.col("num_departures") == 0) | (F.col("num_arrivals") == 0)).count() >= 1
     assert inner.exceptAll(full).count() == 0
+
+
+def test_customer_merge_rewrites_only_touched_buckets(spark):
+    from dimspark.operators.loading import read_manifest
+
+    # Customers made up for the test.
+    rows = [
+        (i, 1, f"F{i}", f"L{i}", None, True, dt.date(2024, 1, 1), 1, "A", None, "D", "C", "X", "", "P", dt.datetime(2024, 10, 1))
+        for i in range(1, 41)
+    ]
+    ddl = (
+        "customer_id BIGINT, store_id BIGINT, first_name STRING, last_name STRING, email STRING, activebool BOOLEAN, "
+        "create_date DATE, active INT, address STRING, address2 STRING, district STRING, city STRING, country STRING, "
+        "postal_code STRING, phone STRING, last_update TIMESTAMP_NTZ"
+    )
+    root = scratch()
+    base = spark.createDataFrame(rows, ddl)
+    assert rental_loads.apply_customer_changes(spark, root, base, buckets=8)
+    before = read_manifest(spark, f"{root}/history")["buckets"]
+    change = spark.createDataFrame([rows[4][:3] + ("NEW",) + rows[4][4:15] + (dt.datetime(2025, 1, 1),)], ddl)
+    assert rental_loads.apply_customer_changes(spark, root, change, buckets=8)
+    after = read_manifest(spark, f"{root}/history")["buckets"]
+    assert len([b for b in after if after[b] != before[b]]) == 1 and set(after) == set(before)
+    assert not rental_loads.apply_customer_changes(spark, root, change, buckets=8)
+    assert read_manifest(spark, f"{root}/history")["buckets"] == after
+    current = {r.customer_id: (r.last_name, r.versions) for r in rental_loads.read_bucketed(spark, f"{root}/current").collect()}
+    assert len(current) == 40 and current[5] == ("NEW", 2) and current[6] == ("L6", 1)
