@@ -119,3 +119,17 @@ def check_foreign_keys(child: DataFrame, table: str, refs: Sequence[tuple[str, s
         counts.append(F.count_if(F.col(ck).isNotNull() & F.col(f"_hit{i}").isNull()).alias(f"_orphans{i}"))
     agg = joined.agg(*counts)
     return _stack(agg, table, [(check, f"_orphans{i}", zero) for i, (check, _, _, _) in enumerate(refs)])
+
+
+def sql_check(spark, tables: Sequence[str], sql: str, expect: Callable[[Column], Column], check: str) -> DataFrame:
+    """Run a templated scalar query once per table and judge its value.
+
+    `sql` names its table as IDENTIFIER(:table), for example
+    "SELECT count(*) FROM IDENTIFIER(:table)"; `expect` turns the value into
+    the pass flag, e.g. `positive`.
+    """
+    parts = []
+    for t in tables:
+        value = spark.sql(sql, args={"table": t})
+        parts.append(value.select(*_row(t, check, F.col(value.columns[0]), expect)))
+    return union_reports(parts)

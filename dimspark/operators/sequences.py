@@ -31,12 +31,18 @@ def running_sums(
     weights: dict[str, Column],
     direction: str = "up_to",
     bucket_width: int = HOUR_MS,
+    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Add one column per entry of `weights`: the sum of that weight over rows of
     the same `by` whose `order` value is <= this row's (direction 'up_to') or
     >= it (direction 'from').  All sums share one window pass, one aggregate
     and one join.
 
+    Rows sharing an `order` value share the sum (a RANGE frame).  With
+    `tiebreak` columns the rows are instead ordered by (order, *tiebreak) and
+    summed row by row (a ROWS frame); give tie-breakers that make the order
+    unique, or tied rows get an arbitrary sequence.
+
     `order` must be an integral column (epoch milliseconds, line numbers, ...).
     """
     if direction not in ("up_to", "from"):
@@ -47,11 +53,12 @@ def running_sums(
         b, F.floor(F.col(order) / bucket_width)
     )
 
-    local_w = Window.partitionBy(*by, b).orderBy(order)
+    local_w = Window.partitionBy(*by, b).orderBy(order, *tiebreak)
+    frame = local_w.rowsBetween if tiebreak else local_w.rangeBetween
     if direction == "up_to":
-        local_w = local_w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        local_w = frame(Window.unboundedPreceding, Window.currentRow)
     else:
-        local_w = local_w.rangeBetween(Window.currentRow, Window.unboundedFollowing)
+        local_w = frame(Window.currentRow, Window.unboundedFollowing)
     local = tagged.withColumns({f"_local_{o}": F.sum(f"_w_{o}").over(local_w) for o in weights})
 
     totals = tagged.groupBy(*by, b).agg(*[F.sum(f"_w_{o}").alias(f"_tot_{o}") for o in weights])
@@ -84,7 +91,9 @@ def running_sum(
     out: str,
     direction: str = "up_to",
     bucket_width: int = HOUR_MS,
+    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Add column `out` = sum of `weight` over rows of the same `by` whose `order`
-    value is <= this row's (direction 'up_to') or >= it (direction 'from')."""
-    return running_sums(df, by, order, {out: weight}, direction, bucket_width)
+    value is <= this row's (direction 'up_to') or >= it (direction 'from');
+    row by row when `tiebreak` columns are given."""
+    return running_sums(df, by, order, {out: weight}, direction, bucket_width, tiebreak)

@@ -259,9 +259,17 @@ def song_lookup(songs: DataFrame, match: str = "exact") -> DataFrame:
     """Song records reduced to one (song_id, artist_id) per match key: the smallest song id.
 
     match='exact' keys on (title, artist_name, duration); 'duration' keys on
-    (title, artist_name, whole seconds of duration).  Reducing first means the
-    join never fans plays out, however often a song is delivered.
+    (title, artist_name, whole seconds of duration); 'all' keys on (title,
+    artist_name) and keeps every distinct (song_id, artist_id), so a play
+    matching several songs fans out to one row each.  Reducing first means the
+    exact and duration joins never fan plays out, however often a song is
+    delivered.
     """
+    if match == "all":
+        return songs.select(
+            F.col("title").alias("_title"), F.col("artist_name").alias("_artist"), F.lit(0.0).alias("_len"),
+            "song_id", "artist_id",
+        ).distinct()
     if match == "exact":
         key = F.col("duration")
     elif match == "duration":
@@ -277,7 +285,7 @@ def song_lookup(songs: DataFrame, match: str = "exact") -> DataFrame:
 def lookup_songs(plays: DataFrame, songs: DataFrame, match: str = "exact") -> DataFrame:
     """Add song_id and artist_id to plays; unmatched plays keep nulls."""
     lk = song_lookup(songs, match)
-    length = F.col("length") if match == "exact" else F.floor("length")
+    length = {"exact": F.col("length"), "duration": F.floor("length"), "all": F.lit(0.0)}[match]
     cond = (F.col("song") == F.col("_title")) & (F.col("artist") == F.col("_artist")) & (length == F.col("_len"))
     return plays.join(lk, cond, "left").drop("_title", "_artist", "_len")
 

@@ -172,3 +172,22 @@ def test_one_scan_checks_match_single_checks(spark):
     both = {r.check_name: (r.observed, r.passed) for r in check_rows_and_nulls(child, "c", ["p", "q"]).collect()}
     assert both == {"row_count": (4, True), "null_keys": (2, False)}
     assert check_not_null(child, "c", ["p", "q"]).collect()[0].observed == 2
+
+
+def test_running_sum_rows_frame(spark):
+    df = spark.createDataFrame([("a", 1, 1), ("a", 1, 2), ("a", 2, 3), ("b", 1, 9)], "u string, ts long, seq int")
+    out = running_sum(df, ["u"], "ts", F.lit(1), "n", tiebreak=["seq"])
+    assert sorted((r.u, r.seq, r.n) for r in out.collect()) == [("a", 1, 1), ("a", 2, 2), ("a", 3, 3), ("b", 9, 1)]
+    ranged = running_sum(df, ["u"], "ts", F.lit(1), "n")
+    assert sorted((r.u, r.seq, r.n) for r in ranged.collect()) == [("a", 1, 2), ("a", 2, 2), ("a", 3, 3), ("b", 9, 1)]
+
+
+def test_sql_check_per_table(spark):
+    from dimspark.operators.quality import positive, sql_check
+
+    spark.createDataFrame([(1,)], "x int").createOrReplaceTempView("full_table")
+    spark.createDataFrame([], "x int").createOrReplaceTempView("empty_table")
+    report = sql_check(spark, ["full_table", "empty_table"], "SELECT count(*) FROM IDENTIFIER(:table)", positive, "has_rows")
+    assert {r.table_name: r.passed for r in report.collect()} == {"full_table": True, "empty_table": False}
+    with pytest.raises(QualityError):
+        quality_gate(report)

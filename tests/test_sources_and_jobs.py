@@ -256,3 +256,17 @@ def test_customer_merge_rewrites_only_touched_buckets(spark):
     assert read_manifest(spark, f"{root}/history")["buckets"] == after
     current = {r.customer_id: (r.last_name, r.versions) for r in rental_loads.read_bucketed(spark, f"{root}/current").collect()}
     assert len(current) == 40 and current[5] == ("NEW", 2) and current[6] == ("L6", 1)
+
+
+def test_song_lookup_all_fans_out(spark):
+    from dimspark.plans.music import lookup_songs
+
+    # A play and song records made up for the test: one title and artist, two songs.
+    plays = spark.createDataFrame([("Band", "Hit", 200.0)], "artist string, song string, length double")
+    songs = spark.createDataFrame(
+        [("Hit", "Band", 200.0, "S2", "A1"), ("Hit", "Band", 199.0, "S1", "A1")],
+        "title string, artist_name string, duration double, song_id string, artist_id string",
+    )
+    assert sorted(r.song_id for r in lookup_songs(plays, songs, "all").collect()) == ["S1", "S2"]
+    assert [r.song_id for r in lookup_songs(plays, songs, "exact").collect()] == ["S2"]
+    assert [r.song_id for r in lookup_songs(plays, songs, "duration").collect()] == ["S2"]
