@@ -23,15 +23,17 @@ from dimspark.session import utc
 from dimspark.sources.tables import Tables
 
 MONEY = "decimal(18,2)"
-# Money is summed at this precision: the sum of a DECIMAL(5,2) column is only
-# DECIMAL(15,2), which would overflow on very large inputs.
-WIDE_MONEY = "decimal(30,2)"
 
 
 def money_sum(col) -> F.Column:
-    """Sum of a money column without intermediate overflow."""
+    """Exact sum of a money column (two decimal places) as DECIMAL(38,2).
+
+    Whole cents are summed as a long: as fast as Spark's own small-decimal sum,
+    but without its DECIMAL(15,2) result type, which overflows near 10^13.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(WIDE_MONEY))
+    cents = (c * 100).cast("long")
+    return (F.sum(cents).cast("decimal(38,0)") / F.lit(100)).cast("decimal(38,2)")
 
 
 def revenue(col: str = "amount", name: str = "revenue"):
