@@ -1,7 +1,8 @@
 """Web-server access logs: schema on read and the usual top-k reports.
 
-Parsing is one native regular expression per field, so it stays inside
-whole-stage code generation; unparsable lines are kept and flagged.
+Each line is checked once against the format's regular expression and cut
+into fields with native string functions, all inside whole-stage code
+generation; unparsable lines are kept and flagged.
 """
 
 from __future__ import annotations
@@ -19,28 +20,47 @@ LOG_TIME = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
 def parse_access_log(df: DataFrame, col: str = "value") -> DataFrame:
-    """Split log lines into typed fields; lines not in the format keep only the text and parsed_ok=false."""
-    ok = F.col(col).rlike(LOG_LINE)
-
-    def part(i: int):
-        return F.when(ok, F.regexp_extract(col, LOG_LINE, i))
-
-    protocol = part(7)
-    size = part(9)
-    return df.select(
-        F.col(col).alias("value"),
-        part(1).alias("host"),
-        part(2).alias("client_identd"),
-        part(3).alias("user_id"),
-        part(4).alias("date_time"),
+    """Split log lines into typed fields; lines not in the format keep only the text and parsed_ok=false.
+
+    The format is checked once per line with the regular expression; fields
+    are then cut with plain string functions, which is exact once the shape
+    is known: host, identd, user, method, endpoint and protocol hold no white
+    space, the date holds no ']', and status and size are the last two words.
+    The helper columns below collapse into a single projection.
+    """
+    cut = (
+        df.select(F.col(col).alias("value"))
+        .withColumn("_ok", F.col("value").rlike(LOG_LINE))
+        .withColumn("_w", F.split("value", " ", 4))
+        .withColumn("_rest", F.get("_w", 3))  # '[date] "request" status size'
+        .withColumn("_size", F.substring_index("value", " ", -1))
+        .withColumn("_status", F.substring_index(F.substring_index("value", " ", -2), " ", 1))
+        .withColumn("_date", F.expr("substring(_rest, 2, instr(_rest, ']') - 2)"))
+        .withColumn("_after", F.expr("substring(_rest, instr(_rest, ']') + 3)"))  # 'request" status size'
+        .withColumn("_req", F.expr("substring(_after, 1, length(_after) - length(_size) - 6)"))
+        .withColumn("_method", F.substring_index("_req", " ", 1))
+        .withColumn("_target", F.expr("substring(_req, length(_method) + 2)"))  # 'endpoint[ protocol]'
+    )
+
+    def when_ok(c):
+        return F.when(F.col("_ok"), c)
+
+    return cut.select(
+        "value",
+        when_ok(F.get("_w", 0)).alias("host"),
+        when_ok(F.get("_w", 1)).alias("client_identd"),
+        when_ok(F.get("_w", 2)).alias("user_id"),
+        when_ok(F.col("_date")).alias("date_time"),
         # An instant read with its offset, written as UTC wall time (the session zone is UTC).
-        F.try_to_timestamp(part(4), F.lit(LOG_TIME)).cast("timestamp_ntz").alias("ts"),
-        part(5).alias("method"),
-        part(6).alias("endpoint"),
-        F.when(protocol != "", protocol).alias("protocol"),
-        part(8).cast("int").alias("response_code"),
-        F.when(size == "-", F.lit(0).cast("bigint")).otherwise(size.try_cast("bigint")).alias("content_size"),
-        ok.alias("parsed_ok"),
+        when_ok(F.try_to_timestamp(F.col("_date"), F.lit(LOG_TIME)).cast("timestamp_ntz")).alias("ts"),
+        when_ok(F.col("_method")).alias("method"),
+        when_ok(F.substring_index("_target", " ", 1)).alias("endpoint"),
+        when_ok(F.when(F.col("_target").contains(" "), F.substring_index("_target", " ", -1))).alias("protocol"),
+        when_ok(F.col("_status").try_cast("int")).alias("response_code"),
+        when_ok(F.when(F.col("_size") == "-", F.lit(0).cast("bigint")).otherwise(F.col("_size").try_cast("bigint"))).alias(
+            "content_size"
+        ),
+        F.col("_ok").alias("parsed_ok"),
     )
 
 
