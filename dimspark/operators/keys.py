@@ -8,7 +8,7 @@ the row's position inside it.  The work stays spread over all tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimspark.session import ensure_checkpoint_dir
@@ -35,6 +35,4 @@ def sequential_ids(df: DataFrame, name: str, start: int = 1) -> DataFrame:
 
 
 def _all_before():
-    from pyspark.sql import Window
-
     return Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
