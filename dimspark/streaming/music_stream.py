@@ -22,7 +22,7 @@ from dimspark.functions.keys import int_id
 from dimspark.functions.time import epoch_ms_to_ts
 from dimspark.operators.dedup import latest_per_key
 from dimspark.operators.keys import sequential_ids
-from dimspark.operators.loading import read_text_file, read_versioned, write_text_file, write_versioned
+from dimspark.operators.loading import cluster_for_write, read_text_file, read_versioned, write_text_file, write_versioned
 from dimspark.operators.quality import check_has_rows, check_unique, quality_gate, union_reports
 from dimspark.plans.music import EVENT_COLUMNS, FACT_COLUMNS, dim_time, lookup_songs, plays_of, user_plays
 from dimspark.session import utc
@@ -90,7 +90,7 @@ def songplays_batch(spark: SparkSession, batch: DataFrame, songs: DataFrame, tab
     )
     # Raw columns are kept beside the fact columns: they are the identity used to skip repeats.
     renamed = fact.toDF(*FACT_COLUMNS, *[f"raw_{c}" for c in EVENT_COLUMNS], "play_date")
-    renamed.write.mode("append").partitionBy("play_date").parquet(table)
+    cluster_for_write(renamed, ["play_date"]).write.mode("append").partitionBy("play_date").parquet(table)
     write_text_file(spark, f"{table}/{NEXT_ID_FILE}", str(start + added))
 
 
