@@ -481,8 +481,8 @@ def downgrade_phases(spark: SparkSession, data_dir: str) -> DataFrame:
 DOWNGRADE_PHASES_SQL = """
 WITH e AS (SELECT trim(userId, ' \t\n\r' || chr(11) || chr(12)) AS user_id, ts, page FROM listen_events
            WHERE trim(userId, ' \t\n\r' || chr(11) || chr(12)) <> '')
-SELECT user_id, ts, page, sum((page = 'Submit Downgrade')::BIGINT) OVER (PARTITION BY user_id ORDER BY ts DESC
-       RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS phase
+SELECT user_id, ts, page, (sum((page = 'Submit Downgrade')::BIGINT) OVER (PARTITION BY user_id ORDER BY ts DESC
+       RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT AS phase
 FROM e
 """
 

@@ -108,6 +108,7 @@ CASES = {
     "rental_star": (st.rental_star, st.RENTAL_STAR_SQL),
     "lake_music_star": (mj.lake_music_star, mj.LAKE_MUSIC_STAR_SQL),
     "warehouse_music_star": (mj.warehouse_music_star, mj.WAREHOUSE_MUSIC_STAR_SQL),
+    "music_star_checks": (mj.music_star_checks, mj.MUSIC_STAR_CHECKS_SQL),
 }
 
 # Queries whose key column is open (unique, values free): compared without it.
