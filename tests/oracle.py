@@ -74,10 +74,32 @@ def duck_rows(data_dir: str, sql: str):
     return names, cur.fetchall()
 
 
+# DuckDB type names and the Spark type each should arrive as.
+SPARK_TYPE_OF = {
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "SMALLINT": "smallint",
+    "VARCHAR": "string",
+    "DOUBLE": "double",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz",
+    "BOOLEAN": "boolean",
+    "VARCHAR[]": "array<string>",
+}
+
+
+def duck_types(data_dir: str, sql: str) -> list[str]:
+    types = [str(t) for t in duck(data_dir).sql(sql).types]
+    return [SPARK_TYPE_OF.get(t, t.lower().replace(" ", "")) for t in types]
+
+
 def assert_same(df, data_dir: str, sql: str, drop: tuple[str, ...] = ()):
     names, expected = duck_rows(data_dir, sql)
     cols = [c for c in df.columns if c not in drop]
     assert cols == [n for n in names if n not in drop], (cols, names)
+    spark_types = [t for c, t in df.dtypes if c not in drop]
+    sql_types = [t for n, t in zip(names, duck_types(data_dir, sql)) if n not in drop]
+    assert spark_types == sql_types, list(zip(cols, spark_types, sql_types))
     keep = [i for i, n in enumerate(names) if n not in drop]
     got = spark_rows(df.select(*cols))
     exp = [tuple(r[i] for i in keep) for r in expected]
