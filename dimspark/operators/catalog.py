@@ -22,6 +22,7 @@ def reset_tables(spark: SparkSession, database: str, tables: Mapping[str, str],
 
 
 def create_if_missing(spark: SparkSession, table: str, ddl: str, partitioned_by: str | None = None) -> None:
+    """Create a Parquet table unless it exists."""
     part = f" PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet{part}")
 

@@ -120,6 +120,7 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
+    """A small text file's content through the Hadoop file system, or None when absent."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return None
@@ -141,6 +142,7 @@ def current_version(spark: SparkSession, root: str) -> str | None:
 
 
 def read_versioned(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current version of a versioned table, or None for a new one."""
     path = current_version(spark, root)
     return spark.read.parquet(path) if path else None
 
@@ -205,6 +207,7 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
 
 
 def read_manifest(spark: SparkSession, root: str) -> dict | None:
+    """The manifest of a bucketed table, or None for a new one."""
     text = read_text_file(spark, f"{root}/{POINTER}")
     return json.loads(text) if text else None
 

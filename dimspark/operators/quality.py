@@ -26,10 +26,12 @@ def _row(table: str, check: str, observed: Column, passed: Callable[[Column], Co
 
 
 def positive(c: Column) -> Column:
+    """Pass rule: the observed value is above zero."""
     return c > 0
 
 
 def zero(c: Column) -> Column:
+    """Pass rule: the observed value is zero."""
     return c == 0
 
 
@@ -72,6 +74,7 @@ def check_domain(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFra
 
 
 def union_reports(parts: Sequence[DataFrame]) -> DataFrame:
+    """Stack report parts into one report."""
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 

@@ -64,6 +64,7 @@ QUALIFY row_number() OVER (PARTITION BY trip_id) = 1
 
 
 def months_between(first: str, last: str) -> list[dt.date]:
+    """First days of the months from `first` to `last` ('yyyy-MM'), inclusive."""
     out, d = [], _month_start(first)
     end = _month_start(last)
     while d <= end:

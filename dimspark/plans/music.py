@@ -26,6 +26,7 @@ EVENT_COLUMNS = [f.split(" ")[0] for f in SCHEMAS["listen_events"].split(", ")]
 
 
 def plays_of(events: DataFrame) -> DataFrame:
+    """Events that are song plays."""
     return events.filter(F.col("page") == PLAY_PAGE)
 
 
@@ -137,6 +138,7 @@ def dim_artists(songs: DataFrame) -> DataFrame:
 
 
 def user_plays(events: DataFrame) -> DataFrame:
+    """Plays with a usable integer user id."""
     return plays_of(events).withColumn("user_id", int_id("userId")).filter(F.col("user_id").isNotNull())
 
 
@@ -184,22 +186,27 @@ def dim_time(start_times: DataFrame) -> DataFrame:
 
 
 def song_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The songs dimension of a table folder."""
     return dim_songs(Tables(spark, data_dir).song_files)
 
 
 def artist_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The artists dimension of a table folder."""
     return dim_artists(Tables(spark, data_dir).song_files)
 
 
 def user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users dimension of a table folder."""
     return dim_users(Tables(spark, data_dir).listen_events)
 
 
 def user_level_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (user, names, gender, level) combination seen on plays."""
     return user_level_pairs_of(Tables(spark, data_dir).listen_events)
 
 
 def time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time dimension of a table folder's plays."""
     utc(spark)
     plays = plays_of(Tables(spark, data_dir).listen_events)
     return dim_time(plays.select(epoch_ms_to_ts("ts").alias("start_time")))
@@ -289,6 +296,7 @@ def lookup_songs(plays: DataFrame, songs: DataFrame, match: str = "exact") -> Da
 
 
 def fact_columns(matched: DataFrame, songplay_id: Column) -> DataFrame:
+    """The songplay fact columns of looked-up plays."""
     return matched.select(
         songplay_id.alias("songplay_id"),
         epoch_ms_to_ts("ts").alias("start_time"),
@@ -313,6 +321,7 @@ def fact_songplays(events: DataFrame, songs: DataFrame, match: str = "exact") ->
 
 
 def songplay_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The songplays fact with exact song lookups."""
     utc(spark)
     t = Tables(spark, data_dir)
     return fact_songplays(t.listen_events, t.song_files)
@@ -392,6 +401,7 @@ SELECT hour(make_timestamp(ts * 1000))::INT AS hour, count(*) AS plays FROM list
 
 
 def artist_plays(events: DataFrame) -> DataFrame:
+    """Plays per artist string."""
     return plays_of(events).groupBy("artist").agg(F.count(F.lit(1)).alias("plays"))
 
 

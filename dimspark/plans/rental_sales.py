@@ -55,6 +55,7 @@ def current_customers(customers: DataFrame) -> DataFrame:
 
 
 def sales(t: Tables) -> DataFrame:
+    """The sales of a table folder."""
     return sales_of(t.payments, t.rentals, t.inventory)
 
 

@@ -178,6 +178,7 @@ def reviews_of(t: Tables) -> DataFrame:
 
 
 def avg_rating(reviews: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Review count and mean rating per title within an inclusive date range."""
     in_range = reviews.filter(F.col("review_date").between(F.lit(start), F.lit(end)))
     return in_range.groupBy("product_title").agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("review_rating").cast("double").alias("avg_rating")

@@ -25,6 +25,7 @@ def word_count_of(df: DataFrame, col: str = "text") -> DataFrame:
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token frequencies over all documents."""
     return word_count_of(spread(Tables(spark, data_dir).documents.select("text")))
 
 
@@ -70,4 +71,5 @@ def proper_noun_counts_of(df: DataFrame, col: str = "text") -> DataFrame:
 
 
 def proper_noun_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proper-noun frequencies over all documents."""
     return proper_noun_counts_of(spread(Tables(spark, data_dir).documents.select("text")))

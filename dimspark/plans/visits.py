@@ -107,10 +107,12 @@ def code_lists(visit_codes: DataFrame) -> DataFrame:
 
 
 def visit_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country, port, mode, region and visa code lists parsed from the label text, placeholders flagged."""
     return code_lists(Tables(spark, data_dir).visit_codes)
 
 
 def valid_codes(lists: DataFrame, name: str) -> DataFrame:
+    """The usable (code, label) entries of one list."""
     return lists.filter((F.col("list_name") == name) & F.col("valid")).select("code", "label")
 
 
@@ -153,11 +155,13 @@ def stored_code_lists(spark: SparkSession, visit_codes: DataFrame) -> DataFrame:
 
 
 def clean_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals decoded and kept only when all their codes are valid."""
     t = Tables(spark, data_dir)
     return clean_visits_of(t.border_visits, stored_code_lists(spark, t.visit_codes))
 
 
 def with_arrival_parts(df: DataFrame) -> DataFrame:
+    """Add arrival year, month and day (the fact's partition columns)."""
     return df.withColumns(
         {
             "arrival_year": F.year("arrival_date"),
@@ -182,6 +186,7 @@ def visits_fact(spark: SparkSession, data_dir: str, out: str | None = None) -> D
 
 
 def build_visits_star(spark: SparkSession, data_dir: str, root: str) -> None:
+    """Write the country, state and visa lists and the partitioned fact under `root`."""
     t = Tables(spark, data_dir)
     lists = stored_code_lists(spark, t.visit_codes)
     sink_parquet(

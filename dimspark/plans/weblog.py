@@ -65,11 +65,13 @@ def parse_access_log(df: DataFrame, col: str = "value") -> DataFrame:
 
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log lines that parse, with their fields."""
     utc(spark)
     return parse_access_log(Tables(spark, data_dir).access_log).filter("parsed_ok")
 
 
 def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log line with its typed fields, unparsable lines flagged."""
     utc(spark)
     return parse_access_log(Tables(spark, data_dir).access_log)
 

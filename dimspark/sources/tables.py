@@ -86,6 +86,7 @@ SCHEMAS: dict[str, str] = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table `name` of a table folder lives."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -30,6 +30,7 @@ from dimspark.sources.tables import SCHEMAS
 
 
 def event_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of event rows from files arriving under `source_dir`."""
     reader = spark.readStream.schema(SCHEMAS["listen_events"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -156,6 +157,7 @@ def refresh_dimensions(
 
 
 def read_users(spark: SparkSession, root: str) -> DataFrame:
+    """The users table kept by `refresh_dimensions`."""
     users = read_versioned(spark, f"{root}/users")
     return users.select(
         "user_id",
