@@ -207,3 +207,18 @@ def city_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 CITY_STATION_COUNTS_SQL = """
 SELECT n.n_name AS city, count(*) AS stations FROM supplier s JOIN nation n ON s.s_nationkey = n.n_nationkey GROUP BY 1
 """
+
+
+def station_traffic_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures and arrivals for every station and name, one-way stations with zero counts."""
+    return station_traffic(spark, data_dir, how="full")
+
+
+STATION_TRAFFIC_FULL_SQL = """
+WITH d AS (SELECT from_station_id AS station_id, count(*) AS num_departures FROM bike_trips GROUP BY 1),
+a AS (SELECT to_station_id AS station_id, count(*) AS num_arrivals FROM bike_trips GROUP BY 1),
+n AS (SELECT DISTINCT from_station_id AS station_id, from_station_name AS station_name FROM bike_trips
+      UNION SELECT DISTINCT to_station_id, to_station_name FROM bike_trips)
+SELECT n.station_id, n.station_name, coalesce(d.num_departures, 0) AS num_departures, coalesce(a.num_arrivals, 0) AS num_arrivals
+FROM n LEFT JOIN d USING (station_id) LEFT JOIN a USING (station_id)
+"""

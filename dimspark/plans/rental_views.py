@@ -376,3 +376,24 @@ WITH t AS (SELECT film_id, title,
                   regexp_extract_all(lower(concat_ws(' ', title, description)), '[\\p{L}\\p{N}]+') AS terms FROM films)
 SELECT film_id, title FROM t WHERE list_contains(terms, 'ghost') AND list_contains(terms, 'machine')
 """
+
+
+def store_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies out on loan and on the shelf per store and film rating, with the share out."""
+    t = Tables(spark, data_dir)
+    out = open_rentals(t.rentals, t.inventory).select("inventory_id").distinct().withColumn("_out", F.lit(True))
+    copies = t.inventory.join(out, "inventory_id", "left").join(t.films.select("film_id", "rating"), "film_id")
+    counts = copies.groupBy("store_id", "rating").agg(
+        F.count_if(F.col("_out").isNotNull()).alias("copies_out"),
+        F.count_if(F.col("_out").isNull()).alias("copies_in"),
+    )
+    return counts.withColumn("share_out", F.col("copies_out") / (F.col("copies_out") + F.col("copies_in")))
+
+
+STORE_UTILISATION_SQL = OPEN_SQL + """
+, c AS (SELECT i.store_id, f.rating, i.inventory_id IN (SELECT inventory_id FROM open) AS is_out
+        FROM inventory i JOIN films f USING (film_id))
+SELECT store_id, rating, count(*) FILTER (WHERE is_out) AS copies_out, count(*) FILTER (WHERE NOT is_out) AS copies_in,
+       (count(*) FILTER (WHERE is_out))::DOUBLE / count(*) AS share_out
+FROM c GROUP BY 1, 2
+"""

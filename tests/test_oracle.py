@@ -109,6 +109,8 @@ CASES = {
     "lake_music_star": (mj.lake_music_star, mj.LAKE_MUSIC_STAR_SQL),
     "warehouse_music_star": (mj.warehouse_music_star, mj.WAREHOUSE_MUSIC_STAR_SQL),
     "music_star_checks": (mj.music_star_checks, mj.MUSIC_STAR_CHECKS_SQL),
+    "station_traffic_full": (bk.station_traffic_full, bk.STATION_TRAFFIC_FULL_SQL),
+    "store_utilisation": (rv.store_utilisation, rv.STORE_UTILISATION_SQL),
 }
 
 # Queries whose key column is open (unique, values free): compared without it.
