@@ -587,3 +587,29 @@ SELECT year(make_timestamp(ts * 1000))::INT AS year, month(make_timestamp(ts * 1
        count(*) AS plays, count(DISTINCT sessionId) AS sessions
 FROM plays GROUP BY 1, 2, 3
 """
+
+
+def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC month and level, the listeners who played at that level and how many of
+    them play again (at any level) in the following month."""
+    plays = user_events(plays_of(Tables(spark, data_dir).listen_events))
+    month = F.date_trunc("month", epoch_ms_to_ts("ts")).cast("date")
+    active = plays.select("user_id", month.alias("month"), "level").distinct()
+    following = plays.select("user_id", F.add_months(month, -1).alias("month")).distinct().withColumn("_again", F.lit(True))
+    joined = active.join(following, ["user_id", "month"], "left")
+    return joined.groupBy("month", "level").agg(
+        F.count(F.lit(1)).alias("listeners"),
+        F.count_if(F.col("_again").isNotNull()).alias("retained"),
+    ).withColumn("share_retained", F.col("retained") / F.col("listeners"))
+
+
+LISTENER_RETENTION_SQL = """
+WITH p AS (SELECT trim(userId, ' \t\n\r' || chr(11) || chr(12)) AS user_id, level,
+                  date_trunc('month', make_timestamp(ts * 1000))::DATE AS month
+           FROM listen_events WHERE page = 'NextSong' AND trim(userId, ' \t\n\r' || chr(11) || chr(12)) <> ''),
+a AS (SELECT DISTINCT user_id, month, level FROM p),
+n AS (SELECT DISTINCT user_id, (month - INTERVAL 1 MONTH)::DATE AS month FROM p)
+SELECT a.month, a.level, count(*) AS listeners, count(n.user_id) AS retained,
+       count(n.user_id)::DOUBLE / count(*) AS share_retained
+FROM a LEFT JOIN n ON a.user_id = n.user_id AND a.month = n.month GROUP BY 1, 2
+"""

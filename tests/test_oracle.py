@@ -111,6 +111,7 @@ CASES = {
     "music_star_checks": (mj.music_star_checks, mj.MUSIC_STAR_CHECKS_SQL),
     "station_traffic_full": (bk.station_traffic_full, bk.STATION_TRAFFIC_FULL_SQL),
     "store_utilisation": (rv.store_utilisation, rv.STORE_UTILISATION_SQL),
+    "listener_retention": (mu.listener_retention, mu.LISTENER_RETENTION_SQL),
 }
 
 # Queries whose key column is open (unique, values free): compared without it.
