@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dimspark.functions.time import ts_lit
 from dimspark.operators.loading import overwrite_partitions, sink_parquet
-from dimspark.operators.dedup import once_per
+from dimspark.operators.dedup import first_per_key, once_per
 from dimspark.session import run_dir, utc
 from dimspark.sources.tables import SCHEMAS, Tables, table_path
 
@@ -222,3 +222,25 @@ n AS (SELECT DISTINCT from_station_id AS station_id, from_station_name AS statio
 SELECT n.station_id, n.station_name, coalesce(d.num_departures, 0) AS num_departures, coalesce(a.num_arrivals, 0) AS num_arrivals
 FROM n LEFT JOIN d USING (station_id) LEFT JOIN a USING (station_id)
 """
+
+
+def hourly_peak_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per departure station and weekday, the hour of day with the most departures
+    (ties: the earliest hour), with its departures."""
+    trips = Tables(spark, data_dir).bike_trips
+    counts = trips.groupBy(
+        F.col("from_station_id").alias("station_id"),
+        F.date_format("start_time", "EEEE").alias("weekday"),
+        F.hour("start_time").alias("hour"),
+    ).agg(F.count(F.lit(1)).alias("departures"))
+    ranked = counts.withColumn("_neg", -F.col("departures"))
+    best = first_per_key(ranked, ["station_id", "weekday"], ["_neg", "hour"], payload=["departures"])
+    return best.select("station_id", "weekday", "hour", "departures")
+
+
+HOURLY_PEAK_STATIONS_SQL = """
+WITH c AS (SELECT from_station_id AS station_id, dayname(start_time) AS weekday, hour(start_time)::INT AS hour,
+                  count(*) AS departures FROM bike_trips GROUP BY 1, 2, 3)
+SELECT station_id, weekday, hour, departures FROM c
+QUALIFY row_number() OVER (PARTITION BY station_id, weekday ORDER BY departures DESC, hour) = 1
+"""

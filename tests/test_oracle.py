@@ -112,6 +112,7 @@ CASES = {
     "station_traffic_full": (bk.station_traffic_full, bk.STATION_TRAFFIC_FULL_SQL),
     "store_utilisation": (rv.store_utilisation, rv.STORE_UTILISATION_SQL),
     "listener_retention": (mu.listener_retention, mu.LISTENER_RETENTION_SQL),
+    "hourly_peak_stations": (bk.hourly_peak_stations, bk.HOURLY_PEAK_STATIONS_SQL),
 }
 
 # Queries whose key column is open (unique, values free): compared without it.
