@@ -30,14 +30,13 @@ from dimspark.session import ensure_checkpoint_dir
 
 SHINGLE = 4
 PERCENT = 85
-FRONT = 0.2  # share of all shingles, by hash, that are counted and come first in the common order
+FRONT = 4 / 3  # shingles counted for each one that a set must index; they come first in the common order
 BLOCK = 2_000_000  # shingles in a block
 SET_COST = 200  # what a set counts in a block besides its shingles
 MOST_MEMBERS = 500_000
 
-SIGNATURE = StructType(
-    [StructField(name, LongType()) for name in ("set", "size", "spare")] + [StructField("front", ArrayType(LongType()))]
-)
+NAMED = StructType([StructField("set", LongType()), StructField("size", LongType())])
+FRONTS = StructType([StructField("set", LongType()), StructField("spare", LongType()), StructField("front", ArrayType(LongType()))])
 
 
 def shingle_set(text: str | None, width: int = SHINGLE) -> np.ndarray:
@@ -50,22 +49,37 @@ def prefix_length(size: int, percent: int) -> int:
     return size - -(-size * percent // 100) + 1
 
 
-def _signatures(width: int, percent: int):
-    @F.pandas_udf(SIGNATURE)
-    def signatures(texts: pd.Series) -> pd.DataFrame:
+def set_name(shingles: np.ndarray) -> int | None:
+    """A hash of the whole set; null for the empty one."""
+    return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "big", signed=True) if len(shingles) else None
+
+
+def _named(width: int):
+    @F.pandas_udf(NAMED)
+    def named(texts: pd.Series) -> pd.DataFrame:
+        sets = [shingle_set(text, width) for text in texts]
+        return pd.DataFrame({"set": pd.array([set_name(s) for s in sets], "Int64"), "size": [len(s) for s in sets]})
+
+    return named
+
+
+def _fronts(width: int, percent: int):
+    """The shingles of each set with the lowest hashes, and how many of them it need not index."""
+    limit = np.uint64(int(FRONT * (1 - percent / 100) * 2**64))
+
+    @F.pandas_udf(FRONTS)
+    def fronts(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             shingles = shingle_set(text, width)
-            if not len(shingles):
-                rows.append((None, 0, 0, []))
-                continue
-            needed = prefix_length(len(shingles), percent)
-            front = shingles[: max(needed, np.searchsorted(shingles, np.uint64(int(FRONT * 2**64))))]
-            name = int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "big", signed=True)
-            rows.append((name, len(shingles), len(front) - needed, front.view(np.int64)))
-        return pd.DataFrame(rows, columns=SIGNATURE.names).astype({"set": "Int64"})
+            needed = prefix_length(len(shingles), percent) if len(shingles) else 0
+            front = shingles[: max(needed, np.searchsorted(shingles, limit))]
+            rows.append((set_name(shingles), len(front) - needed, front.view(np.int64)))
+        names, spare, front = zip(*rows)
+        # A plain column with nulls would turn the names into floats and lose digits.
+        return pd.DataFrame({"set": pd.array(names, "Int64"), "spare": spare, "front": front})
 
-    return signatures
+    return fronts
 
 
 def _shingles(width: int):
@@ -76,14 +90,19 @@ def _shingles(width: int):
     return shingles
 
 
-def families(sets: DataFrame) -> DataFrame:
-    """(node, root): sets that may be similar to another one, and the family they belong to."""
-    postings = sets.select("set", "spare", F.explode("front").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+def families(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(node, root): sets that may be similar to another one, and the family they belong to.
+
+    Shingles are made again for counting and for joining, which is cheaper than storing them.
+    """
+    fronts = docs.select(_fronts(width, percent)("text").alias("f"))
+    postings = fronts.select("f.set", "f.spare", F.explode("f.front").alias("shingle"))
+    counts = postings.groupBy("shingle").agg(F.min("set").alias("low"), F.max("set").alias("high"), F.count(F.lit(1)).alias("n"))
+    shared = counts.where("low != high").select("shingle", "n")
     rarest = (
         postings.join(shared, "shingle")
         .groupBy("set")
-        .agg(F.first("spare").alias("spare"), F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("found"))
+        .agg(F.first("spare").alias("spare"), F.sort_array(F.collect_set(F.struct("n", "shingle"))).alias("found"))
         .where(F.size("found") > F.col("spare"))
         .select("set", F.explode(F.slice("found", F.lit(1), F.size("found") - F.col("spare").cast("int"))).alias("found"))
         .select("set", "found.shingle")
@@ -220,15 +239,12 @@ def linked_documents(docs: DataFrame, width: int = SHINGLE, percent: int = PERCE
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    signed = docs.select("doc_id", "row", _signatures(width, percent)("text").alias("s")).select("doc_id", "row", "s.*").checkpoint()
-    narrow = signed.drop("front", "spare")
+    signed = docs.select("doc_id", "row", _named(width)("text").alias("s")).select("doc_id", "row", "s.*").checkpoint()
     smallest = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row"))
-    sets = signed.where("size > 0").groupBy("set", "size", "spare").agg(
-        smallest.alias("least"), F.count(F.lit(1)).alias("copies"), F.first("front").alias("front")
-    )
+    sets = signed.where("size > 0").groupBy("set", "size").agg(smallest.alias("least"), F.count(F.lit(1)).alias("copies"))
     sets = sets.withColumn("row", F.col("least.row")).checkpoint()
-    family = families(sets)
-    members = sets.drop("front", "spare").join(family, sets["set"] == family["node"]).drop("node").checkpoint()
+    family = families(docs, width, percent)
+    members = sets.join(family, sets["set"] == family["node"]).drop("node").checkpoint()
 
     tasks = dealt_out(members, percent)
     chosen = broadcast_if_small(members.select("row").distinct(), MOST_MEMBERS)
@@ -249,7 +265,7 @@ def linked_documents(docs: DataFrame, width: int = SHINGLE, percent: int = PERCE
     answers = rooted.drop("least").join(smallest, "root").select(
         "set", F.col("least.doc_id").alias("component_id"), F.col("least.row").alias("keeper"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
     )
-    joined = narrow.join(answers, "set", "left")
+    joined = signed.join(answers, "set", "left")
     return joined.select(
         "row",
         "doc_id",
