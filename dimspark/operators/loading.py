@@ -29,13 +29,15 @@ def cluster_for_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def sink_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
-    """Replace a Parquet table, clustered by its partition columns when it has any."""
+    """Replace a whole Parquet table, clustered by its partition columns when it has any.
+
+    Partitions that `df` no longer has go too, whatever the session's overwrite mode."""
     out = df
     if partition_by:
         out = cluster_for_write(out, partition_by)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
-    w = out.write.mode("overwrite")
+    w = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from dimspark.operators.dedup import first_per_key, latest_per_key, once_per
 from dimspark.operators.loading import (
-    overwrite_partitions,
     read_bucketed,
     read_manifest,
+    sink_parquet,
     touched_buckets,
     write_buckets,
 )
@@ -116,7 +116,7 @@ def payment_month_partitions(spark: SparkSession, data_dir: str, out: str | None
     utc(spark)
     path = out or f"{run_dir(spark, 'payment_month_partitions')}/payments"
     routed = route_by_month(once_per(Tables(spark, data_dir).payments, ["payment_id"]), "payment_date", PAYMENT_MONTHS)
-    overwrite_partitions(routed, path, ["partition"])
+    sink_parquet(routed, path, ["partition"])
     stored = spark.read.parquet(path)
     return stored.groupBy(F.col("partition").cast("string").alias("partition")).agg(
         F.count(F.lit(1)).alias("rows"), money_sum("amount").cast(MONEY).alias("amount")

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimspark.operators.partitioning import spread
 from dimspark.sources.tables import Tables
 
 # A token is a maximal run of characters other than white space (space, tab,
@@ -26,7 +25,7 @@ def word_count_of(df: DataFrame, col: str = "text") -> DataFrame:
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token frequencies over all documents."""
-    return word_count_of(spread(Tables(spark, data_dir).documents.select("text")))
+    return word_count_of(Tables(spark, data_dir).documents.select("text"))
 
 
 WORD_COUNT_SQL = """
@@ -72,4 +71,4 @@ def proper_noun_counts_of(df: DataFrame, col: str = "text") -> DataFrame:
 
 def proper_noun_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proper-noun frequencies over all documents."""
-    return proper_noun_counts_of(spread(Tables(spark, data_dir).documents.select("text")))
+    return proper_noun_counts_of(Tables(spark, data_dir).documents.select("text"))

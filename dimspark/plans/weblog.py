@@ -15,7 +15,7 @@ from dimspark.session import utc
 from dimspark.sources.tables import Tables
 
 # Common Log Format: host identd user [date] "method endpoint[ protocol]" status size
-LOG_LINE = r'^(\S+) (\S+) (\S+) \[([^\]]*)\] "(\S+) (\S+)(?: (\S+))?" (\d{3}) (\d+|-)$'
+LOG_LINE = r'^(\S+) (\S+) (\S+) \[([^\]]*)\] "(\S+) (\S+)(?: (\S+))?" (\d{3}) (\d+|-)\z'
 LOG_TIME = "dd/MMM/yyyy:HH:mm:ss Z"
 
 

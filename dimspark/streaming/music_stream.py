@@ -71,7 +71,7 @@ def songplays_batch(spark: SparkSession, batch: DataFrame, songs: DataFrame, tab
         plays = plays.join(stored, same, "left_anti")
     if plays.isEmpty():
         return
-    text = read_text_file(spark, f"{table}/{NEXT_ID_FILE}") if _exists(spark, table) else None
+    text = read_text_file(spark, f"{table}{NEXT_ID_FILE}")
     start = int(text) if text else 1
     matched = lookup_songs(plays, songs)
     numbered = sequential_ids(matched, "songplay_id", start)
@@ -91,8 +91,9 @@ def songplays_batch(spark: SparkSession, batch: DataFrame, songs: DataFrame, tab
     )
     # Raw columns are kept beside the fact columns: they are the identity used to skip repeats.
     renamed = fact.toDF(*FACT_COLUMNS, *[f"raw_{c}" for c in EVENT_COLUMNS], "play_date")
+    # Reserve the ids first: a stop between the two writes then leaves a gap, never an id used twice.
+    write_text_file(spark, f"{table}{NEXT_ID_FILE}", str(start + added))
     cluster_for_write(renamed, ["play_date"]).write.mode("append").partitionBy("play_date").parquet(table)
-    write_text_file(spark, f"{table}/{NEXT_ID_FILE}", str(start + added))
 
 
 def read_songplays(spark: SparkSession, table: str) -> DataFrame:
@@ -122,7 +123,9 @@ USER_ORDER = ["ts", "level", "firstName", "lastName", "gender"]
 
 
 def refresh_batch(spark: SparkSession, batch: DataFrame, root: str, on_fail: str = "raise") -> None:
-    """Fold one batch of events into the users and time tables, then check them."""
+    """Fold one batch of events into the users and time tables, then check them.
+
+    A table is first written when a batch has rows for it, so batches before that pass."""
     plays = user_plays(batch)
     latest = latest_per_key(plays, ["user_id"], USER_ORDER, payload=[])
     users = read_versioned(spark, f"{root}/users")
@@ -132,19 +135,14 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, root: str, on_fail: str
     old_times = read_versioned(spark, f"{root}/time")
     if old_times is not None:
         times = old_times.unionByName(times).distinct()
-    users_path = write_versioned(spark, latest, f"{root}/users")
-    time_path = write_versioned(spark, times, f"{root}/time")
-    stored_users = spark.read.parquet(users_path)
-    stored_time = spark.read.parquet(time_path)
-    report = union_reports(
-        [
-            check_has_rows(stored_users, "users"),
-            check_unique(stored_users, "users", ["user_id"]),
-            check_has_rows(stored_time, "time"),
-            check_unique(stored_time, "time", ["start_time"]),
-        ]
-    )
-    quality_gate(report, on_fail)
+    reports = []
+    for name, key, rows, stored_before in (("users", "user_id", latest, users), ("time", "start_time", times, old_times)):
+        if stored_before is None and rows.isEmpty():
+            continue
+        stored = spark.read.parquet(write_versioned(spark, rows, f"{root}/{name}"))
+        reports += [check_has_rows(stored, name), check_unique(stored, name, [key])]
+    if reports:
+        quality_gate(union_reports(reports), on_fail)
 
 
 def refresh_dimensions(
