@@ -9,19 +9,21 @@ hash; the task that gets a pair gets every other occurrence of it, and of its fi
 unless that is common, so counting and joining the counts back to the documents take one
 shuffle.  Pairs travel packed in arrays, which is several times smaller than in rows.
 Words that make up over one in 2**20 of the corpus are common.  There are at most 2**20
-of those, so their counts can be sent to every task.
+of those, so their counts can be sent to every task.  The same goes for pairs that would
+fill a counting task by themselves: they are counted first and scored where the text is.
+Sums return to the batch of documents they came from, packed as well.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimspark.llm.mixing import word_count
 from dimspark.llm.tokens import WHITE_SPACE, encode, mix, word_hashes
 from dimspark.session import ensure_checkpoint_dir
 
@@ -31,7 +33,8 @@ COMMON = 1 << 20
 BUCKET = 3_000_000  # words whose pairs one task counts
 BATCH = 2_000_000  # words packed at a time
 
-PACKED = "bucket long, rows array<long>, owners binary, pairs binary"
+PACKED = "bucket long, batch long, rows array<long>, owners binary, pairs binary"
+SUMS = "batch long, rows array<long>, scores array<double>, n array<long>"
 
 
 def words_of(text: str | None) -> np.ndarray:
@@ -39,54 +42,88 @@ def words_of(text: str | None) -> np.ndarray:
     return (word_hashes(encode(text).lower(), WHITE_SPACE) >> np.uint64(32)).astype(np.uint32)
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, n) over all texts, added up within each batch before the shuffle."""
+def counted(docs: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """(key, n): how often `keys_of` gives each key for the words of a text, added up within each batch before the shuffle."""
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words, n = np.unique(np.concatenate([np.zeros(0, np.uint32), *map(words_of, batch["text"])]), return_counts=True)
-            yield pd.DataFrame({"word": words.astype(np.int64), "n": n})
+            keys = np.concatenate([np.zeros(0, np.uint64), *(keys_of(words_of(text)).astype(np.uint64) for text in batch["text"])])
+            keys, n = np.unique(keys, return_counts=True)
+            yield pd.DataFrame({"key": keys.view(np.int64), "n": n})
 
-    return docs.select("text").mapInPandas(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInPandas(counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-class CommonWords:
+def pairs_of(words: np.ndarray) -> np.ndarray:
+    """Each word but the last in the upper half of an integer, with the next word in the lower."""
+    return words[:-1].astype(np.uint64) << np.uint64(32) | words[1:]
+
+
+def halves(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (pairs >> np.uint64(32)).astype(np.uint32), pairs.astype(np.uint32)
+
+
+class Counts:
+    """Counts of some keys; 0 for any other."""
+
+    def __init__(self, found: pd.DataFrame):
+        found = found.assign(key=found["key"].to_numpy(np.int64).view(np.uint64)).sort_values("key")
+        self.keys, self.counts = found["key"].to_numpy(np.uint64), found["n"].to_numpy(np.int64)
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.zeros(len(keys), np.int64)
+        at = np.minimum(np.searchsorted(self.keys, keys.astype(np.uint64)), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.counts[at], 0)
+
+
+class CommonWords(Counts):
     """Counts of common words; all others share one mean count."""
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, types: int):
-        order = np.argsort(words)
-        self.words, self.counts = words[order].astype(np.uint32), counts[order].astype(np.int64)
+    def __init__(self, found: pd.DataFrame, total: int, types: int):
+        super().__init__(found)
         self.total = max(1, total)
-        self.rest = (total - int(counts.sum())) / max(1, types - len(words)) or 1.0
-
-    def of(self, words: np.ndarray) -> np.ndarray:
-        """Count of each word; 0 if it is not common."""
-        if not len(self.words):
-            return np.zeros(len(words), np.int64)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, self.counts[at], 0)
+        self.rest = (total - int(self.counts.sum())) / max(1, types - len(self.keys)) or 1.0
 
     def backed_off(self, words: np.ndarray) -> np.ndarray:
         """Log score of a word by itself."""
         counts = self.of(words)
         return np.log(BACKOFF * np.where(counts > 0, counts, self.rest) / self.total)
 
+    def score(self, pairs: np.ndarray, counts: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """Log scores of pairs, given how often each and its first word occur."""
+        return np.where(counts >= LEAST_COUNT, np.log(counts / contexts), self.backed_off(halves(pairs)[1]))
 
-def common_words(counts: DataFrame) -> CommonWords:
+
+def common_words(docs: DataFrame) -> CommonWords:
+    counts = counted(docs, lambda words: words).checkpoint()
     total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    common = counts.where(F.col("n") * COMMON > int(total)).toPandas()
-    return CommonWords(common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64), int(total), types)
+    return CommonWords(counts.where(F.col("n") * COMMON > int(total)).toPandas(), int(total), types)
+
+
+def frequent_pairs(docs: DataFrame, shared: Broadcast[CommonWords]) -> Counts:
+    """Counts of the pairs that occur more often than one task should count; at most 2**20, as both words are common."""
+    least = max(BUCKET, shared.value.total // COMMON)
+
+    def candidates(words: np.ndarray) -> np.ndarray:
+        frequent = shared.value.of(words) > least  # a frequent pair has frequent words
+        return pairs_of(words)[frequent[:-1] & frequent[1:]]
+
+    return Counts(counted(docs, candidates).where(F.col("n") > least).toPandas())
 
 
-def packed_pairs(docs: DataFrame, common, buckets: int) -> DataFrame:
-    """Word pairs of each batch of documents, packed by the bucket that counts them."""
+def packed_pairs(docs: DataFrame, common: Broadcast[CommonWords], frequent: Broadcast[Counts], buckets: int) -> DataFrame:
+    """Word pairs of each batch of documents, but for frequent ones, packed by the bucket that counts them."""
 
-    def packed(rows: list[int], texts: list[np.ndarray]) -> pd.DataFrame:
-        owners = np.repeat(np.arange(len(texts), dtype=np.uint16), [max(0, len(t) - 1) for t in texts])
-        first = np.concatenate([t[:-1] for t in texts]).astype(np.uint64)
-        pairs = first << np.uint64(32) | np.concatenate([t[1:] for t in texts])
+    def packed(number: int, rows: list[int], texts: list[np.ndarray]) -> pd.DataFrame:
+        batch = TaskContext.get().partitionId() << 32 | number
+        pairs = np.concatenate([pairs_of(t) for t in texts])
+        owners = np.repeat(np.arange(len(texts), dtype=np.uint16), [len(t) - 1 for t in texts])
+        rare = frequent.value.of(pairs) == 0
+        pairs, owners = pairs[rare], owners[rare]
         # A common first word is counted already, so its pairs need not meet in one task.
-        key = np.where(common.value.of(first.astype(np.uint32)) > 0, pairs, first)
+        first = halves(pairs)[0]
+        key = np.where(common.value.of(first) > 0, pairs, first)
         bucket = mix(key) % np.uint64(buckets)
         order = np.argsort(bucket, kind="stable")
         ends = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
@@ -94,11 +131,11 @@ def packed_pairs(docs: DataFrame, common, buckets: int) -> DataFrame:
         for b in np.flatnonzero(np.diff(ends)):
             part = order[ends[b] : ends[b + 1]]
             present, owner = np.unique(owners[part], return_inverse=True)
-            out.append((b, [rows[i] for i in present], owner.astype(np.uint16).tobytes(), pairs[part].tobytes()))
-        return pd.DataFrame(out, columns=["bucket", "rows", "owners", "pairs"])
+            out.append((b, batch, [rows[i] for i in present], owner.astype(np.uint16).tobytes(), pairs[part].tobytes()))
+        return pd.DataFrame(out, columns=["bucket", "batch", "rows", "owners", "pairs"])
 
     def batched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows, texts, size = [], [], 0
+        number, rows, texts, size = 0, [], [], 0
         for batch in batches:
             for row, text in zip(batch["row"], batch["text"]):
                 words = words_of(text)
@@ -107,25 +144,34 @@ def packed_pairs(docs: DataFrame, common, buckets: int) -> DataFrame:
                     texts.append(words)
                     size += len(words)
                 if size >= BATCH or len(rows) == 1 << 16:
-                    yield packed(rows, texts)
-                    rows, texts, size = [], [], 0
+                    yield packed(number, rows, texts)
+                    number, rows, texts, size = number + 1, [], [], 0
         if rows:
-            yield packed(rows, texts)
+            yield packed(number, rows, texts)
 
     return docs.select("row", "text").mapInPandas(batched, PACKED)
 
 
 def scored_bucket(packs: pd.DataFrame, common: CommonWords) -> pd.DataFrame:
-    """(row, score, n): for each document, the summed log scores of its pairs in this bucket, and their number."""
+    """`SUMS` of each pack: for its documents, the summed log scores of their pairs in this bucket, and the number of pairs."""
     pairs = np.frombuffer(b"".join(packs["pairs"]), np.uint64)
-    names, starts = np.concatenate(packs["rows"].tolist()), np.append(0, np.cumsum(packs["rows"].map(len)))[:-1]
-    owners = np.concatenate([np.frombuffer(o, np.uint16).astype(np.int64) + start for o, start in zip(packs["owners"], starts)])
+    ends = np.cumsum(packs["rows"].map(len).to_numpy())
+    owners = np.concatenate([np.frombuffer(o, np.uint16).astype(np.int64) + end - len(r) for o, r, end in zip(packs["owners"], packs["rows"], ends)])
     distinct, at, counts = np.unique(pairs, return_inverse=True, return_counts=True)
-    first, second = (distinct >> np.uint64(32)).astype(np.uint32), distinct.astype(np.uint32)
+    first = halves(distinct)[0]
     contexts, of_context = np.unique(first, return_inverse=True)
     context_count = np.maximum(common.of(first), np.bincount(of_context, counts)[of_context])
-    score = np.where(counts >= LEAST_COUNT, np.log(counts / context_count), common.backed_off(second))
-    return pd.DataFrame({"row": names, "score": np.bincount(owners, score[at], len(names)), "n": np.bincount(owners, minlength=len(names))})
+    scores = np.bincount(owners, common.score(distinct, counts, context_count)[at], ends[-1])
+    n = np.bincount(owners, minlength=ends[-1])
+    return pd.DataFrame({
+        "batch": packs["batch"], "rows": packs["rows"], "scores": np.split(scores, ends[:-1]), "n": np.split(n, ends[:-1]),
+    })
+
+
+def added_up(sums: pd.DataFrame) -> pd.DataFrame:
+    """(row, score, n) of the documents of one batch, over all buckets."""
+    parts = pd.DataFrame({name: np.concatenate(sums[column].tolist()) for name, column in (("row", "rows"), ("score", "scores"), ("n", "n"))})
+    return parts.groupby("row", as_index=False).sum()
 
 
 def with_scores(docs: DataFrame) -> DataFrame:
@@ -135,17 +181,32 @@ def with_scores(docs: DataFrame) -> DataFrame:
     two words.  Repeated rows count each time and get equal scores.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    send = docs.sparkSession.sparkContext.broadcast
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    common = common_words(word_counts(docs).checkpoint())
-    shared = docs.sparkSession.sparkContext.broadcast(common)
-    buckets = max(1, -(-common.total // BUCKET))
-    packs = packed_pairs(docs, shared, buckets)
-    partial = packs.groupBy("bucket").applyInPandas(
-        lambda pack: scored_bucket(pack, shared.value), "row long, score double, n long"
-    )
-    means = partial.groupBy("row").agg((F.sum("score") / F.sum("n")).alias("score"))
-    sized = docs.select("doc_id", "row", word_count(F.col("text")).alias("n_words"))
-    return sized.join(means, "row", "left").select("row", "doc_id", "n_words", "score")
+    common = send(common_words(docs))
+    frequent = send(frequent_pairs(docs, common))
+
+    @F.pandas_udf("n_words long, score double, n long")
+    def in_place(texts: pd.Series) -> pd.DataFrame:
+        """Number of words, and the summed scores and number of frequent pairs."""
+        out = []
+        for words in map(words_of, texts):
+            pairs = pairs_of(words)
+            counts = frequent.value.of(pairs)
+            pairs, counts = pairs[counts > 0], counts[counts > 0]
+            scores = common.value.score(pairs, counts, common.value.of(halves(pairs)[0]))
+            out.append((len(words), scores.sum(), len(pairs)))
+        return pd.DataFrame(out, columns=["n_words", "score", "n"])
+
+    packs = packed_pairs(docs, common, frequent, max(1, -(-common.value.total // BUCKET)))
+    sums = packs.groupBy("bucket").applyInPandas(lambda pack: scored_bucket(pack, common.value), SUMS)
+    by_batch = sums.groupBy("batch").applyInPandas(added_up, "row long, score double, n long")
+    # A repeated row adds equal sums each time, so the mean stays.
+    others = by_batch.groupBy("row").agg((F.sum("score") / F.sum("n")).alias("mean"))
+    found = docs.select("doc_id", "row", in_place("text").alias("p")).select("doc_id", "row", "p.*").join(others, "row", "left")
+    pairs = F.col("n_words") - 1
+    total = F.col("score") + F.coalesce(F.col("mean") * (pairs - F.col("n")), F.lit(0))
+    return found.select("row", "doc_id", "n_words", F.when(pairs > 0, total / pairs).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

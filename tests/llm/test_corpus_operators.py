@@ -133,7 +133,9 @@ def test_contamination(spark, rows):
     assert hashlib.sha256(b"").hexdigest() == spark.range(1).select(F.sha2(F.array_join(F.array(), ","), 256)).first()[0]
 
 
-def test_backoff_scores(spark, rows):
+@pytest.mark.parametrize("bucket", [3_000_000, 500, 20])
+def test_backoff_scores(spark, rows, bucket, monkeypatch):
+    monkeypatch.setattr(ngram_scores, "BUCKET", bucket)  # small ones leave frequent pairs and many buckets
     texts = [split(row[1]) for row in rows]
     words, pairs = collections.Counter(), collections.Counter()
     for text in texts:
