@@ -136,11 +136,12 @@ def scan(text: str | None, automata: dict[str, Automaton]) -> tuple:
     places, base = [], set()
     for phrase, label in PHRASES.items():
         sought = b" " + phrase.encode() + b" "
-        at = joined.find(sought)
+        at, counted, word = joined.find(sought), 0, 0
         while at >= 0:
-            places.append(joined.count(b" ", 0, at))
+            word += joined.count(b" ", counted, at)  # on from the last place, so a long text is read once
+            places.append(word)
             base.add(label)
-            at = joined.find(sought, at + 1)
+            at, counted = joined.find(sought, at + 1), at
     labels, score = set(base), 0.0
     for label, automaton in automata.items():
         if b" " + automaton.keyword + b" " not in joined:
