@@ -6,6 +6,10 @@ smallest hash.  The choice depends on content alone, so two copies of a passage
 same positions.  Suffixes are sorted and compared with their neighbours, which gives
 runs that agree for so many words; a run is then extended to the left by comparing what
 stands before.  A window of 50 words counts as repeated when both extents add up to it.
+
+Suffixes that start alike meet in one task.  Those of a very frequent start are dealt by
+document to several tasks instead.  Each of these then names the windows it has, one row
+per distinct window, and a second grouping finds those that stand in different tasks.
 """
 
 from __future__ import annotations
@@ -27,7 +31,8 @@ GROUP = 100_000  # suffixes sorted by one task at a time
 MOST_DOCUMENTS = 500_000
 
 SEEDS = "n_words long, seeds array<long>, positions array<int>"
-SUFFIXES = "array<struct<seed: long, position: int, before: int, after: int, around: binary>>"
+SUFFIXES = "array<struct<seed: long, parts: int, position: int, before: int, after: int, around: binary>>"
+MATCHES = "row long, first long, last long, window long"
 
 
 def words_of(text: str | None) -> np.ndarray:
@@ -60,30 +65,43 @@ def _selected_udf():
 
 def _suffixes_udf():
     @F.pandas_udf(SUFFIXES)
-    def udf(texts: pd.Series, positions: pd.Series) -> pd.Series:
+    def udf(texts: pd.Series, positions: pd.Series, parts: pd.Series) -> pd.Series:
         out = []
-        for text, places in zip(texts, positions):
+        for text, places, numbers in zip(texts, positions, parts):
             words = words_of(text)
             places = np.asarray(places, int)
             seeds = window_hashes(words, SEED)[places].view(np.int64)
             short = np.pad((words >> np.uint64(32)).astype(">u4"), (LEFT, PASSAGE))
             around = sliding_window_view(short, LEFT + PASSAGE)[places]
             out.append([
-                (int(seed), int(at), min(int(at), LEFT), min(len(words) - int(at), PASSAGE), row.tobytes())
-                for seed, at, row in zip(seeds, places, around)
+                (int(seed), int(n), int(at), min(int(at), LEFT), min(len(words) - int(at), PASSAGE), row.tobytes())
+                for seed, n, at, row in zip(seeds, numbers, places, around)
             ])
         return pd.Series(out)
 
     return udf
 
 
+def window_names(around: np.ndarray, left: int) -> np.ndarray:
+    """A hash of the window that starts `left` words before each suffix, equal wherever the window stands."""
+    names = np.zeros(len(around), np.uint64)
+    for column in range(LEFT - left, LEFT - left + PASSAGE):
+        names = mix(names + around[:, column].astype(np.uint64) + np.uint64(1))
+    return names.view(np.int64)
+
+
 def matched(suffixes: pd.DataFrame) -> pd.DataFrame:
-    """(row, first, last): for suffixes whose windows stand in another row too, the words those windows cover."""
+    """`MATCHES`: for suffixes whose windows stand in another row too, the words those windows cover.
+
+    Where other tasks have suffixes of the same start, there is also a row with the hash of
+    each distinct window, and one for every place of a window not found in two rows here.
+    """
     around = np.frombuffer(b"".join(suffixes["around"]), ">u4").reshape(len(suffixes), LEFT + PASSAGE)
     right = np.ascontiguousarray(around[:, LEFT:])
     order = np.argsort(right.view(f"S{4 * PASSAGE}").ravel(), kind="stable")
     around, right, suffixes = around[order], right[order], suffixes.iloc[order]
-    rows, before, after = (suffixes[name].to_numpy() for name in ("row", "before", "after"))
+    rows, before, after, position = (suffixes[name].to_numpy() for name in ("row", "before", "after", "position"))
+    split, windows = suffixes["parts"].to_numpy() > 1, []
     differs = right[1:] != right[:-1]
     common = np.where(differs.any(axis=1), differs.argmax(axis=1), PASSAGE)  # words shared with the neighbour above
 
@@ -101,11 +119,19 @@ def matched(suffixes: pd.DataFrame) -> pd.DataFrame:
         keys = np.sort(keys)
         starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         shared = np.minimum.reduceat(rows[fits], starts) != np.maximum.reduceat(rows[fits], starts)
-        found = fits[np.repeat(shared, np.diff(np.append(starts, len(keys))))]
+        members = np.repeat(shared, np.diff(np.append(starts, len(keys))))
+        found = fits[members]
         least[found], most[found] = np.minimum(least[found], left), left
+        named = np.append(fits[starts[shared]], fits[~members])
+        named = named[split[named]]
+        if len(named):
+            first = position[named] - left
+            windows.append(pd.DataFrame({
+                "row": rows[named], "first": first, "last": first + PASSAGE - 1, "window": window_names(around[named], left),
+            }))
     hit = most >= 0
-    position = suffixes["position"].to_numpy()[hit]
-    return pd.DataFrame({"row": rows[hit], "first": position - most[hit], "last": position - least[hit] + PASSAGE - 1})
+    here = pd.DataFrame({"row": rows[hit], "first": position[hit] - most[hit], "last": position[hit] - least[hit] + PASSAGE - 1})
+    return pd.concat([here.assign(window=pd.array([None] * len(here), "Int64")), *windows])
 
 
 def with_repeats(docs: DataFrame) -> DataFrame:
@@ -120,15 +146,20 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     chosen = docs.select("doc_id", "row", _selected_udf()("text").alias("s")).select("doc_id", "row", "s.*").checkpoint()
     entries = chosen.select("row", F.explode(F.arrays_zip("seeds", "positions")).alias("e")).select("row", "e.*")
     # Sums over tasks, so a seed in a third of all documents costs one row per task.
-    shared = entries.groupBy("seeds").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low != high").select("seeds")
-    repeated = entries.join(shared, "seeds").groupBy("row").agg(F.collect_set("positions").alias("positions")).checkpoint()
+    counts = entries.groupBy("seeds").agg(F.min("row").alias("low"), F.max("row").alias("high"), F.count(F.lit(1)).alias("n"))
+    shared = counts.where("low != high").select("seeds", F.ceil(F.col("n") / GROUP).cast("int").alias("parts"))
+    places = F.collect_set(F.struct("positions", "parts")).alias("places")
+    repeated = entries.join(shared, "seeds").groupBy("row").agg(places).select("row", "places.positions", "places.parts").checkpoint()
 
     texts = docs.select("row", "text").join(broadcast_if_small(repeated, MOST_DOCUMENTS), "row")
-    suffixes = texts.select("row", F.explode(_suffixes_udf()("text", "positions")).alias("s")).select("row", "s.*")
+    suffixes = texts.select("row", F.explode(_suffixes_udf()("text", "positions", "parts")).alias("s")).select("row", "s.*")
     total = repeated.agg(F.coalesce(F.sum(F.size("positions")), F.lit(0))).first()[0]
     groups = max(1, -(-total // GROUP))
-    grouped = suffixes.groupBy(F.pmod(F.xxhash64("seed"), F.lit(groups)))
-    stretches = grouped.applyInPandas(matched, "row long, first long, last long")
+    part = F.pmod(F.xxhash64("row"), F.col("parts"))
+    matches = suffixes.groupBy(F.pmod(F.xxhash64("seed", part), F.lit(groups))).applyInPandas(matched, MATCHES).checkpoint()
+    named = matches.where("window is not null")
+    apart = named.groupBy("window").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low != high").select("window")
+    stretches = matches.where("window is null").unionByName(named.join(apart, "window")).drop("window")
 
     def merged(done, stretch):
         apart = (F.size(done) == 0) | (F.element_at(done, -1)["last"] < stretch["first"] - 1)

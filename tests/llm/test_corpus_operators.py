@@ -91,7 +91,9 @@ def test_components_of_a_long_path(spark):
     assert {tuple(r) for r in components(path).collect()} == {(i, 0) for i in range(41)}
 
 
-def test_repeated_passages(spark, rows):
+@pytest.mark.parametrize("group", [100_000, 7])
+def test_repeated_passages(spark, rows, group, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "GROUP", group)  # a small one deals frequent starts to several tasks
     distinct = {(row[0], row[1]) for row in rows}
     windows = collections.defaultdict(set)
     for row in distinct:
