@@ -28,7 +28,7 @@ PASSAGE = 50  # words
 SEED = 16  # words that select a position
 LEFT = PASSAGE - SEED  # a window that holds a seed starts at most so many words before it
 GROUP = 100_000  # suffixes sorted by one task at a time
-MOST_DOCUMENTS = 500_000
+MOST_DOCUMENTS, MOST_PLACES = 500_000, 4_000_000  # with repeated starts, and these starts, that are sent to every task
 
 SEEDS = "n_words long, seeds array<long>, positions array<int>"
 SUFFIXES = "array<struct<seed: long, parts: int, position: int, before: int, after: int, around: binary>>"
@@ -147,13 +147,15 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     entries = chosen.select("row", F.explode(F.arrays_zip("seeds", "positions")).alias("e")).select("row", "e.*")
     # Sums over tasks, so a seed in a third of all documents costs one row per task.
     counts = entries.groupBy("seeds").agg(F.min("row").alias("low"), F.max("row").alias("high"), F.count(F.lit(1)).alias("n"))
-    shared = counts.where("low != high").select("seeds", F.ceil(F.col("n") / GROUP).cast("int").alias("parts"))
+    # Stored, so that the join shuffles both sides anew and can split a very frequent start.
+    shared = counts.where("low != high").select("seeds", F.ceil(F.col("n") / GROUP).cast("int").alias("parts")).checkpoint()
     places = F.collect_set(F.struct("positions", "parts")).alias("places")
     repeated = entries.join(shared, "seeds").groupBy("row").agg(places).select("row", "places.positions", "places.parts").checkpoint()
 
-    texts = docs.select("row", "text").join(broadcast_if_small(repeated, MOST_DOCUMENTS), "row")
-    suffixes = texts.select("row", F.explode(_suffixes_udf()("text", "positions", "parts")).alias("s")).select("row", "s.*")
     total = repeated.agg(F.coalesce(F.sum(F.size("positions")), F.lit(0))).first()[0]
+    places = broadcast_if_small(repeated, MOST_DOCUMENTS) if total <= MOST_PLACES else repeated
+    texts = docs.select("row", "text").join(places, "row")
+    suffixes = texts.select("row", F.explode(_suffixes_udf()("text", "positions", "parts")).alias("s")).select("row", "s.*")
     groups = max(1, -(-total // GROUP))
     part = F.pmod(F.xxhash64("row"), F.col("parts"))
     matches = suffixes.groupBy(F.pmod(F.xxhash64("seed", part), F.lit(groups))).applyInPandas(matched, MATCHES).checkpoint()
