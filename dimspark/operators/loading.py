@@ -76,13 +76,15 @@ def insert_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str], or
 
 def upsert_columns(target: DataFrame, rows: DataFrame, keys: Sequence[str], update: Sequence[str], order: Sequence[str]) -> DataFrame:
     """New state where a key conflict updates only `update` columns, from the latest
-    new row by `order`; the other columns keep their stored value."""
-    latest = latest_per_key(rows, keys, order).select(*keys, *[F.col(c).alias(f"_new_{c}") for c in update])
+    new row by `order`, null or not; the other columns keep their stored value."""
+    latest = latest_per_key(rows, keys, order).select(
+        *keys, *[F.col(c).alias(f"_new_{c}") for c in update], F.lit(True).alias("_matched")
+    )
     first_new = first_per_key(rows, keys, order).select(target.columns)
     base = target.unionByName(first_new.join(target.select(*keys), list(keys), "left_anti"))
     merged = base.join(latest, list(keys), "left")
     return merged.select(
-        *[F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in update else F.col(c) for c in target.columns]
+        *[F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in update else F.col(c) for c in target.columns]
     )
 
 
@@ -114,11 +116,21 @@ def _fs(spark: SparkSession, path: str):
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through the Hadoop file system (any cluster store)."""
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    """Replace a small text file in one step: readers see the old text or the new one, never a part.
+
+    The text is written beside it and renamed into place, on any store that Hadoop reaches."""
+    fs, target = _fs(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    fresh = hadoop.Path(f"{path}.{uuid.uuid4().hex}")
+    out = fs.create(fresh, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    hadoop.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration()).rename(
+        fs.makeQualified(fresh), fs.makeQualified(target), options
+    )
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
@@ -138,9 +150,9 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
-    """The folder the table's pointer names, or None for a new table."""
+    """The folder the table's pointer names, or None for a new table.  A damaged pointer is an error."""
     text = read_text_file(spark, f"{root}/{POINTER}")
-    return json.loads(text)["path"] if text else None
+    return None if text is None else json.loads(text)["path"]
 
 
 def read_versioned(spark: SparkSession, root: str) -> DataFrame | None:
@@ -198,7 +210,8 @@ def key_violations(child: DataFrame, deleted: DataFrame, fk: str, key: str) -> D
 
 
 # ---------------------------------------------------------------------------
-# Bucketed versioned tables: rewrite only the buckets a change touches.
+# Bucketed versioned tables: rewrite only the buckets a change touches.  Tables that
+# belong together share one manifest, so all of them switch at once.
 
 BUCKET = "_bucket"
 
@@ -209,34 +222,36 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
 
 
 def read_manifest(spark: SparkSession, root: str) -> dict | None:
-    """The manifest of a bucketed table, or None for a new one."""
+    """The manifest of the bucketed tables under `root`, or None for new ones.  A damaged manifest is an error."""
     text = read_text_file(spark, f"{root}/{POINTER}")
-    return json.loads(text) if text else None
+    return None if text is None else json.loads(text)
 
 
-def read_bucketed(spark: SparkSession, root: str, only: Sequence[int] | None = None) -> DataFrame | None:
-    """The current version of a bucketed table (optionally only some buckets)."""
+def read_bucketed(spark: SparkSession, root: str, table: str, only: Sequence[int] | None = None) -> DataFrame | None:
+    """The current version of one bucketed table under `root` (optionally only some buckets)."""
     manifest = read_manifest(spark, root)
     if manifest is None:
         return None
-    paths = [p for b, p in manifest["buckets"].items() if only is None or int(b) in only]
-    schema = StructType.fromJson(manifest["schema"])
+    paths = [p for b, p in manifest[table]["buckets"].items() if only is None or int(b) in only]
+    schema = StructType.fromJson(manifest[table]["schema"])
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
 
 
-def write_buckets(spark: SparkSession, df: DataFrame, root: str, keys: Sequence[str], buckets: int, touched: Sequence[int]) -> None:
-    """Write the rows of the `touched` buckets as new files, then switch the manifest:
+def write_buckets(
+    spark: SparkSession, tables: dict[str, DataFrame], root: str, keys: Sequence[str], buckets: int, touched: Sequence[int]
+) -> None:
+    """Write the rows of the `touched` buckets of each table as new files, then switch the manifest:
     touched buckets point at the new files, all others keep theirs."""
-    version = f"{root}/v-{uuid.uuid4().hex}"
-    tagged = df.withColumn(BUCKET, bucket_of(keys, buckets))
-    tagged.write.mode("overwrite").partitionBy(BUCKET).parquet(version)
-    old = read_manifest(spark, root) or {"buckets": {}}
-    new = dict(old["buckets"])
-    for b in touched:
-        new[str(b)] = f"{version}/{BUCKET}={b}"
-    manifest = {"schema": df.schema.jsonValue(), "buckets": new}
+    manifest = read_manifest(spark, root) or {}
+    for name, df in tables.items():
+        version = f"{root}/{name}/v-{uuid.uuid4().hex}"
+        tagged = df.withColumn(BUCKET, bucket_of(keys, buckets))
+        cluster_for_write(tagged, [BUCKET]).write.mode("overwrite").partitionBy(BUCKET).parquet(version)
+        kept = manifest[name]["buckets"] if name in manifest else {}
+        written = {str(b): f"{version}/{BUCKET}={b}" for b in touched}
+        manifest[name] = {"schema": df.schema.jsonValue(), "buckets": {**kept, **written}}
     write_text_file(spark, f"{root}/{POINTER}", json.dumps(manifest))
 
 

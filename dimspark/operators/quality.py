@@ -107,21 +107,19 @@ def check_rows_and_nulls(df: DataFrame, table: str, keys: Sequence[str], null_ch
 
 
 def check_foreign_keys(child: DataFrame, table: str, refs: Sequence[tuple[str, str, DataFrame, str]]) -> DataFrame:
-    """Orphan counts for several references of one child table, from one scan of the child.
+    """Orphan counts for several references of one child table.
 
-    refs: (check name, child key, parent table, parent key).  Each parent's
-    distinct keys are left-joined (no fan-out), then one aggregate counts, per
-    reference, child rows whose non-null key found no parent.
+    refs: (check name, child key, parent table, parent key).  Rows are counted per
+    non-null key first, so frequent and missing keys cost one row per task; an
+    orphan is a row whose key has no parent.
     """
-    keys = sorted({ck for _, ck, _, _ in refs})
-    joined = child.select(*keys)
-    counts = []
-    for i, (check, ck, parent, pk) in enumerate(refs):
-        marks = parent.select(F.col(pk).alias(f"_pk{i}")).distinct().withColumn(f"_hit{i}", F.lit(True))
-        joined = joined.join(marks, F.col(ck) == F.col(f"_pk{i}"), "left")
-        counts.append(F.count_if(F.col(ck).isNotNull() & F.col(f"_hit{i}").isNull()).alias(f"_orphans{i}"))
-    agg = joined.agg(*counts)
-    return _stack(agg, table, [(check, f"_orphans{i}", zero) for i, (check, _, _, _) in enumerate(refs)])
+    parts = []
+    for check, key, parent, parent_key in refs:
+        uses = child.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_uses"))
+        orphans = uses.join(parent.select(F.col(parent_key).alias("_key")), "_key", "left_anti")
+        total = orphans.agg(F.coalesce(F.sum("_uses"), F.lit(0)).alias("_orphans"))
+        parts.append(_stack(total, table, [(check, "_orphans", zero)]))
+    return union_reports(parts)
 
 
 def sql_check(spark, tables: Sequence[str], sql: str, expect: Callable[[Column], Column], check: str) -> DataFrame:

@@ -77,13 +77,19 @@ def trips_backfill(
     spark: SparkSession, data_dir: str, first: str = "2024-10", last: str = "2025-03", out: str | None = None
 ) -> DataFrame:
     """Load a range of past months in one read and one partition overwrite; months
-    outside the range stay untouched.  Returns trips stored per month of the range."""
+    outside the range stay untouched, and a month without trips is emptied.  Returns trips stored per month of the range."""
     utc(spark)
     path = out or f"{run_dir(spark, 'trips_backfill')}/trips"
     months = months_between(first, last)
     loaded = trips_in(Tables(spark, data_dir).bike_trips, months[0], _add_month(months[-1]))
     overwrite_partitions(loaded, path, MONTH_PARTITIONS)
-    stored = spark.read.parquet(path)
+    filled = {tuple(row) for row in loaded.select("year", "month").distinct().collect()}
+    stored = spark.read.schema(loaded.schema).parquet(path)
+    held = {tuple(row) for row in stored.select("year", "month").distinct().collect()}
+    for year, month in held.intersection((d.year, d.month) for d in months) - filled:
+        nothing = loaded.drop(*MONTH_PARTITIONS).limit(0)
+        nothing.write.mode("overwrite").parquet(f"{path}/year={year}/month={month}")
+    stored = spark.read.schema(loaded.schema).parquet(path)
     counts = stored.groupBy("year", "month").agg(F.count(F.lit(1)).alias("trips"))
     wanted = spark.createDataFrame([(d.year, d.month) for d in months], "year INT, month INT")
     return wanted.join(counts, ["year", "month"], "left").select(

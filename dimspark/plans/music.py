@@ -6,6 +6,8 @@ Inputs are song records (`song_files`) and the app event log
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,12 +62,13 @@ STAGING_COLUMNS = {
 }
 
 
-def stage_events(events: DataFrame) -> DataFrame:
+def stage_events(events: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
     """Conform raw events to the typed staging table.
 
     Source columns are matched by name ignoring letter case (Spark resolves
     names case-insensitively), values are converted with `try_cast`, so a bad
-    value becomes null and never fails the load.
+    value becomes null and never fails the load.  `extra` columns of the raw
+    events are kept beside the typed ones.
     """
     cols = {c.lower(): c for c in events.columns}
     out = []
@@ -76,19 +79,22 @@ def stage_events(events: DataFrame) -> DataFrame:
             out.append(epoch_ms_to_ts(F.col(f"`{src}`").try_cast("bigint")).alias("start_time") if src else F.lit(None).cast("timestamp_ntz").alias("start_time"))
     uid = cols.get("userid")
     out.append((int_id(F.col(f"`{uid}`").cast("string")) if uid else F.lit(None).cast("bigint")).alias("user_id"))
-    return events.select(*out)
+    return events.select(*out, *extra)
 
 
 def stage_json_events(spark: SparkSession, path: str) -> DataFrame:
     """Stage JSON-lines event files whose keys may differ from the expected names in case.
 
-    Each line is read as a string map with lower-cased keys, so key matching
-    ignores case, unknown keys drop out, and values are converted afterwards.
+    Each line is read as a string map whose keys match in any letter case.  Of a key
+    that a line spells in several ways, the first one counts.  Unknown keys drop out,
+    and values are converted afterwards.
     """
-    raw = spark.read.text(path)
-    m = F.transform_keys(F.from_json("value", "map<string,string>"), lambda k, v: F.lower(k))
-    wide = raw.select(*[F.element_at(m, F.lit(key.lower())).alias(key) for key in EVENT_COLUMNS])
-    return stage_events(wide)
+    entries = F.map_entries(F.from_json("value", "map<string,string>"))
+
+    def value_of(key: str) -> Column:
+        return F.get(F.filter(entries, lambda entry: F.lower(entry["key"]) == key.lower()), F.lit(0))["value"]
+
+    return stage_events(spark.read.text(path).select(*[value_of(key).alias(key) for key in EVENT_COLUMNS]))
 
 
 def event_staging(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -46,11 +46,11 @@ def apply_customer_changes(spark: SparkSession, root: str, changes: DataFrame, b
     """Merge change rows into the bucketed history and current tables under `root`.
 
     Only buckets holding a new version are rewritten; the others keep their
-    files.  Returns False (and writes nothing) when every change is already
+    files, and both tables switch together.  Returns False (and writes nothing) when every change is already
     stored, so replaying the same changes is a no-op.
     """
     keys = ["customer_id"]
-    history = read_bucketed(spark, f"{root}/history")
+    history = read_bucketed(spark, root, "history")
     if history is None:
         fresh = changes.distinct()
     else:
@@ -59,11 +59,10 @@ def apply_customer_changes(spark: SparkSession, root: str, changes: DataFrame, b
     touched = touched_buckets(fresh, keys, buckets)
     if not touched:
         return False
-    old = read_bucketed(spark, f"{root}/history", only=touched)
+    old = read_bucketed(spark, root, "history", only=touched)
     base = fresh if old is None else old.unionByName(fresh)
     new_history, current = merge_changes(base, fresh.limit(0), keys, ["last_update"])
-    write_buckets(spark, new_history, f"{root}/history", keys, buckets, touched)
-    write_buckets(spark, current, f"{root}/current", keys, buckets, touched)
+    write_buckets(spark, {"history": new_history, "current": current}, root, keys, buckets, touched)
     return True
 
 
@@ -72,7 +71,7 @@ def customer_change_merge(spark: SparkSession, data_dir: str, out: str | None =
 
     The stored state is each customer's earliest row; the later rows are the
     changes.  Tables are bucketed by customer id; a merge writes new files for
-    the touched buckets only and then switches the table's manifest.  The
+    the touched buckets only and then switches the manifest of both tables.  The
     changes are applied twice: the second application finds nothing new and
     writes nothing.  Returns the stored current table.
     """
@@ -81,11 +80,11 @@ def customer_change_merge(spark: SparkSession, data_dir: str, out: str | None =
     root = out or run_dir(spark, "customer_change_merge")
     initial = first_per_key(customers, ["customer_id"], ["last_update"]).select(customers.columns)
     changes = customers.select(customers.columns)
-    if read_manifest(spark, f"{root}/history") is None:
+    if read_manifest(spark, root) is None:
         apply_customer_changes(spark, root, initial)
     for _ in range(2):
         apply_customer_changes(spark, root, changes)
-    return read_bucketed(spark, f"{root}/current")
+    return read_bucketed(spark, root, "current")
 
 
 CUSTOMER_CHANGE_MERGE_SQL = """

@@ -16,15 +16,11 @@ from pyspark.sql import functions as F
 
 from dimspark.functions.time import ts_lit
 from dimspark.operators.layout import layout_bucketed
+from dimspark.plans.music_jobs import read_csv, write_csv
 from dimspark.session import run_dir, utc
 from dimspark.sources.tables import Tables
 
 
-def line_orders(t: Tables) -> DataFrame:
-    """Each lineitem row with its order (lines without an order drop out)."""
-    return t.lineitem.join(t.orders, F.col("l_orderkey") == F.col("o_orderkey"), "inner")
-
-
 def ssb_discount_revenue(spark: SparkSession, data_dir: str, year: int = 1997) -> DataFrame:
     """Discount revenue for one order year, discounts 0.01-0.03, quantity under 24."""
     utc(spark)
@@ -56,10 +52,11 @@ def ssb_brand_revenue(spark: SparkSession, data_dir: str, category: str = "STAND
         .join(regions, F.col("n_regionkey") == F.col("r_regionkey"), "left_semi")
         .select("s_suppkey")
     )
+    # The small sides thin out the lines before the largest join.
     lines = (
-        line_orders(t)
-        .join(parts, F.col("l_partkey") == F.col("p_partkey"))
+        t.lineitem.join(parts, F.col("l_partkey") == F.col("p_partkey"))
         .join(suppliers, F.col("l_suppkey") == F.col("s_suppkey"), "left_semi")
+        .join(t.orders, F.col("l_orderkey") == F.col("o_orderkey"))
     )
     out = lines.groupBy(F.year("o_orderdate").alias("year"), F.col("p_brand").alias("brand")).agg(
         F.sum("l_extendedprice").alias("revenue")
@@ -95,8 +92,8 @@ def ssb_city_revenue(
     orders = t.orders.filter(
         (F.col("o_orderdate") >= ts_lit(lo)) & (F.col("o_orderdate") < ts_lit(hi))
     ).join(cust, F.col("o_custkey") == F.col("c_custkey"))
-    lines = t.lineitem.join(orders, F.col("l_orderkey") == F.col("o_orderkey")).join(
-        supp, F.col("l_suppkey") == F.col("s_suppkey")
+    lines = t.lineitem.join(supp, F.col("l_suppkey") == F.col("s_suppkey")).join(
+        orders, F.col("l_orderkey") == F.col("o_orderkey")
     )
     out = lines.groupBy("c_city", "s_city", F.year("o_orderdate").alias("year")).agg(
         F.sum(F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("revenue")
@@ -124,10 +121,7 @@ def daily_discount_revenue(lines: DataFrame, parts: DataFrame, orders: DataFrame
     )
 
 
-CO_LOCATION_BUCKETS = 16
-
-
-def colocate_on_part(spark: SparkSession, data_dir: str, root: str, buckets: int = CO_LOCATION_BUCKETS) -> tuple[DataFrame, DataFrame]:
+def colocate_on_part(spark: SparkSession, data_dir: str, root: str, buckets: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Store lineitem and part bucketed alike on the part key, so joining them needs no shuffle."""
     t = Tables(spark, data_dir)
     lines = layout_bucketed(
@@ -187,13 +181,12 @@ def avg_rating(reviews: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
 
 def store_reviews(spark: SparkSession, data_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
     """Write the reviews once as delimited text (row storage) and once as
-    compressed Parquet (columnar); return both read back."""
+    compressed Parquet (columnar); return both read back.  Titles keep spaces at their edges."""
     reviews = reviews_of(Tables(spark, data_dir))
-    reviews.write.mode("overwrite").option("header", True).option("sep", "|").csv(f"{root}/reviews_text")
     reviews.write.mode("overwrite").option("compression", "zstd").parquet(f"{root}/reviews_columnar")
-    text = spark.read.schema(REVIEW_SCHEMA).option("header", True).option("sep", "|").option("nullValue", "\u0000").csv(f"{root}/reviews_text")
     columnar = spark.read.parquet(f"{root}/reviews_columnar")
-    return text, columnar
+    write_csv(columnar, f"{root}/reviews_text")
+    return read_csv(spark, f"{root}/reviews_text", REVIEW_SCHEMA), columnar
 
 
 def avg_rating_by_product(

@@ -118,14 +118,15 @@ def valid_codes(lists: DataFrame, name: str) -> DataFrame:
 
 def clean_visits_of(visits: DataFrame, lists: DataFrame) -> DataFrame:
     """Decode raw arrivals (once per cicid) and keep those whose country, port,
-    region and visa codes are all valid.  Code lists are small; adaptive
+    region and visa codes are all valid.  Repeats are copies, so they are removed from
+    the valid ones only.  Code lists are small; adaptive
     execution broadcasts them when their measured size allows."""
-    v = once_per(visits, ["cicid"])
     countries = valid_codes(lists, "country").select(F.col("code").try_cast("int").alias("_c"))
     ports = valid_codes(lists, "port").select(F.col("code").alias("_p"))
     regions = valid_codes(lists, "region").select(F.col("code").alias("_r"))
     visas = valid_codes(lists, "visa").select(F.col("code").try_cast("int").alias("_v"))
-    typed = v.select(
+    typed = visits.select(
+        "cicid",
         F.col("cicid").try_cast("bigint").alias("id"),
         F.col("i94cit").try_cast("int").alias("country_citizenship"),
         F.col("i94res").try_cast("int").alias("country_residence"),
@@ -138,13 +139,14 @@ def clean_visits_of(visits: DataFrame, lists: DataFrame) -> DataFrame:
         "gender",
         "airline",
     )
-    return (
+    valid = (
         typed.join(countries, F.col("country_citizenship") == F.col("_c"), "left_semi")
         .join(countries, F.col("country_residence") == F.col("_c"), "left_semi")
         .join(ports, F.col("port") == F.col("_p"), "left_semi")
         .join(regions, F.col("state") == F.col("_r"), "left_semi")
         .join(visas, F.col("visa") == F.col("_v"), "left_semi")
     )
+    return once_per(valid, ["cicid"]).drop("cicid")
 
 
 def stored_code_lists(spark: SparkSession, visit_codes: DataFrame) -> DataFrame:

@@ -29,6 +29,12 @@ from dimspark.session import utc
 from dimspark.sources.tables import SCHEMAS
 
 
+FACT_SCHEMA = (
+    "songplay_id BIGINT, start_time TIMESTAMP_NTZ, user_id BIGINT, level STRING, song_id STRING, artist_id STRING, "
+    "session_id BIGINT, location STRING, user_agent STRING"
+)
+
+
 def event_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of event rows from files arriving under `source_dir`."""
     reader = spark.readStream.schema(SCHEMAS["listen_events"])
@@ -66,13 +72,16 @@ def songplays_batch(spark: SparkSession, batch: DataFrame, songs: DataFrame, tab
     plays = plays_of(batch).select(*EVENT_COLUMNS).distinct()
     plays = plays.withColumn("play_date", F.to_date(epoch_ms_to_ts("ts")))
     if _exists(spark, table):
-        stored = spark.read.parquet(table).select(*[F.col(f"raw_{c}").alias(c) for c in EVENT_COLUMNS], "play_date")
-        same = [plays[c].eqNullSafe(stored[c]) for c in EVENT_COLUMNS] + [plays["play_date"] == stored["play_date"]]
+        # Only the partitions of the batch's dates are read.
+        dates = [row.play_date for row in plays.select("play_date").distinct().collect()]
+        stored = spark.read.parquet(table).where(F.col("play_date").isin(dates) | F.col("play_date").isNull())
+        stored = stored.select(*[F.col(f"raw_{c}").alias(c) for c in EVENT_COLUMNS])
+        same = [plays[c].eqNullSafe(stored[c]) for c in EVENT_COLUMNS]
         plays = plays.join(stored, same, "left_anti")
     if plays.isEmpty():
         return
     text = read_text_file(spark, f"{table}{NEXT_ID_FILE}")
-    start = int(text) if text else 1
+    start = 1 if text is None else int(text)
     matched = lookup_songs(plays, songs)
     numbered = sequential_ids(matched, "songplay_id", start)
     added = numbered.count()
@@ -97,7 +106,9 @@ def songplays_batch(spark: SparkSession, batch: DataFrame, songs: DataFrame, tab
 
 
 def read_songplays(spark: SparkSession, table: str) -> DataFrame:
-    """The songplays table (fact columns only)."""
+    """The songplays table (fact columns only); empty as long as no play has arrived."""
+    if not _exists(spark, table):
+        return spark.createDataFrame([], FACT_SCHEMA)
     return spark.read.parquet(table).select(*FACT_COLUMNS)
 
 

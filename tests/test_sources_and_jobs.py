@@ -247,14 +247,14 @@ def test_customer_merge_rewrites_only_touched_buckets(spark):
     root = scratch()
     base = spark.createDataFrame(rows, ddl)
     assert rental_loads.apply_customer_changes(spark, root, base, buckets=8)
-    before = read_manifest(spark, f"{root}/history")["buckets"]
+    before = read_manifest(spark, root)["history"]["buckets"]
     change = spark.createDataFrame([rows[4][:3] + ("NEW",) + rows[4][4:15] + (dt.datetime(2025, 1, 1),)], ddl)
     assert rental_loads.apply_customer_changes(spark, root, change, buckets=8)
-    after = read_manifest(spark, f"{root}/history")["buckets"]
+    after = read_manifest(spark, root)["history"]["buckets"]
     assert len([b for b in after if after[b] != before[b]]) == 1 and set(after) == set(before)
     assert not rental_loads.apply_customer_changes(spark, root, change, buckets=8)
-    assert read_manifest(spark, f"{root}/history")["buckets"] == after
-    current = {r.customer_id: (r.last_name, r.versions) for r in rental_loads.read_bucketed(spark, f"{root}/current").collect()}
+    assert read_manifest(spark, root)["history"]["buckets"] == after
+    current = {r.customer_id: (r.last_name, r.versions) for r in rental_loads.read_bucketed(spark, root, "current").collect()}
     assert len(current) == 40 and current[5] == ("NEW", 2) and current[6] == ("L6", 1)
 
 
