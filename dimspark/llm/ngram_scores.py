@@ -1,16 +1,18 @@
 """Language-model scores of documents by stupid backoff over word pairs.
 
-A word scores the share of its pair among all pairs with the same first word, if the
-pair occurs elsewhere too, and otherwise a fixed fraction of its own share of all words.
-A document's score is the mean logarithm over its words.
-
-All counts cover the whole corpus.  Pairs are exploded document by document and dealt by
-hash; the task that gets a pair gets every other occurrence of it, and of its first word
-unless that is common, so counting and joining the counts back to the documents take one
-shuffle.  Pairs travel packed in arrays, which is several times smaller than in rows.
-Words that make up over one in 2**20 of the corpus are common.  There are at most 2**20
-of those, so their counts can be sent to every task.  The same goes for pairs that would
-fill a counting task by themselves: they are counted first and scored where the text is.
+A word scores the count of its pair over that of the word before it, if the pair occurs
+elsewhere too, and otherwise a fixed fraction of its own share of all words.  A
+document's score is the mean logarithm over its words.
+
+All counts are exact and cover the whole corpus.  Words that make up over one in 2**20 of
+it are common.  There are at most 2**20 of those, so their counts can be sent to every
+task.  Every other word has a home, the bucket that counts it.  Pairs are exploded
+document by document and dealt to the homes of their rare words, or by hash if both words
+are common.  So a bucket has all occurrences of its pairs, and all of its rare words, and
+counting and joining the counts back to the documents take one shuffle.  A pair needs the
+count of only one of its words, and of two homes that word's home scores it.
+Pairs travel packed in arrays, which is several times smaller than in rows.  Pairs that
+would fill a counting task by themselves are counted first and scored where the text is.
 Sums return to the batch of documents they came from, packed as well.
 """
 
@@ -33,7 +35,7 @@ COMMON = 1 << 20
 BUCKET = 3_000_000  # words whose pairs one task counts
 BATCH = 2_000_000  # words packed at a time
 
-PACKED = "bucket long, batch long, rows array<long>, owners binary, pairs binary"
+PACKED = "bucket long, batch long, rows array<long>, owners binary, pairs binary, lasts binary"
 SUMS = "batch long, rows array<long>, scores array<double>, n array<long>"
 
 
@@ -78,27 +80,27 @@ class Counts:
 
 
 class CommonWords(Counts):
-    """Counts of common words; all others share one mean count."""
+    """Counts of common words, and of all words together."""
 
-    def __init__(self, found: pd.DataFrame, total: int, types: int):
+    def __init__(self, found: pd.DataFrame, total: int):
         super().__init__(found)
         self.total = max(1, total)
-        self.rest = (total - int(self.counts.sum())) / max(1, types - len(self.keys)) or 1.0
 
-    def backed_off(self, words: np.ndarray) -> np.ndarray:
-        """Log score of a word by itself."""
-        counts = self.of(words)
-        return np.log(BACKOFF * np.where(counts > 0, counts, self.rest) / self.total)
+    def score(self, counts: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+        """Log scores of pairs, given how often each occurs, and the word of it that `deciding` names."""
+        return np.log(np.where(counts >= LEAST_COUNT, counts / word_counts, BACKOFF * word_counts / self.total))
 
-    def score(self, pairs: np.ndarray, counts: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-        """Log scores of pairs, given how often each and its first word occur."""
-        return np.where(counts >= LEAST_COUNT, np.log(counts / contexts), self.backed_off(halves(pairs)[1]))
+
+def deciding(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The word whose count a pair's score needs: the first, or the second where the pair is too rare."""
+    first, second = halves(pairs)
+    return np.where(counts >= LEAST_COUNT, first, second)
 
 
 def common_words(docs: DataFrame) -> CommonWords:
     counts = counted(docs, lambda words: words).checkpoint()
-    total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    return CommonWords(counts.where(F.col("n") * COMMON > int(total)).toPandas(), int(total), types)
+    total = int(counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
+    return CommonWords(counts.where(F.col("n") * COMMON > total).toPandas(), total)
 
 
 def frequent_pairs(docs: DataFrame, shared: Broadcast[CommonWords]) -> Counts:
@@ -112,34 +114,52 @@ def frequent_pairs(docs: DataFrame, shared: Broadcast[CommonWords]) -> Counts:
     return Counts(counted(docs, candidates).where(F.col("n") > least).toPandas())
 
 
+def dealt(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each word or pair."""
+    return (mix(keys) % np.uint64(buckets)).astype(np.int64)
+
+
 def packed_pairs(docs: DataFrame, common: Broadcast[CommonWords], frequent: Broadcast[Counts], buckets: int) -> DataFrame:
-    """Word pairs of each batch of documents, but for frequent ones, packed by the bucket that counts them."""
+    """Word pairs of each batch of documents, but for frequent ones, packed by the buckets that count them.
+
+    `lasts` has the rare words that end a document, which begin no pair but count as well.
+    """
+
+    def in_order(bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places ordered by bucket, and where each bucket begins and ends there."""
+        order = np.argsort(bucket, kind="stable")
+        return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
 
     def packed(number: int, rows: list[int], texts: list[np.ndarray]) -> pd.DataFrame:
         batch = TaskContext.get().partitionId() << 32 | number
         pairs = np.concatenate([pairs_of(t) for t in texts])
         owners = np.repeat(np.arange(len(texts), dtype=np.uint16), [len(t) - 1 for t in texts])
-        rare = frequent.value.of(pairs) == 0
-        pairs, owners = pairs[rare], owners[rare]
-        # A common first word is counted already, so its pairs need not meet in one task.
-        first = halves(pairs)[0]
-        key = np.where(common.value.of(first) > 0, pairs, first)
-        bucket = mix(key) % np.uint64(buckets)
-        order = np.argsort(bucket, kind="stable")
-        ends = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+        others = frequent.value.of(pairs) == 0
+        pairs, owners = pairs[others], owners[others]
+        first, second = halves(pairs)
+        rare, rare_second = common.value.of(first) == 0, common.value.of(second) == 0
+        bucket = dealt(np.where(rare, first, np.where(rare_second, second, pairs)), buckets)
+        second_home = dealt(second, buckets)
+        twice = np.flatnonzero(rare & rare_second & (second_home != bucket))
+        pairs, owners, bucket = np.append(pairs, pairs[twice]), np.append(owners, owners[twice]), np.append(bucket, second_home[twice])
+        lasts = np.array([t[-1] for t in texts], np.uint32)
+        lasts = lasts[common.value.of(lasts) == 0]
+        (order, ends), (last_order, last_ends) = in_order(bucket), in_order(dealt(lasts, buckets))
         out = []
-        for b in np.flatnonzero(np.diff(ends)):
-            part = order[ends[b] : ends[b + 1]]
+        for b in np.flatnonzero(np.diff(ends) + np.diff(last_ends)):
+            part, last_part = order[ends[b] : ends[b + 1]], last_order[last_ends[b] : last_ends[b + 1]]
             present, owner = np.unique(owners[part], return_inverse=True)
-            out.append((b, batch, [rows[i] for i in present], owner.astype(np.uint16).tobytes(), pairs[part].tobytes()))
-        return pd.DataFrame(out, columns=["bucket", "batch", "rows", "owners", "pairs"])
+            out.append((
+                b, batch, [rows[i] for i in present], owner.astype(np.uint16).tobytes(), pairs[part].tobytes(), lasts[last_part].tobytes(),
+            ))
+        return pd.DataFrame(out, columns=["bucket", "batch", "rows", "owners", "pairs", "lasts"])
 
     def batched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number, rows, texts, size = 0, [], [], 0
         for batch in batches:
             for row, text in zip(batch["row"], batch["text"]):
                 words = words_of(text)
-                if len(words) > 1:
+                if len(words):
                     rows.append(row)
                     texts.append(words)
                     size += len(words)
@@ -152,19 +172,27 @@ def packed_pairs(docs: DataFrame, common: Broadcast[CommonWords], frequent: Broa
     return docs.select("row", "text").mapInPandas(batched, PACKED)
 
 
-def scored_bucket(packs: pd.DataFrame, common: CommonWords) -> pd.DataFrame:
-    """`SUMS` of each pack: for its documents, the summed log scores of their pairs in this bucket, and the number of pairs."""
+def scored_bucket(packs: pd.DataFrame, common: CommonWords, buckets: int) -> pd.DataFrame:
+    """`SUMS` of each pack: for its documents, the summed log scores of the pairs scored in this bucket, and their number."""
     pairs = np.frombuffer(b"".join(packs["pairs"]), np.uint64)
+    lasts = np.frombuffer(b"".join(packs["lasts"]), np.uint32)
     ends = np.cumsum(packs["rows"].map(len).to_numpy())
     owners = np.concatenate([np.frombuffer(o, np.uint16).astype(np.int64) + end - len(r) for o, r, end in zip(packs["owners"], packs["rows"], ends)])
     distinct, at, counts = np.unique(pairs, return_inverse=True, return_counts=True)
-    first = halves(distinct)[0]
-    contexts, of_context = np.unique(first, return_inverse=True)
-    context_count = np.maximum(common.of(first), np.bincount(of_context, counts)[of_context])
-    scores = np.bincount(owners, common.score(distinct, counts, context_count)[at], ends[-1])
-    n = np.bincount(owners, minlength=ends[-1])
+    # Each occurrence of a word begins a pair or ends a document.
+    words, of_word = np.unique(np.append(halves(distinct)[0], lasts), return_inverse=True)
+    occurrences = np.bincount(of_word, np.append(counts, np.ones(len(lasts))))
+    at_home = Counts(pd.DataFrame({"key": words.astype(np.int64), "n": occurrences}))
+    word = deciding(distinct, counts)
+    word_counts = common.of(word)
+    here = (word_counts > 0) | (dealt(word, buckets) == packs["bucket"].iat[0])
+    word_counts = np.where(word_counts > 0, word_counts, at_home.of(word))
+    scores = np.where(here, common.score(counts, np.maximum(word_counts, 1)), 0)
     return pd.DataFrame({
-        "batch": packs["batch"], "rows": packs["rows"], "scores": np.split(scores, ends[:-1]), "n": np.split(n, ends[:-1]),
+        "batch": packs["batch"],
+        "rows": packs["rows"],
+        "scores": np.split(np.bincount(owners, scores[at], ends[-1]), ends[:-1]),
+        "n": np.split(np.bincount(owners, here[at], ends[-1]).astype(np.int64), ends[:-1]),
     })
 
 
@@ -194,12 +222,13 @@ def with_scores(docs: DataFrame) -> DataFrame:
             pairs = pairs_of(words)
             counts = frequent.value.of(pairs)
             pairs, counts = pairs[counts > 0], counts[counts > 0]
-            scores = common.value.score(pairs, counts, common.value.of(halves(pairs)[0]))
+            scores = common.value.score(counts, common.value.of(deciding(pairs, counts)))
             out.append((len(words), scores.sum(), len(pairs)))
         return pd.DataFrame(out, columns=["n_words", "score", "n"])
 
-    packs = packed_pairs(docs, common, frequent, max(1, -(-common.value.total // BUCKET)))
-    sums = packs.groupBy("bucket").applyInPandas(lambda pack: scored_bucket(pack, common.value), SUMS)
+    buckets = max(1, -(-common.value.total // BUCKET))
+    packs = packed_pairs(docs, common, frequent, buckets)
+    sums = packs.groupBy("bucket").applyInPandas(lambda pack: scored_bucket(pack, common.value, buckets), SUMS)
     by_batch = sums.groupBy("batch").applyInPandas(added_up, "row long, score double, n long")
     # A repeated row adds equal sums each time, so the mean stays.
     others = by_batch.groupBy("row").agg((F.sum("score") / F.sum("n")).alias("mean"))

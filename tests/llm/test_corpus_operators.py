@@ -135,9 +135,10 @@ def test_contamination(spark, rows):
     assert hashlib.sha256(b"").hexdigest() == spark.range(1).select(F.sha2(F.array_join(F.array(), ","), 256)).first()[0]
 
 
-@pytest.mark.parametrize("bucket", [3_000_000, 500, 20])
-def test_backoff_scores(spark, rows, bucket, monkeypatch):
+@pytest.mark.parametrize("bucket, common", [(3_000_000, 1 << 20), (500, 1 << 20), (20, 1 << 20), (3_000_000, 300), (500, 300), (500, 1)])
+def test_backoff_scores(spark, rows, bucket, common, monkeypatch):
     monkeypatch.setattr(ngram_scores, "BUCKET", bucket)  # small ones leave frequent pairs and many buckets
+    monkeypatch.setattr(ngram_scores, "COMMON", common)  # small ones leave many or all words rare
     texts = [split(row[1]) for row in rows]
     words, pairs = collections.Counter(), collections.Counter()
     for text in texts:
@@ -145,7 +146,7 @@ def test_backoff_scores(spark, rows, bucket, monkeypatch):
         pairs.update(zip(text, text[1:]))
     total = sum(words.values())
 
-    def score(pair):  # in a small corpus every word is common
+    def score(pair):
         return math.log(pairs[pair] / words[pair[0]] if pairs[pair] > 1 else 0.4 * words[pair[1]] / total)
 
     expected = {}
