@@ -1,9 +1,11 @@
 """Main text of web pages by scoring the tree of their elements.
 
 Every paragraph earns points for its length and its commas and passes them to the
-element around it, and half of them to the next one up, less the share of its text that
-is link text.  The element with most points holds the article; siblings that read like
-prose are kept with it.  Menus, forms, adverts and the like never take part.
+element around it, and half as many to each next one up, less the share of its text that
+is link text.  The element with most points holds the article.  If it is part of an
+`article` or `main` element, all of that is kept, however its sections are nested and
+however short some are.  Siblings that read like prose are kept too.  Menus, forms,
+adverts and the like never take part.
 """
 
 from __future__ import annotations
@@ -120,6 +122,16 @@ class Page(HTMLParser):
         return bool(names & BESIDE) and not names & OWN
 
 
+def whole(element: Element) -> Element:
+    """The outermost `article` around an element, else the outermost `main`, else the element itself."""
+    around = {}
+    above = element
+    while above:
+        around[above.tag] = above
+        above = above.parent
+    return around.get("article") or around.get("main") or element
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, blocks joined by two line feeds; empty if the page has none or is null."""
     page = Page()
@@ -137,20 +149,18 @@ def main_text(html: str | None) -> str:
         holder = block.element
         if holder.tag in ("p", "pre", "li", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6", "td", "dd", "dt") and holder.parent:
             holder = holder.parent
-        holders[holder] = holders.get(holder, 0) + points
-        if holder.parent:
-            holders[holder.parent] = holders.get(holder.parent, 0) + points / 2
         while holder:
+            holders[holder] = holders.get(holder, 0) + points
             length = lengths.setdefault(holder, [0, 0])
             length[0], length[1] = length[0] + len(block.text), length[1] + block.links
-            holder = holder.parent
+            holder, points = holder.parent, points / 2
 
     def score(element: Element) -> float:
         total, links = lengths[element]
         return holders[element] * (1 - links / total) + ARTICLE_BONUS * (element.tag in ("article", "main"))
 
     scores = {element: score(element) for element in holders}
-    best = max(scores, key=scores.get)  # the first of equals
+    best = whole(max(scores, key=scores.get))  # the first of equals
     kept = {best} | {
         e for e in scores if e.parent is best.parent and e is not best and scores[e] >= SIBLING_SHARE * scores[best]
     }

@@ -90,6 +90,17 @@ class TestMainText:
         page = f"<body><article><header><h1>Title</h1></header><p>{PROSE}</p></article></body>"
         assert main_text.main_text(page).startswith("Title\n\nThe river")
 
+    @pytest.mark.parametrize("tag", ["article", "main"])
+    def test_nested_and_uneven_sections_are_kept(self, tag):
+        long, short = f"<p>{PROSE}{PROSE}</p>" * 9, "<p>Short end.</p>"
+        for inner in (
+            f"<section><div>{long}</div></section><section><div>{short}</div></section>",
+            f"<section>{long}</section><section>{short}</section>",
+            f"<div><div><section><div>{long}</div></section></div></div><div><div>{short}</div></div>",
+        ):
+            page = f"<body><div><{tag}><header><h1>Title</h1></header><nav>Menu</nav>{inner}</{tag}></div><footer>us</footer></body>"
+            assert main_text.main_text(page).split("\n\n") == ["Title", *[(PROSE + PROSE).strip()] * 9, "Short end."]
+
     def test_odd_rows(self):
         assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<nav>x</nav>") == ""
         assert main_text.main_text("plain & simple") == "plain & simple"
