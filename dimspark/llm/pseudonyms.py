@@ -31,7 +31,8 @@ PATTERNS = {
     "date": rf"(?<![\w-]){_YEAR_FIRST}(?![\w-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
+    # May hold other numbers beside a card: first numbers before groups of four digits, then any 13 to 19 digits.
+    "card": r"(?<![\w-])(?:\d{1,19}(?: \d{1,19}){0,2}(?:[ -]\d{4}){4,12}|\d(?:[ -]?\d){12,18})(?![\w-])",
 }
 ANY_VALUE = "|".join(PATTERNS.values())
 
@@ -102,12 +103,46 @@ def _check_digit(body: Column) -> Column:
     return ((10 - F.aggregate(doubled, F.lit(0), lambda a, d: a + d) % 10) % 10).cast("string")
 
 
-def _card(value: Column, key: str) -> Column:
-    """Permute all digits but the last and renew that one; a number whose check digit is wrong is no card."""
+def _is_card(value: Column) -> Column:
+    """Whether a number has the length and the check digit of a card."""
     digits = _digits(value)
     body, last = F.substring(digits, F.lit(1), F.length(digits) - 1), F.right(digits, F.lit(1))
-    renewed = _bind(_characters(body, key, "card"), lambda moved: _laid_out(F.concat(moved, _check_digit(moved)), value))
-    return F.when(_check_digit(body) == last, renewed).otherwise(value)
+    return F.when(F.length(digits).between(13, 19), _check_digit(body) == last).otherwise(False)
+
+
+def _card(value: Column, key: str) -> Column:
+    """Permute all digits of a card but the last and renew that one."""
+    digits = _digits(value)
+    body = F.substring(digits, F.lit(1), F.length(digits) - 1)
+    return _bind(_characters(body, key, "card"), lambda moved: _laid_out(F.concat(moved, _check_digit(moved)), value))
+
+
+def _cards(value: Column, key: str) -> Column:
+    """Struct (text, n): a row of numbers with its cards renewed, and how many those are.
+
+    A card may stand beside an expiry date, a security code or another card.  From left to
+    right, the longest run of whole groups of digits with a right check digit is a card.
+    """
+
+    def searched(groups: Column) -> Column:
+        def step(state: Column, i: Column) -> Column:
+            runs = F.transform(F.sequence(F.size(groups) - i, F.lit(1), F.lit(-1)), lambda n: F.struct(F.array_join(F.slice(groups, i + 1, n), "").alias("run"), n.alias("n")))
+            card = F.get(F.filter(runs, lambda r: _is_card(r["run"])), F.lit(0))
+
+            def moved_on(card: Column) -> Column:
+                piece = F.when(card.isNull(), F.get(groups, i)).otherwise(_card(card["run"], key))
+                return F.struct(
+                    F.concat(state["text"], piece).alias("text"),
+                    (state["n"] + card.isNotNull().cast("long")).alias("n"),
+                    (i + F.coalesce(card["n"], F.lit(1))).alias("next"),
+                )
+
+            return F.when(i < state["next"], state).otherwise(_bind(card, moved_on))
+
+        start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("n"), F.lit(0).alias("next"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), start, step, lambda end: F.struct(end["text"].alias("text"), end["n"].alias("n")))
+
+    return _bind(F.regexp_extract_all(value, F.lit(r"\d+[ -]?"), F.lit(0)), searched)
 
 
 def _ip(value: Column, key: str) -> Column:
@@ -127,7 +162,7 @@ def _date(value: Column, key: str) -> Column:
 
 
 def _pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one matched value."""
+    """Struct (text, n): one match with its values replaced, and how many were."""
 
     def is_kind(kind: str) -> Column:
         return value.rlike(f"^(?:{PATTERNS[kind]})$")
@@ -139,7 +174,7 @@ def _pseudonym(value: Column, key: str) -> Column:
         return F.concat(head, _number(rest, key, kind) if kind == "phone" else _characters(rest, key, kind))
 
     name, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
-    return (
+    single = (
         F.when(value.contains("@"), F.concat(_characters(name, key, "email"), F.lit("@"), domain))
         .when(is_kind("key"), tail_permuted("key", "A[KS]IA"))
         .when(is_kind("secret"), tail_permuted("secret", r"""\w+\s*[=:]\s*["']?"""))
@@ -147,7 +182,10 @@ def _pseudonym(value: Column, key: str) -> Column:
         .when(is_kind("date"), _date(value, key))
         .when(is_kind("phone"), tail_permuted("phone", r"\+\d{1,3}[ .-]?(?=\(|\d{3}[ .-])|"))
         .when(is_kind("ssn"), _number(value, key, "ssn"))
-        .otherwise(_card(value, key))
+    )
+    return _bind(
+        single,
+        lambda new: F.when(new.isNull(), _cards(value, key)).otherwise(F.struct(new.alias("text"), (new != value).cast("long").alias("n"))),
     )
 
 
@@ -157,20 +195,18 @@ def pseudonymised(text: Column, key: str = DEFAULT_KEY) -> Column:
     A null text stays null with 0 values.  Everything between the values is kept as is.
     """
     found = F.regexp_extract_all(text, F.lit(ANY_VALUE), F.lit(0))
-    renewed = F.transform(found, lambda value: _pseudonym(value, key))
 
-    def rebuilt(pair: Column) -> Column:
+    def rebuilt(renewed: Column) -> Column:
         between = F.split(text, ANY_VALUE, -1)
-        changed = F.zip_with(pair["found"], pair["renewed"], lambda a, b: (a != b).cast("long"))
-        pieces = F.zip_with(between, pair["renewed"], lambda gap, value: F.concat(gap, F.coalesce(value, F.lit(""))))
+        pieces = F.zip_with(between, renewed["text"], lambda gap, value: F.concat(gap, F.coalesce(value, F.lit(""))))
         return F.struct(
-            F.array_join(pieces, "").alias("text"), F.aggregate(changed, F.lit(0).cast("long"), lambda a, c: a + c).alias("n_values")
+            F.array_join(pieces, "").alias("text"), F.aggregate(renewed["n"], F.lit(0).cast("long"), lambda a, n: a + n).alias("n_values")
         )
 
     untouched = F.struct(text.alias("text"), F.lit(0).cast("long").alias("n_values"))
     # Every kind of value holds a digit, an @ or an assignment; most texts hold none and skip the search.
     suspicious = text.rlike(r"[0-9@=:]")
-    with_values = _bind(F.struct(found.alias("found"), renewed.alias("renewed")), rebuilt)
+    with_values = _bind(F.transform(found, lambda value: _pseudonym(value, key)), rebuilt)
     return F.when(suspicious & text.rlike(ANY_VALUE), with_values).otherwise(untouched)
 
 

@@ -31,6 +31,13 @@ class TestPseudonyms:
         assert (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
         assert (same, none) == ("4111111111111112", 0)
 
+    def test_card_beside_other_numbers(self, spark):
+        card, other = "4111 1111 1111 1111", "5500 0000 0000 0004"  # made up for the test, like all numbers here
+        ((new, _),), ((new_other, _),) = self.renewed(spark, card), self.renewed(spark, other)
+        around = ["{} 12/27", "{} 123", "123 {}", "12/27 {}", "1234 {}", "12345 {} 2027", "12 27 {} 123", "{} 2027", "{} 212-555", "2027-{}"]
+        found = self.renewed(spark, *[text.format(card) for text in around], f"{card} {other}", "4111111111111111 123")
+        assert found == [(text.format(new), 1) for text in around] + [(f"{new} {new_other}", 2), (new.replace(" ", "") + " 123", 1)]
+
     def test_formats_survive(self, spark):
         (text, n), = self.renewed(spark, "jo.77@mail.example.com +1 (212) 555-0100 10.0.0.255 1999-12-31 2023-02-30")
         mail, country, area, number, ip, day, no_day = text.split()
