@@ -6,8 +6,8 @@
    passage shared by many texts links nothing by itself.  Shingles of one set only never
    leave the count.
 3. Sets that meet in the index form families, which are dealt into blocks of bounded size.
-   Within a block, lists of the sets that hold a shingle run in order of set size, and
-   parts of a list that are too small or too large for a set are skipped.  Overlaps of a
+   Within a block, lists of the sets that hold a shingle are read in full, and sets that
+   are too small or too large to be similar are left out of the counts.  Overlaps of a
    set with all others are derived from those of the similar set before it: only
    shingles that one of the two lacks are looked up.
 4. Links join sets into components.  No list of all pairs is ever made.
