@@ -8,6 +8,9 @@ person stay linked across documents, and different values to different ones.  Th
 pseudonym has the format of the original: card numbers keep a valid check digit,
 addresses keep four bytes, dates stay real dates of the same century.
 
+Dates are found as yyyy-mm-dd only, and phone numbers only in groups of three, three and
+four digits, with or without a country code.  Other ways to write them stay readable.
+
 All work is done by column functions on the row itself, without a shuffle.
 """
 
