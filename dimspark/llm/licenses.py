@@ -74,7 +74,6 @@ class Automaton:
     steps: list[list[tuple[bytes | None, int]]] = field(default_factory=lambda: [[]])
     free: list[list[int]] = field(default_factory=lambda: [[]])  # moves that take no word
     depth: list[int] = field(default_factory=lambda: [0])  # mandatory words up to the state
-    keyword: bytes = b""  # the longest mandatory word
 
     @staticmethod
     def compiled(template: str) -> Automaton:
@@ -98,10 +97,7 @@ class Automaton:
                 for state in range(first, len(made.steps) - 1):
                     made.free[state].append(len(made.steps) - 1)
             else:
-                word = part.encode()
-                add(word, not opened)
-                if not opened and len(word) > len(made.keyword):
-                    made.keyword = word
+                add(part.encode(), not opened)
         return made
 
     def reached(self, states: set[int]) -> set[int]:
@@ -144,8 +140,6 @@ def scan(text: str | None, automata: dict[str, Automaton]) -> tuple:
             at, counted = joined.find(sought, at + 1), at
     labels, score = set(base), 0.0
     for label, automaton in automata.items():
-        if b" " + automaton.keyword + b" " not in joined:
-            continue
         openings = automaton.openings()
         best = max((automaton.match(words, i) for i, word in enumerate(words) if word in openings), default=0.0)
         score = max(score, best)

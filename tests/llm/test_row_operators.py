@@ -66,6 +66,10 @@ class TestLicenses:
         text = "One, two. Licensed under the Apache License, Version 2.0. See CC BY and cc-by!"
         assert self.scan(text) == (16, 3, 5, 14, "apache,cc-by", "apache,apache-2.0,cc-by", 1.0)
 
+    def test_part_of_a_template_without_its_longest_word(self):
+        made = {"x": licenses.Automaton.compiled("permission is granted to use the documentation")}
+        assert licenses.scan("Permission is granted to use it", made)[-1] == pytest.approx(5 / 7)
+
     def test_optional_and_replaceable_regions(self):
         made = {"x": licenses.Automaton.compiled("neither the name of {2} nor [any of] its friends")}
         for text, score in [
