@@ -19,8 +19,10 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dimspark.llm.subwords import encoder
 from dimspark.session import ensure_checkpoint_dir
@@ -33,6 +35,9 @@ GROUPINGS, CHILDREN = 6, 60  # kept by an island, and made by it in an epoch
 INJECTED = 0.1  # share of a grouping's full sequences that crossover takes over
 FULL = 0.99  # a sequence filled to this share stays as it is
 
+SLICE = 200  # documents encoded at a time
+TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]  # of row, piece, start, length and ids
+
 
 def token_pieces(docs: DataFrame, vocabulary: str, size: int = SIZE, end: int = END) -> DataFrame:
     """The documents' token ids in pieces of at most `size`, without the column text.
@@ -42,23 +47,24 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int = SIZE, end: int =
     length and ids (little-endian 32-bit integers).  A null or empty text is the end id alone.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    others = F.struct(*[docs[f"`{c}`"] for c in docs.columns if c != "text"]).alias("_doc")
+    given = docs.select(others, "text")
+    added = StructType.fromDDL("piece int, start long, length long, ids binary")
 
-    @F.pandas_udf("array<binary>")
-    def cut(texts: pd.Series) -> pd.Series:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(shared.value)
-
-        def pieces(text: str | None) -> list[bytes]:
-            ids = np.array([*encode(text or ""), end], "<u4")
-            first = (len(ids) - 1) % size + 1
-            return [ids[max(0, at - size) : at].tobytes() for at in range(first, len(ids) + 1, size)]
-
-        return texts.map(pieces, na_action=None)
-
-    others = [docs[f"`{c}`"] for c in docs.columns if c != "text"]
-    cuts = docs.select(F.struct(*others).alias("_doc"), cut("text").alias("_pieces"))
-    cuts = cuts.select("_doc", F.octet_length(F.col("_pieces")[0]).alias("_first"), F.posexplode("_pieces").alias("piece", "ids"))
-    start = F.when(F.col("piece") == 0, 0).otherwise(F.col("_first") / 4 + (F.col("piece") - 1) * size).cast("long")
-    return cuts.select("_doc.*", "piece", start.alias("start"), (F.octet_length("ids") / 4).cast("long").alias("length"), "ids")
+        for batch in (batch.slice(at, SLICE) for batch in batches for at in range(0, batch.num_rows, SLICE)):
+            rows = []
+            for doc, text in enumerate(batch.column("text").to_pylist()):
+                ids = np.array([*encode(text or ""), end], "<u4")
+                ends = range((len(ids) - 1) % size + 1, len(ids) + 1, size)
+                starts = [0, *ends[:-1]]
+                rows += [(doc, piece, a, b - a, ids[a:b].tobytes()) for piece, (a, b) in enumerate(zip(starts, ends))]
+            doc, *columns = (pa.array(column, kind) for column, kind in zip(zip(*rows), TYPES))
+            yield pa.RecordBatch.from_arrays([batch.column("_doc").take(doc), *columns], ["_doc", *added.names])
+
+    pieces = given.mapInArrow(cut, StructType([given.schema["_doc"], *added]))
+    return pieces.select("_doc.*", *added.names)
 
 
 def best_fit(lengths: list[int], order: list[int], group: np.ndarray, free: list[int], size: int) -> None:

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable
 from functools import lru_cache
 
 import tiktoken
 
-# The split that vocabularies of this kind are made for.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The split that vocabularies of this kind are made for.  The white space before a word keeps
+# its last character apart, which only matters where several stand together, and without that
+# rule the split is far faster.
+WORDS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
+SPLIT, SINGLE_SPACES = WORDS + r"|\s+(?!\S)|\s+", WORDS + r"|\s+"
+SPACES = re.compile(r"\s\s")
 
 
 def byte_letters() -> dict[str, int]:
@@ -34,4 +39,8 @@ def encoder(definition: str) -> Callable[[str], list[int]]:
         raise ValueError("a byte-level BPE vocabulary without normalisation is needed")
     marks, letters = {token["content"] for token in parts["added_tokens"]}, byte_letters()
     ranks = {bytes(letters[c] for c in word): rank for word, rank in model["vocab"].items() if word not in marks}
-    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    general, single = (
+        tiktoken.Encoding("vocabulary", pat_str=split, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        for split in (SPLIT, SINGLE_SPACES)
+    )
+    return lambda text: (general if SPACES.search(text) else single)(text)
