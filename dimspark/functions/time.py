@@ -91,3 +91,14 @@ def whole_days_between(start, end) -> Column:
 def overdue_days(start, end, allowed_days) -> Column:
     """Whole days between start and end beyond an allowed number of days, never negative."""
     return F.greatest(whole_days_between(start, end) - _col(allowed_days), F.lit(0))
+
+
+def micros_of(c) -> Column:
+    """Microseconds from 1970-01-01 to a zone-less time, as an integer."""
+    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), _col(c))
+
+
+def week_start(c) -> Column:
+    """The Monday on or before a time or date."""
+    d = F.to_date(_col(c))
+    return F.date_sub(d, F.weekday(d))

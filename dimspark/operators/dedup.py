@@ -20,7 +20,7 @@ def _cols(xs) -> list[Column]:
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], agg, payload: Sequence[str] | None) -> DataFrame:
     keys = list(keys)
-    order = list(order)
+    order = [c for c in order if c not in keys]  # equal within a key
     payload = [c for c in (payload if payload is not None else df.columns) if c not in keys and c not in order]
     packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *[F.col(c) for c in payload])
     picked = df.groupBy(*keys).agg(agg(packed).alias("_pick"))

@@ -54,9 +54,12 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
-def load_append(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> None:
+def load_append(df: DataFrame, path: str, columns: Sequence[str] | None = None, partition_by: Sequence[str] = ()) -> None:
     """Append rows, mapped by position onto `columns` when given."""
-    (df.toDF(*columns) if columns else df).write.mode("append").parquet(path)
+    out = df.toDF(*columns) if columns else df
+    if partition_by:
+        out = cluster_for_write(out, partition_by)
+    out.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def load_dimension(df: DataFrame, path: str, truncate: bool = True) -> None:
@@ -133,6 +136,12 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any store that Hadoop reaches."""
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def read_text_file(spark: SparkSession, path: str) -> str | None:
     """A small text file's content through the Hadoop file system, or None when absent."""
     fs, p = _fs(spark, path)

@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 REPORT_COLUMNS = ["table_name", "check_name", "observed", "passed"]
 
@@ -64,13 +65,20 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, table: str, check: st
     return orphans.agg(F.count(F.lit(1)).alias("n")).select(*_row(table, check, F.col("n"), zero))
 
 
-def check_domain(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
-    """One row per rule: rows violating the boolean rule (null counts as passing), passed when 0."""
-    parts = [
-        df.agg(F.count_if(~F.coalesce(rule, F.lit(True))).alias("n")).select(*_row(table, name, F.col("n"), zero))
-        for name, rule in rules.items()
-    ]
-    return union_reports(parts)
+def check_domain(df: DataFrame, table: str, rules: dict[tuple[str, str], Column]) -> DataFrame:
+    """One row per (column, check): rows that break the rule, passed when 0.  Null breaks none.
+
+    All rules of a table are counted in one pass.
+    """
+    counts = df.agg(*[F.count_if(~F.coalesce(rule, F.lit(True))).alias(f"_{i}") for i, rule in enumerate(rules.values())])
+    rows = [F.struct(F.lit(column).alias("column"), F.lit(check).alias("check"), F.col(f"_{i}").alias("n")) for i, (column, check) in enumerate(rules)]
+    return counts.select(F.explode(F.array(*rows)).alias("_rule")).select(
+        F.lit(table).alias("table_name"),
+        F.col("_rule.column").alias("column_name"),
+        F.col("_rule.check").alias("check_name"),
+        F.col("_rule.n").alias("observed"),
+        (F.col("_rule.n") == 0).alias("passed"),
+    )
 
 
 def union_reports(parts: Sequence[DataFrame]) -> DataFrame:
@@ -88,9 +96,12 @@ def quality_gate(report: DataFrame, on_fail: str = "raise") -> list:
     return rows
 
 
-def schema_listing(df: DataFrame) -> list[tuple[str, str]]:
-    """(column, type) pairs, for comparison with an expected schema."""
-    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+def check_schema(df: DataFrame, table: str, declared: str) -> None:
+    """Raise QualityError unless `df` has the declared columns, in any order, with the declared types."""
+    found, wanted = ({f.name: f.dataType.simpleString() for f in schema.fields} for schema in (df.schema, StructType.fromDDL(declared)))
+    wrong = [f"{c} is {found.get(c, 'missing')}, not {wanted.get(c, 'declared')}" for c in {**wanted, **found} if found.get(c) != wanted.get(c)]
+    if wrong:
+        raise QualityError(f"table {table}: {'; '.join(wrong)}")
 
 
 def _stack(agg: DataFrame, table: str, rows: list[tuple[str, str, Callable[[Column], Column]]]) -> DataFrame:

@@ -97,3 +97,25 @@ def running_sum(
     value is <= this row's (direction 'up_to') or >= it (direction 'from');
     row by row when `tiebreak` columns are given."""
     return running_sums(df, by, order, {out: weight}, direction, bucket_width, tiebreak)
+
+
+def running_extremes(df: DataFrame, by: Sequence[str], order: str, change: Column, bucket_width: int) -> DataFrame:
+    """One row per `by`: how far the running sum of `change` falls below and rises above 0 (low <= 0 <= high).
+
+    Rows sharing an `order` value change the sum together.  A key's rows are cut into buckets
+    of `order`, each with its total and its own lowest and highest point; a key then needs one
+    row per bucket, so a busy one is spread over many tasks.
+    """
+    by = list(by)
+    moments = df.groupBy(*by, order).agg(F.sum(change.cast("long")).alias("_change"))
+    inside = Window.partitionBy(*by, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    levels = moments.withColumn("_bucket", F.floor(F.col(order) / bucket_width)).withColumn("_level", F.sum("_change").over(inside))
+    pieces = levels.groupBy(*by, "_bucket").agg(
+        F.sum("_change").alias("_total"), F.min("_level").alias("_low"), F.max("_level").alias("_high")
+    )
+    earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    placed = pieces.withColumn("_start", F.coalesce(F.sum("_total").over(earlier), F.lit(0)))
+    return placed.groupBy(*by).agg(
+        F.least(F.min(F.col("_start") + F.col("_low")), F.lit(0)).alias("low"),
+        F.greatest(F.max(F.col("_start") + F.col("_high")), F.lit(0)).alias("high"),
+    )

@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimspark.functions.time import ts_lit
+from dimspark.functions.time import micros_of, ts_lit
 from dimspark.operators.loading import overwrite_partitions, sink_parquet
 from dimspark.operators.dedup import first_per_key, once_per
+from dimspark.operators.sequences import running_extremes
 from dimspark.session import run_dir, utc
 from dimspark.sources.tables import SCHEMAS, Tables, table_path
 
@@ -250,3 +251,55 @@ WITH c AS (SELECT from_station_id AS station_id, dayname(start_time) AS weekday,
 SELECT station_id, weekday, hour, departures FROM c
 QUALIFY row_number() OVER (PARTITION BY station_id, weekday ORDER BY departures DESC, hour) = 1
 """
+
+
+# ---------------------------------------------------------------------------
+# Bikes and free docks that a station needs in the morning.
+
+HOUR_MICROS = 3_600_000_000
+
+
+def daily_stock(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per station and day with a move: how far the number of bikes falls below and rises above the morning's.
+
+    A trip takes a bike from one station when it starts and brings it to another when it ends.
+    Stations that are not listed are left out.
+    """
+    once = once_per(trips, ["trip_id"])
+    moves = once.select(F.col("from_station_id").alias("station_id"), F.col("start_time").alias("at"), F.lit(-1).alias("change")).unionAll(
+        once.select("to_station_id", "end_time", F.lit(1))
+    )
+    moves = moves.select("station_id", F.to_date("at").alias("day"), micros_of("at").alias("at"), "change")
+    counts = moves.groupBy("station_id", "day").agg(
+        F.count_if(F.col("change") < 0).alias("departures"), F.count_if(F.col("change") > 0).alias("arrivals")
+    )
+    levels = running_extremes(moves, ["station_id", "day"], "at", F.col("change"), HOUR_MICROS)
+    listed = stations.select(F.col("id").alias("station_id"), "dpcapacity")
+    needs = counts.join(levels, ["station_id", "day"]).join(listed, "station_id")
+    bikes, docks = -F.col("low"), F.col("high")
+    return needs.select(
+        "station_id", "day", "departures", "arrivals", bikes.alias("bikes_needed"), docks.alias("docks_needed"), "dpcapacity",
+        (bikes + docks > F.col("dpcapacity")).alias("overloaded"),
+    )
+
+
+def station_daily_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bikes and free docks each station must have in the morning so that no rider is turned away."""
+    utc(spark)
+    t = Tables(spark, data_dir)
+    return daily_stock(t.bike_trips, t.stations)
+
+
+STATION_DAILY_STOCK_SQL = """
+WITH t AS (SELECT * FROM bike_trips QUALIFY row_number() OVER (PARTITION BY trip_id) = 1),
+m AS (SELECT from_station_id AS station_id, start_time AS moment, -1 AS change FROM t
+      UNION ALL SELECT to_station_id, end_time, 1 FROM t),
+i AS (SELECT station_id, moment::DATE AS day, moment, sum(change) AS change, count_if(change < 0) AS departures,
+             count_if(change > 0) AS arrivals FROM m GROUP BY ALL),
+l AS (SELECT *, sum(change) OVER (PARTITION BY station_id, day ORDER BY moment) AS level FROM i),
+d AS (SELECT station_id, day, sum(departures)::BIGINT AS departures, sum(arrivals)::BIGINT AS arrivals,
+             greatest(-min(level), 0)::BIGINT AS bikes_needed, greatest(max(level), 0)::BIGINT AS docks_needed
+      FROM l GROUP BY ALL)
+SELECT d.*, s.dpcapacity, bikes_needed + docks_needed > s.dpcapacity AS overloaded
+FROM d JOIN stations s ON s.id = d.station_id
+"""

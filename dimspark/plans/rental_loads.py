@@ -16,10 +16,18 @@ from dimspark.operators.loading import (
     write_buckets,
 )
 from dimspark.operators.ordering import top_k
-from dimspark.operators.quality import check_foreign_keys, check_has_rows, check_unique, union_reports
+from dimspark.operators.quality import (
+    check_domain,
+    check_foreign_keys,
+    check_has_rows,
+    check_schema,
+    check_unique,
+    quality_gate,
+    union_reports,
+)
 from dimspark.plans.rental_sales import MONEY, current_customers, money_sum
 from dimspark.session import run_dir, utc
-from dimspark.sources.tables import Tables
+from dimspark.sources.tables import SCHEMAS, Tables, table_path
 
 # ---------------------------------------------------------------------------
 # Customer change merge.
@@ -200,3 +208,50 @@ TOP_DISTRICTS_SQL = """
 WITH cur AS (SELECT * FROM customers QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY last_update DESC) = 1)
 SELECT district, count(*) AS customers FROM cur GROUP BY 1 ORDER BY customers DESC, district LIMIT 10
 """
+
+
+# ---------------------------------------------------------------------------
+# Value rules of the rental extracts.
+
+FILM_RATINGS = ["G", "PG", "PG-13", "R", "NC-17"]
+FIRST_YEAR, LAST_YEAR = 1901, 2155
+LONGEST_TITLE = 255
+LONGEST_CUSTOMER_TEXT = {
+    "first_name": 45, "last_name": 45, "email": 50, "address": 50, "address2": 50, "district": 20, "phone": 20, "postal_code": 10,
+}
+
+
+def rental_domain_checks(spark: SparkSession, data_dir: str, on_fail: str = "report") -> DataFrame:
+    """How many film and customer rows break the value rules, after comparing the files' own schemas.
+
+    With on_fail='raise' a broken rule raises instead.
+    """
+    films, customers = (spark.read.parquet(table_path(data_dir, name)) for name in ("films", "customers"))
+    for name, table in (("films", films), ("customers", customers)):
+        check_schema(table, name, SCHEMAS[name])
+    film_rules = {
+        ("rating", "members"): F.col("rating").isin(FILM_RATINGS),
+        ("release_year", "range"): F.col("release_year").between(FIRST_YEAR, LAST_YEAR),
+        ("title", "length"): F.char_length("title") <= LONGEST_TITLE,
+    }
+    customer_rules = {(column, "length"): F.char_length(column) <= most for column, most in LONGEST_CUSTOMER_TEXT.items()}
+    report = union_reports([check_domain(films, "films", film_rules), check_domain(customers, "customers", customer_rules)])
+    if on_fail == "raise":
+        quality_gate(report, on_fail)
+    return report
+
+
+RENTAL_DOMAIN_CHECKS_SQL = (
+    """
+WITH n AS (
+SELECT 'films' AS table_name, 'rating' AS column_name, 'members' AS check_name,
+       count_if(rating NOT IN ('G', 'PG', 'PG-13', 'R', 'NC-17')) AS observed FROM films
+UNION ALL SELECT 'films', 'release_year', 'range', count_if(release_year NOT BETWEEN 1901 AND 2155) FROM films
+UNION ALL SELECT 'films', 'title', 'length', count_if(length(title) > 255) FROM films
+"""
+    + "\n".join(
+        f"UNION ALL SELECT 'customers', '{column}', 'length', count_if(length({column}) > {most}) FROM customers"
+        for column, most in LONGEST_CUSTOMER_TEXT.items()
+    )
+    + ")\nSELECT * REPLACE (observed::BIGINT AS observed), observed = 0 AS passed FROM n"
+)

@@ -61,6 +61,18 @@ SCHEMAS: dict[str, str] = {
         "tripduration DECIMAL(16,2), from_station_id BIGINT, from_station_name STRING, to_station_id BIGINT, "
         "to_station_name STRING, usertype STRING, gender STRING, birthyear INT"
     ),
+    "stations": (
+        "id BIGINT, name STRING, city STRING, latitude DECIMAL(9,6), longitude DECIMAL(9,6), dpcapacity INT, "
+        "online_date TIMESTAMP_NTZ"
+    ),
+    # Places, every column as text.
+    "airports": (
+        "name STRING, iso_country STRING, iso_region STRING, municipality STRING, iata_code STRING, local_code STRING"
+    ),
+    "city_demographics": (
+        "city STRING, state STRING, state_code STRING, median_age STRING, male_population STRING, "
+        "female_population STRING, total_population STRING, foreign_born STRING"
+    ),
     # Web server.
     "access_log": "value STRING",
     # Shared order-processing star.

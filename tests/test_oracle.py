@@ -6,8 +6,11 @@ Each case runs on sf0.01 and on the odd tables (nulls, repeated rows, repeated k
 import pytest
 
 from dimspark.plans import bikeshare as bk
+from dimspark.plans import cleaning as cl
+from dimspark.plans import listening as li
 from dimspark.plans import music as mu
 from dimspark.plans import music_jobs as mj
+from dimspark.plans import rental_ledger as rd
 from dimspark.plans import rental_loads as rl
 from dimspark.plans import rental_sales as rs
 from dimspark.plans import rental_star as st
@@ -112,6 +115,15 @@ CASES = {
     "station_traffic_full": (bk.station_traffic_full, bk.STATION_TRAFFIC_FULL_SQL),
     "store_utilisation": (rv.store_utilisation, rv.STORE_UTILISATION_SQL),
     "listener_retention": (mu.listener_retention, mu.LISTENER_RETENTION_SQL),
+    "station_daily_stock": (bk.station_daily_stock, bk.STATION_DAILY_STOCK_SQL),
+    "clean_airports": (cl.clean_airports, cl.CLEAN_AIRPORTS_SQL),
+    "clean_demographics": (cl.clean_demographics, cl.CLEAN_DEMOGRAPHICS_SQL),
+    "state_arrival_profile": (cl.state_arrival_profile, cl.STATE_ARRIVAL_PROFILE_SQL),
+    "customer_ledger": (rd.customer_ledger, rd.CUSTOMER_LEDGER_SQL),
+    "customer_history_sales": (rd.customer_history_sales, rd.CUSTOMER_HISTORY_SALES_SQL),
+    "weekly_song_chart": (li.weekly_song_chart, li.WEEKLY_SONG_CHART_SQL),
+    "session_length_profile": (li.session_length_profile, li.SESSION_LENGTH_PROFILE_SQL),
+    "rental_domain_checks": (rl.rental_domain_checks, rl.RENTAL_DOMAIN_CHECKS_SQL),
     "hourly_peak_stations": (bk.hourly_peak_stations, bk.HOURLY_PEAK_STATIONS_SQL),
 }
 
