@@ -18,6 +18,7 @@ from dimspark.operators.loading import sink_parquet
 from dimspark.operators.ordering import top_k, top_with_ties
 from dimspark.operators.sequences import running_sum
 from dimspark.session import run_dir, utc
+from dimspark.sources.files import scan_json_any_case
 from dimspark.sources.tables import SCHEMAS, Tables
 
 PLAY_PAGE = "NextSong"
@@ -85,16 +86,18 @@ def stage_events(events: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
 def stage_json_events(spark: SparkSession, path: str) -> DataFrame:
     """Stage JSON-lines event files whose keys may differ from the expected names in case.
 
-    Each line is read as a string map whose keys match in any letter case.  Of a key
-    that a line spells in several ways, the first one counts.  Unknown keys drop out,
-    and values are converted afterwards.
+    See `scan_json_any_case` for how keys match.
     """
-    entries = F.map_entries(F.from_json("value", "map<string,string>"))
+    return stage_events(scan_json_any_case(spark, path, SCHEMAS["listen_events"]))
 
-    def value_of(key: str) -> Column:
-        return F.get(F.filter(entries, lambda entry: F.lower(entry["key"]) == key.lower()), F.lit(0))["value"]
 
-    return stage_events(spark.read.text(path).select(*[value_of(key).alias(key) for key in EVENT_COLUMNS]))
+def stage_music_files(spark: SparkSession, events: str, songs: str, out: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Replace both staging tables from folders of JSON files; return events and song records as stored."""
+    utc(spark)
+    root = out or run_dir(spark, "music_file_staging")
+    sink_parquet(stage_json_events(spark, events), f"{root}/staging_events")
+    sink_parquet(scan_json_any_case(spark, songs, SCHEMAS["song_files"]), f"{root}/staging_songs")
+    return spark.read.parquet(f"{root}/staging_events"), spark.read.parquet(f"{root}/staging_songs")
 
 
 def event_staging(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

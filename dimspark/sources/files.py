@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def scan_json(spark: SparkSession, glob: str, schema: str | None = None) -> DataFrame:
@@ -27,6 +28,24 @@ def scan_json_tree(spark: SparkSession, root: str, pattern: str = "*.json", sche
     return reader.json(root)
 
 
+def scan_json_any_case(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """JSON lines at any depth under `root`, whose keys may differ from the columns in letter case.
+
+    Unknown keys drop out.  Of a key that a line spells in several ways, one counts.  Values
+    are converted afterwards, so that a bad one becomes null and never fails the load.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(root).where(F.trim("value") != "")
+    entries = F.transform(
+        F.map_entries(F.from_json("value", "map<string,string>")), lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value"))
+    )
+
+    def value_of(name: str) -> Column:
+        return F.get(F.filter("_entries", lambda e: e["key"] == name.lower()), F.lit(0))["value"]
+
+    columns = [value_of(f.name).try_cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
+    return lines.select(entries.alias("_entries")).select(*columns)
+
+
 def scan_csv(spark: SparkSession, path: str, sep: str = ",", header: bool = True) -> DataFrame:
     """Delimited text with every column read as a string (types are applied later with try_cast)."""
     return spark.read.option("header", header).option("sep", sep).option("quote", '"').option("escape", '"').csv(path)
@@ -56,25 +75,58 @@ def stage_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",",
     return kept.select(F.from_csv("line", schema, {"sep": sep}).alias("r")).select("r.*")
 
 
-def scan_gzip_parts(spark: SparkSession, prefix: str, schema: str, sep: str = ",", partitions: int | None = None) -> DataFrame:
-    """All gzip parts under a prefix, read in parallel (one task per part).
+NULL_MARK = "\\N"
+
+
+def scan_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",", header: bool = True) -> DataFrame:
+    """Delimited text loaded by position, whatever the header line of each file says.
+
+    Quoted fields may hold separators, line breaks and doubled quotes.  A field \\N, or an
+    empty one without quotes, is null; a quoted empty one is empty text.  Text that begins
+    with a backslash is written with one more.  Values that don't fit their type give null.
+    """
+    fields = StructType.fromDDL(schema)
+    texts = StructType([StructField(f.name, StringType()) for f in fields])
+    reader = spark.read.schema(texts).option("header", header).option("sep", sep).option("quote", '"').option("escape", '"')
+    raw = reader.option("multiLine", True).option("lineSep", "\n").option("nullValue", NULL_MARK).csv(path)
+
+    def value(f: StructField) -> Column:
+        text = F.col(f"`{f.name}`")
+        return F.when(text.startswith("\\"), F.substring(text, 2, 2**31 - 1)).otherwise(text).try_cast(f.dataType).alias(f.name)
+
+    return raw.select(*map(value, fields))
+
+
+def scan_gzip_parts(
+    spark: SparkSession, prefix: str, schema: str, sep: str = ",", header: bool = False, partitions: int | None = None
+) -> DataFrame:
+    """All gzip parts under a prefix, read in parallel (one task per part) as `scan_delimited` reads them.
 
     A single gzip file cannot be split, so a lone file is read by one task;
     `partitions` then spreads the rows before further work.
     """
-    df = spark.read.schema(schema).option("sep", sep).option("header", False).csv(prefix + "*")
+    df = scan_delimited(spark, prefix + "*", schema, sep, header)
     return df.repartition(partitions) if partitions else df
 
 
-def scan_csv_arrays(spark: SparkSession, path: str, schema: str, array_cols: Sequence[str], sep: str = ",") -> DataFrame:
-    """CSV whose array columns are written `{a,b}`; `{}` gives an empty array."""
-    df = scan_csv_typed(spark, path, schema, sep)
+# An element of a brace list: in quotes, with a backslash before quotes and backslashes, or plain.
+LIST_ELEMENT = r'(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^,{}"]++'
+
+
+def brace_list(c: str) -> Column:
+    """A list written as {a,b,"c, d"} -> its elements.  {} is an empty list, and null stays null."""
+    written = F.regexp_extract_all(F.col(c), F.lit(LIST_ELEMENT), F.lit(0))
+
+    def element(text: Column) -> Column:
+        inner = F.regexp_replace(F.substring(text, F.lit(2), F.length(text) - 2), r"(?s)\\(.)", "$1")
+        return F.when(text.startswith('"'), inner).when(text != "NULL", text)
+
+    return F.transform(written, element)
 
-    def to_array(c):
-        inner = F.regexp_replace(F.col(c), r"^\{|\}$", "")
-        return F.when(F.col(c).isNull(), None).when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, ","))
 
-    return df.withColumns({c: to_array(c) for c in array_cols})
+def scan_csv_arrays(spark: SparkSession, path: str, schema: str, array_cols: Sequence[str], sep: str = ",", header: bool = True) -> DataFrame:
+    """Delimited text (see `scan_delimited`) whose `array_cols` are text columns written as lists in braces."""
+    return scan_delimited(spark, path, schema, sep, header).withColumns({c: brace_list(c) for c in array_cols})
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:

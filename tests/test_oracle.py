@@ -9,9 +9,12 @@ from dimspark.plans import bikeshare as bk
 from dimspark.plans import cleaning as cl
 from dimspark.plans import listening as li
 from dimspark.plans import music as mu
+from dimspark.plans import music_deliveries as md
 from dimspark.plans import music_jobs as mj
 from dimspark.plans import rental_ledger as rd
 from dimspark.plans import rental_loads as rl
+from dimspark.plans import rental_months as rm
+from dimspark.plans import rental_retention as rr
 from dimspark.plans import rental_sales as rs
 from dimspark.plans import rental_star as st
 from dimspark.plans import rental_views as rv
@@ -123,6 +126,9 @@ CASES = {
     "customer_history_sales": (rd.customer_history_sales, rd.CUSTOMER_HISTORY_SALES_SQL),
     "weekly_song_chart": (li.weekly_song_chart, li.WEEKLY_SONG_CHART_SQL),
     "session_length_profile": (li.session_length_profile, li.SESSION_LENGTH_PROFILE_SQL),
+    "song_reissue_merge": (md.song_reissue_merge, md.SONG_REISSUE_MERGE_SQL),
+    "sales_monthly_load": (rm.sales_monthly_load, rm.SALES_MONTHLY_LOAD_SQL),
+    "rental_retention_purge": (rr.rental_retention_purge, rr.RENTAL_RETENTION_PURGE_SQL),
     "rental_domain_checks": (rl.rental_domain_checks, rl.RENTAL_DOMAIN_CHECKS_SQL),
     "hourly_peak_stations": (bk.hourly_peak_stations, bk.HOURLY_PEAK_STATIONS_SQL),
 }

@@ -119,17 +119,11 @@ def test_stamp_and_propagate(spark):
 
 
 def test_cleaning(spark):
-    # Airport and demographic rows made up for the test.
-    airports = spark.createDataFrame(
-        [("Field A", "US", "US-AL", "Town", "AAA", "AAA"), ("Field B", "US", "US-AK", "Vil", None, None), ("Field C", "CA", "CA-ON", "X", "CCC", "CCC")],
-        "name string, iso_country string, iso_region string, municipality string, iata_code string, local_code string",
-    )
-    assert [r.name for r in cleaning.clean_airports(airports).collect()] == ["Field A"]
-    demo = spark.createDataFrame(
-        [("Town", "Alpha", "AL", "33.5", "100", "110", "210", "x"), ("Town", "Alpha", "AL", "33.5", "100", "110", "210", "x"), (None, "Alpha", "AL", "1", "1", "1", "2", "0")],
-        "`City` string, `State` string, `State Code` string, `Median Age` string, `Male Population` string, "
-        "`Female Population` string, `Total Population` string, `Foreign-born` string",
-    )
-    clean = cleaning.clean_demographics(demo).collect()
-    assert len(clean) == 1 and clean[0].median_age == 33.5 and clean[0].foreign_born is None
-    assert cleaning.demographics_unique(cleaning.clean_demographics(demo)).collect()[0].passed
+    rows = [("Field A", "US", "US-AL", None, None, ""), ("B", "us", "US-AL", "x", "y", "z"), ("C", "US", "US-AK", None, None, None)]
+    airports = spark.createDataFrame(rows + rows[:1], "name string, iso_country string, iso_region string, municipality string, iata_code string, local_code string")
+    assert [r.name for r in cleaning.airports_of(airports).collect()] == ["Field A", "Field A"]
+    city = ("Springfield", "Illinois", "IL", " 38.5\t", "12", "bad", "99999999999", None)
+    rows = [city, city, ("Springfield", "Illinois", "IL", "1e2", "+3", "-4", "5.0", ""), ("Nowhere", None, "IL", "1", "1", "1", "1", "1")]
+    columns = ["city", "state", "state_code", "median_age", "male_population", "female_population", "total_population", "foreign_born"]
+    clean = cleaning.demographics_of(spark.createDataFrame(rows, " string, ".join(columns) + " string")).collect()
+    assert sorted(map(tuple, clean), key=str) == [("Springfield", "IL", 38.5, 12, None, None, None), ("Springfield", "IL", None, 3, -4, None, None)]
