@@ -6,8 +6,8 @@ item is represented by its two rarest terms, and only those get posting lists of
 the item would start, so lists of one item are intersected by that place.  What remains
 is compared word by word, which gives the exact windows, and with them every word hit.
 
-Only column functions and joins are used.  Candidates are found on fully lower-cased
-words, which Spark does fast, and compared on words with just A-Z lower-cased.
+Only column functions and joins are used.  Candidates are found on folded words, which
+Spark does fast, and compared on words with just A-Z lower-cased.
 """
 
 from __future__ import annotations
@@ -37,6 +37,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def folded(text: Column) -> Column:
+    """Lower case in which a letter's form never depends on its neighbours, as the final sigma's does."""
+    return F.lower(F.replace(F.replace(text, F.lit("Σ"), F.lit("σ")), F.lit("ς"), F.lit("σ")))
+
+
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
     """(item, item_id, item_words): one row per different item that has words; `item` numbers it by hash."""
     items = benchmark.select(
@@ -47,7 +52,7 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
 
 def _terms(items: DataFrame) -> DataFrame:
     """(item, offset, term, n_words) for each word of each item."""
-    words = F.transform("item_words", lambda word: F.xxhash64(F.lower(word)))
+    words = F.transform("item_words", lambda word: F.xxhash64(folded(word)))
     return items.select("item", F.size("item_words").alias("n_words"), F.posexplode(words).alias("offset", "term"))
 
 
@@ -72,7 +77,7 @@ def rare_terms(terms: DataFrame, counts: DataFrame, window: int = WINDOW) -> Dat
 def candidates(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """(key, matches): for documents by `key`, an array of (item, place) where an item's rare terms line up."""
     terms = _terms(items).checkpoint()
-    lowered = docs.select("key", words_of(F.lower("text")).alias("words"))
+    lowered = docs.select("key", words_of(folded(F.col("text"))).alias("words"))
     occurring = lowered.select(F.explode("words").alias("word")).select(F.xxhash64("word").alias("term"))
     vocabulary = broadcast_if_small(terms.select("term").distinct(), MOST_TERMS)
     counts = occurring.join(vocabulary, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n"))

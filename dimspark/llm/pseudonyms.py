@@ -8,23 +8,31 @@ person stay linked across documents, and different values to different ones.  Th
 pseudonym has the format of the original: card numbers keep a valid check digit,
 addresses keep four bytes, dates stay real dates of the same century.
 
-Dates are found as yyyy-mm-dd only, and phone numbers only in groups of three, three and
-four digits, with or without a country code.  Other ways to write them stay readable.
+Found are dates in digits with the year first or last, phone numbers with a country code or
+in groups of three, three and four digits, card and account numbers (IBAN) with a right check
+digit, mail and network addresses, and assigned secrets.  Dates with a month's name stay.
+
+Who knows the key can undo the pseudonyms.  It comes from the Spark setting KEY_SETTING;
+without one, every run makes its own.
 
 All work is done by column functions on the row itself, without a shuffle.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DEFAULT_KEY = "set-a-secret-key-per-corpus"
+KEY_SETTING = "spark.dimspark.pseudonyms.key"
 ROUNDS = 8
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _YEAR_FIRST = r"(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
 
+_YEAR_LAST = "|".join(rf"(?:0?[1-9]|[12]\d|3[01]){mark}(?:0?[1-9]|[12]\d|3[01]){mark}(?:19|20)\d\d" for mark in ("/", r"\.", "-"))
+
 # One pattern per kind of value.  Each starts where no longer token could have started.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
@@ -32,10 +40,13 @@ PATTERNS = {
     "secret": r"""(?i:(?<!\w)(?:password|passwd|pwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}["']?[A-Za-z0-9+/_-]{8,}+)""",
     "ip": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\w)",
     "date": rf"(?<![\w-]){_YEAR_FIRST}(?![\w-])",
+    "day": rf"(?<![\w/.-])(?:{_YEAR_LAST})(?![\w/-]|\.\d)",
+    "iban": r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
+    "abroad": r"(?<![\w+])\+(?=(?:[ .()-]{0,2}\d){8,15}(?![ .()-]{0,2}\d))\d{1,4}(?:[ .-]?\(?\d{1,12}\)?)*+(?!\w)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    # May hold other numbers beside a card: first numbers before groups of four digits, then any 13 to 19 digits.
-    "card": r"(?<![\w-])(?:\d{1,19}(?: \d{1,19}){0,2}(?:[ -]\d{4}){4,12}|\d(?:[ -]?\d){12,18})(?![\w-])",
+    # A whole row of numbers from 13 digits on, since a card may stand anywhere in it.
+    "card": r"(?<!\w)(?=(?:\d[ -]?){13})\d++(?!\w)(?:[ -]\d++(?!\w))*+",
 }
 ANY_VALUE = "|".join(PATTERNS.values())
 
@@ -129,7 +140,7 @@ def _cards(value: Column, key: str) -> Column:
 
     def searched(groups: Column) -> Column:
         def step(state: Column, i: Column) -> Column:
-            runs = F.transform(F.sequence(F.size(groups) - i, F.lit(1), F.lit(-1)), lambda n: F.struct(F.array_join(F.slice(groups, i + 1, n), "").alias("run"), n.alias("n")))
+            runs = F.transform(F.sequence(F.least(F.size(groups) - i, F.lit(19)), F.lit(1), F.lit(-1)), lambda n: F.struct(F.array_join(F.slice(groups, i + 1, n), "").alias("run"), n.alias("n")))
             card = F.get(F.filter(runs, lambda r: _is_card(r["run"])), F.lit(0))
 
             def moved_on(card: Column) -> Column:
@@ -164,6 +175,45 @@ def _date(value: Column, key: str) -> Column:
     return out
 
 
+def _day(value: Column, key: str) -> Column:
+    """A date with the year last.  The first number is the day, unless only the second can be."""
+    parts, mark = F.split(value, "[/.-]"), F.regexp_extract(value, "[/.-]", 0)
+    first, second, year = (F.get(parts, F.lit(i)) for i in range(3))
+    month_first = second.cast("int") > 12
+    day, month = F.when(month_first, second).otherwise(first), F.when(month_first, first).otherwise(second)
+    date = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+
+    def written(moved: Column) -> Column:
+        new = F.split(moved, "-")
+        new_year, new_month, new_day = (F.get(new, F.lit(i)) for i in range(3))
+        # The result is read by the same rule, so different dates stay different.
+        swapped = month_first & (new_day.cast("int") > 12)
+        front, back = F.when(swapped, new_month).otherwise(new_day), F.when(swapped, new_day).otherwise(new_month)
+        return F.when(moved == date, value).otherwise(F.concat(front, mark, back, mark, new_year))
+
+    return _bind(_date(date, key), written)
+
+
+def _account_rest(account: Column) -> Column:
+    """Remainder by 97 of an account number whose letters count from 10."""
+    codes = F.transform(F.split(account, ""), lambda c: F.conv(c, 36, 10).cast("int"))
+    return F.aggregate(codes, F.lit(0), lambda rest, n: (rest * F.when(n > 9, 100).otherwise(10) + n) % 97)
+
+
+def _account(value: Column, key: str) -> Column:
+    """Permute an account number (IBAN) behind its country and renew its check digits; null if they are wrong."""
+    plain = F.replace(value, F.lit(" "))
+    country, check, number = F.left(plain, F.lit(2)), F.substring(plain, 3, 2), F.substring(plain, 5, 40)
+
+    def checked(moved: Column) -> Column:
+        digits = F.lpad((98 - _account_rest(F.concat(moved, country, F.lit("00")))).cast("string"), 2, "0")
+        return F.concat(country, digits, moved)
+
+    new = _bind(_characters(number, key, "account"), checked)
+    spaced = F.when(value.contains(" "), F.regexp_replace(new, "(.{4})(?!$)", "$1 ")).otherwise(new)
+    return F.when(_account_rest(F.concat(number, country, check)) == 1, spaced)
+
+
 def _pseudonym(value: Column, key: str) -> Column:
     """Struct (text, n): one match with its values replaced, and how many were."""
 
@@ -183,16 +233,32 @@ def _pseudonym(value: Column, key: str) -> Column:
         .when(is_kind("secret"), tail_permuted("secret", r"""\w+\s*[=:]\s*["']?"""))
         .when(is_kind("ip"), _ip(value, key))
         .when(is_kind("date"), _date(value, key))
+        .when(is_kind("day"), _day(value, key))
+        .when(is_kind("iban"), _account(value, key))
         .when(is_kind("phone"), tail_permuted("phone", r"\+\d{1,3}[ .-]?(?=\(|\d{3}[ .-])|"))
+        .when(is_kind("abroad"), tail_permuted("phone", r"\+\d{1,3}(?=[ .(-])|\+\d\d"))
         .when(is_kind("ssn"), _number(value, key, "ssn"))
     )
-    return _bind(
-        single,
-        lambda new: F.when(new.isNull(), _cards(value, key)).otherwise(F.struct(new.alias("text"), (new != value).cast("long").alias("n"))),
-    )
+    # What looks like an account number but isn't may hold a card.
+    head = F.regexp_extract(value, r"^[A-Z]{2}\d\d ?(?=[\d ]+$)", 0)
+    numbers = F.substring(value, F.length(head) + 1, F.length(value))
+
+    def cards(found: Column) -> Column:
+        return F.struct(F.concat(head, found["text"]).alias("text"), found["n"].alias("n"))
+
+    def chosen(new: Column) -> Column:
+        whole = F.struct(F.coalesce(new, value).alias("text"), F.coalesce((new != value).cast("long"), F.lit(0)).alias("n"))
+        return F.when(new.isNull() & numbers.rlike(r"^[\d -]+$"), _bind(_cards(numbers, key), cards)).otherwise(whole)
+
+    return _bind(single, chosen)
+
+
+def corpus_key(spark: SparkSession) -> str:
+    """The key set for this corpus, or a new random one."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
 
 
-def pseudonymised(text: Column, key: str = DEFAULT_KEY) -> Column:
+def pseudonymised(text: Column, key: str) -> Column:
     """Struct (text, n_values): the text with each personal value replaced, and how many were.
 
     A null text stays null with 0 values.  Everything between the values is kept as is.
@@ -213,12 +279,12 @@ def pseudonymised(text: Column, key: str = DEFAULT_KEY) -> Column:
     return F.when(suspicious & text.rlike(ANY_VALUE), with_values).otherwise(untouched)
 
 
-def pseudonymise(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
-    """`docs` with its text pseudonymised and all other columns as they were."""
-    return docs.withColumn("text", pseudonymised(F.col("text"), key)["text"])
+def pseudonymise(docs: DataFrame, key: str | None = None) -> DataFrame:
+    """`docs` with its text pseudonymised and all other columns as they were; without a key, that of `corpus_key`."""
+    return docs.withColumn("text", pseudonymised(F.col("text"), key or corpus_key(docs.sparkSession))["text"])
 
 
 def document_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document: doc_id, the text without personal values, and n_values, how many were replaced."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return docs.select("doc_id", pseudonymised(F.col("text")).alias("p")).select("doc_id", "p.text", "p.n_values")
+    return docs.select("doc_id", pseudonymised(F.col("text"), corpus_key(spark)).alias("p")).select("doc_id", "p.text", "p.n_values")

@@ -18,7 +18,7 @@ def docs_of(spark, texts):
 class TestPseudonyms:
     def renewed(self, spark, *texts):
         docs = docs_of(spark, texts)
-        return [tuple(r.p) for r in docs.select("doc_id", pseudonyms.pseudonymised(F.col("text")).alias("p")).orderBy("doc_id").collect()]
+        return [tuple(r.p) for r in docs.select("doc_id", pseudonyms.pseudonymised(F.col("text"), "a key").alias("p")).orderBy("doc_id").collect()]
 
     def test_equal_values_stay_linked_however_written(self, spark):
         (a, n), (b, _) = self.renewed(spark, "pay 4111111111111111 now", "card 4111 1111 1111 1111.")
@@ -38,6 +38,29 @@ class TestPseudonyms:
         found = self.renewed(spark, *[text.format(card) for text in around], f"{card} {other}", "4111111111111111 123")
         assert found == [(text.format(new), 1) for text in around] + [(f"{new} {new_other}", 2), (new.replace(" ", "") + " 123", 1)]
 
+    def test_rows_of_cards_of_any_length(self, spark):
+        cards = ["4111 1111 1111 1111", "5500 0000 0000 0004", "3400 0000 0000 009"]
+        rows = [" ".join(cards[i % 3] for i in range(n)) for n in range(1, 31)]
+        for n, (text, found) in enumerate(self.renewed(spark, *rows), start=1):
+            assert found == n and not any(card in text for card in cards)
+        ((text, found),) = self.renewed(spark, "No. 7-4111 1111 1111 1111 5th, AB12 4111 1111 1111 1111")
+        assert found == 2 and "4111 1111" not in text
+
+    def test_other_ways_to_write_dates_phones_and_accounts(self, spark):
+        texts = ["31/12/1999", "12/31/1999", "1.2.2003", "+44 20 7946 0958", "+442079460958", "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"]
+        found = self.renewed(spark, *[f"see {text}, or" for text in texts])
+        for text, (new, n) in zip(texts, found):
+            assert n == 1 and text not in new, text
+        assert found[3][0].startswith("see +44 ") and len(found[3][0]) == len("see +44 20 7946 0958, or")
+        account = found[5][0][4:-4].replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+        assert self.renewed(spark, "GB83 WEST 1234 5698 7654 32, 1/2/3, 40/50/1999") == [("GB83 WEST 1234 5698 7654 32, 1/2/3, 40/50/1999", 0)]
+
+    def test_keys_give_different_pseudonyms(self, spark):
+        text = docs_of(spark, ["4111 1111 1111 1111"])
+        found = [pseudonyms.pseudonymise(text, key).first().text for key in ("one", "one", "two", None, None)]
+        assert found[0] == found[1] and len(set(found)) == 4
+
     def test_formats_survive(self, spark):
         (text, n), = self.renewed(spark, "jo.77@mail.example.com +1 (212) 555-0100 10.0.0.255 1999-12-31 2023-02-30")
         mail, country, area, number, ip, day, no_day = text.split()
@@ -47,7 +70,7 @@ class TestPseudonyms:
 
     def test_all_dates_of_a_century_map_to_different_dates(self, spark):
         days = spark.range(36525).select(F.date_add(F.lit("2000-01-01").cast("date"), F.col("id").cast("int")).cast("string").alias("text"))
-        moved = days.select(pseudonyms.pseudonymised(F.col("text"))["text"].alias("t"))
+        moved = days.select(pseudonyms.pseudonymised(F.col("text"), "a key")["text"].alias("t"))
         assert moved.distinct().count() == 36525
         assert moved.agg(F.min("t"), F.max("t")).first() == ("2000-01-01", "2099-12-31")
 
