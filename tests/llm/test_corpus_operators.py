@@ -196,3 +196,11 @@ def test_empty_tables(spark):
     assert contamination.with_contamination(docs, items).count() == 0
     assert ngram_scores.with_scores(docs).count() == 0
     assert mixing.with_copies(docs.withColumn("size", F.lit(1))).count() == 0
+
+
+def test_passage_with_final_sigma_is_found(spark):
+    passage = "ΟΔΟΣ.κκ one two three four five six seven ΤΕΛΟΣ nine ten eleven"
+    docs = spark.createDataFrame([(1, f"before {passage} ΑΣ"), (2, f"{passage}α"), (3, passage.lower())], "doc_id long, text string")
+    items = spark.createDataFrame([("a", passage), ("b", f"x {passage}")], "item_id string, text string")
+    found = {r.doc_id: r.c.n_hit for r in contamination.with_contamination(docs, items, out="c").collect()}
+    assert found[1] == 13 and found[2] > 0

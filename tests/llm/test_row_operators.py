@@ -1,5 +1,7 @@
 """Operators that judge or change one text at a time.  All texts, values and pages are made up for the tests."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -135,6 +137,41 @@ class TestMainText:
             page = f"<body><div><{tag}><header><h1>Title</h1></header><nav>Menu</nav>{inner}</{tag}></div><footer>us</footer></body>"
             assert main_text.main_text(page).split("\n\n") == ["Title", *[(PROSE + PROSE).strip()] * 9, "Short end."]
 
+    def test_valid_pages_keep_their_article(self):
+        text = PROSE.strip()
+        for page in (
+            f"<html><head><title>T</title><meta charset=utf-8><body><p>{PROSE}</p>",
+            f"<head><title>T</title><div><p>{PROSE}</p></div>",
+            f"<body><form action=/><div><p>{PROSE}</p></div></form></body>",
+            f"<body><form><p>Search</p></form><div><p>{PROSE}</p></div></body>",
+            f"<body><div class='content has-sidebar'><p>{PROSE}</p></div></body>",
+        ):
+            assert main_text.main_text(page) == text
+        titled = f"<body><div class=top><h1>Title</h1></div><div><p>{PROSE}</p><p>{PROSE}</p></div></body>"
+        assert main_text.main_text(titled) == f"Title\n\n{text}\n\n{text}"
+
+    def test_comments_sidebars_and_adverts_in_an_article_go(self):
+        extra = "Nice, really, very nice, thank you, all. " * 3
+        for part in (
+            f"<div class='post-comments'><p>{extra}</p></div>",
+            f"<div class='sidebar-content'><p>{extra}</p></div>",
+            f"<article class='comment'><p>{extra}</p></article>",
+            f"<p><span class='ad'>Buy <b>now</b></span></p>",
+        ):
+            assert main_text.main_text(f"<article><p>{PROSE}</p>{part}</article>") == PROSE.strip(), part
+
+    def test_pages_through_the_query(self, spark, tmp_path):
+        rows = [(1, "u", f"<p>{PROSE}", "x"), (1, "u", f"<p>{PROSE}", "x"), (2, None, None, "y"), (3, "v", "", None)]
+        pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+        pages.write.parquet(f"{tmp_path}/pages.parquet")
+        found = sorted(map(tuple, main_text.page_texts(spark, str(tmp_path)).collect()), key=str)
+        assert found == [(1, "u", PROSE.strip(), len(PROSE.strip()))] * 2 + [(2, None, "", 0), (3, "v", "", 0)]
+
+    def test_work_grows_with_the_page_not_with_its_depth(self):
+        began = time.process_time()
+        assert main_text.main_text("<div><i>a</i></b>" * 50_000) != ""
+        assert time.process_time() - began < 10
+
     def test_odd_rows(self):
         assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<nav>x</nav>") == ""
         assert main_text.main_text("plain & simple") == "plain & simple"
