@@ -39,7 +39,7 @@ def ascii_lower(text: Column) -> Column:
 
 def folded(text: Column) -> Column:
     """Lower case in which a letter's form never depends on its neighbours, as the final sigma's does."""
-    return F.lower(F.replace(F.replace(text, F.lit("Σ"), F.lit("σ")), F.lit("ς"), F.lit("σ")))
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
