@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from dimspark.functions.time import ts_lit
 from dimspark.operators.layout import layout_bucketed
 from dimspark.plans.music_jobs import read_csv, write_csv
+from dimspark.operators.quality import QualityError
 from dimspark.session import run_dir, utc
 from dimspark.sources.tables import Tables
 
@@ -192,12 +193,17 @@ def store_reviews(spark: SparkSession, data_dir: str, root: str) -> tuple[DataFr
 def avg_rating_by_product(
     spark: SparkSession, data_dir: str, start: dt.date = REVIEW_START, end: dt.date = REVIEW_END, out: str | None = None
 ) -> DataFrame:
-    """Average rating per product title in an inclusive date range, answered from the
-    columnar copy (the text copy gives the same answer, more slowly)."""
+    """Average rating per product title in an inclusive date range, from the columnar copy.
+
+    The text copy must give the same answer; a difference is an error.
+    """
     utc(spark)
     root = out or run_dir(spark, "avg_rating_by_product")
-    _, columnar = store_reviews(spark, data_dir, root)
-    return avg_rating(columnar, start, end)
+    from_text, answer = (avg_rating(copy, start, end) for copy in store_reviews(spark, data_dir, root))
+    both = answer.unionByName(from_text).groupBy(*answer.columns).agg(F.count(F.lit(1)).alias("copies"))
+    if both.where("copies != 2").limit(1).count():
+        raise QualityError("text and columnar reviews give different ratings")
+    return answer
 
 
 AVG_RATING_BY_PRODUCT_SQL = """

@@ -34,39 +34,36 @@ WITH t AS (SELECT unnest(regexp_split_to_array(text, '[ ' || chr(9) || chr(10) |
 SELECT word, count(*) AS count FROM t WHERE word <> '' GROUP BY 1
 """
 
-# Part-of-speech tags kept by the proper-noun report.
-PROPER_NOUN_TAGS = ["NNP", "NNPS"]
 SENTENCE_END = r"[.!?]+\s+"
 WORD = r"\p{L}[\p{L}\p{M}'\-]*"
 CAPITALISED = r"^\p{Lu}\p{Ll}"
 
 
-def tag_tokens(df: DataFrame, col: str = "text") -> DataFrame:
-    """Tag words with a capitalisation rule, sentence by sentence over whole texts.
-
-    A capitalised word that does not open its sentence is a proper noun: NNPS
-    when it ends in 's' and the word without that 's' is itself a proper noun
-    somewhere in the collection (Smith / Smiths), otherwise NNP.  Other words
-    are tagged 'O'.  The plural test joins against the distinct proper nouns,
-    so it is computed across all texts on the cluster.
-    """
+def proper_nouns(df: DataFrame, col: str = "text") -> DataFrame:
+    """Every capitalised word that does not open its sentence, over whole texts."""
     sentences = df.select(F.explode(F.split(F.col(col), SENTENCE_END)).alias("sentence"))
     words = sentences.select(F.posexplode(F.regexp_extract_all("sentence", F.lit(f"({WORD})"), 1)).alias("pos", "word"))
-    proper = (F.col("pos") > 0) & F.col("word").rlike(CAPITALISED)
-    tagged = words.withColumn("_proper", proper)
-    singular = tagged.filter("_proper").select(F.col("word").alias("_stem")).distinct()
-    with_stem = tagged.withColumn(
-        "_stem_of", F.when(F.col("_proper") & F.col("word").endswith("s"), F.expr("substring(word, 1, length(word) - 1)"))
-    )
-    joined = with_stem.join(singular, F.col("_stem_of") == F.col("_stem"), "left")
-    tag = F.when(F.col("_stem").isNotNull(), "NNPS").when(F.col("_proper"), "NNP").otherwise("O")
-    return joined.select("pos", "word", tag.alias("tag"))
+    return words.where((F.col("pos") > 0) & F.col("word").rlike(CAPITALISED)).select("word")
 
 
 def proper_noun_counts_of(df: DataFrame, col: str = "text") -> DataFrame:
-    """Occurrences of each proper noun (tags NNP and NNPS)."""
-    tagged = tag_tokens(df, col).filter(F.col("tag").isin(PROPER_NOUN_TAGS))
-    return tagged.groupBy("word", "tag").agg(F.count(F.lit(1)).alias("count"))
+    """Occurrences of each proper noun, tagged by number.
+
+    NNPS is a noun in 's' whose form without it is a proper noun somewhere in the collection
+    (Smith / Smiths); all others are NNP.  Nouns are counted first.  Each count then goes to
+    its own form and, from a noun in 's', to the form without, where the two meet.
+    """
+    counts = proper_nouns(df, col).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    none = F.lit(None).cast("long")
+    own = F.struct(F.col("word").alias("form"), F.col("count").alias("own"), none.alias("plural"))
+    shorter = F.struct(F.expr("left(word, length(word) - 1)").alias("form"), none.alias("own"), F.col("count").alias("plural"))
+    forms = counts.select(F.explode(F.when(F.col("word").endswith("s"), F.array(own, shorter)).otherwise(F.array(own))).alias("f")).select("f.*")
+    met = forms.groupBy("form").agg(F.max("own").alias("own"), F.max("plural").alias("plural"))
+    # A noun in 's' is reported where its shorter form is.
+    single = F.struct(F.col("form").alias("word"), F.lit("NNP").alias("tag"), F.when(~F.col("form").endswith("s"), F.col("own")).alias("count"))
+    tag = F.when(F.col("own").isNotNull(), "NNPS").otherwise("NNP")
+    plural = F.struct(F.concat("form", F.lit("s")).alias("word"), tag.alias("tag"), F.col("plural").alias("count"))
+    return met.select(F.explode(F.array(single, plural)).alias("n")).select("n.*").where(F.col("count").isNotNull())
 
 
 def proper_noun_counts(spark: SparkSession, data_dir: str) -> DataFrame:
