@@ -1,16 +1,17 @@
 """Mix documents of several sources to target word counts by entropy balancing.
 
-Each document gets a rate, the number of times its words are used.  Among all rates
-that meet every source's target and stay within a limit, entropy balancing takes
-those that differ least, in relative entropy, from using each word once.  They have
-the form exp(multiplier of the source), and the multipliers minimise a convex dual
-whose gradient is the gap between the words taken and the target.  A document
-belongs to one source, so the Hessian is diagonal: one Newton step updates a column
-of the table of source totals, and all sources are solved side by side.
-
-Rates become whole copies.  Each document is taken floor(rate) times, and the
-fraction picks evenly spaced documents of the source in order of size.  What is then
-missing or too much is made up by a few documents that are smaller than the gap.
+Each document gets a rate, the number of times it is used.  Among all rates that meet
+every source's target and stay within a limit, entropy balancing takes those that differ
+least, in relative entropy, from using each document once.  They are tilted by length:
+exp(multiplier of the source * words of the document).  The multipliers minimise a convex
+dual whose gradient is the gap between the words taken and the target.  A document belongs
+to one source, so the Hessian is diagonal, and each Newton step sums words and slopes over
+all documents and updates all sources side by side.  Documents of one source and length
+have one rate and are counted once, so a step reads no more rows than there are lengths.
+
+Rates become whole copies: rates are added up in order of length, and a document gets a
+copy for each whole number that the sum passes.  What is then missing or too much is made
+up by a few documents that are smaller than the gap.
 """
 
 from __future__ import annotations
@@ -18,14 +19,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimspark.llm.sizes import broadcast_if_small
 from dimspark.operators.sequences import running_sum
 from dimspark.session import ensure_checkpoint_dir
 
 MOST_COPIES = 3
 SOURCE_WEIGHTS = (1, 2, 3)
-NEWTON_STEPS = 40
+NEWTON_STEPS = 60
+CLOSE = 1e-6  # share of its target that a source may miss before rounding
+MOST_SOURCES = 100_000  # sent to every task; more are joined by a shuffle
 _SPACE = r"[\x20\x09-\x0D]+"
 _PLACES = 1 << 20
+_UNIT_BITS = 20  # rates are added up as whole multiples of 2**-20
 
 
 def word_count(text: Column) -> Column:
@@ -60,18 +65,61 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
     return shared.select("source", "source_size", target.alias("target"))
 
 
-def balanced_rates(targets: DataFrame, most: int = MOST_COPIES) -> DataFrame:
-    """Add `rate`, the tilted use of each word of a source, from Newton steps on the dual."""
-    share = F.col("target") / F.col("source_size")
+def rate_of(size: Column, multiplier: Column, most: int = MOST_COPIES) -> Column:
+    """How often a document of `size` words is used."""
+    return F.when(size > 0, F.least(F.exp(multiplier * size), F.lit(float(most)))).otherwise(0.0)
 
-    def newton(multiplier: Column, _: Column) -> Column:
-        # (taken - target) / slope, where both taken and slope are source_size * exp(multiplier).
-        return multiplier - 1 + share * F.exp(-multiplier)
 
-    multiplier = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0), newton)
-    # Rounded, so that a target equal to a whole number of passes is not missed by a rounding error.
-    rate = F.least(F.round(F.exp(multiplier), 9), F.lit(float(most)))
-    return targets.withColumn("rate", F.when((F.col("source_size") > 0) & (F.col("target") > 0), rate).otherwise(0.0))
+def source_multipliers(docs: DataFrame, targets: DataFrame, most: int = MOST_COPIES) -> DataFrame:
+    """(source, multiplier) for each source with words, by Newton steps on the dual.
+
+    Multipliers lie where all documents have the limit's rate or where none takes more than
+    its share; a step that leaves the part still in question goes to its middle instead.
+    """
+    lengths = docs.where("size > 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    shortest = lengths.groupBy(F.col("source").alias("_source")).agg(F.min("size").alias("shortest"))
+    share = F.col("target") / F.col("source_size")
+    state = (
+        targets.join(shortest, targets["source"].eqNullSafe(shortest["_source"]))
+        .select(
+            "_source",
+            "target",
+            F.least(F.log(share) / F.col("shortest"), F.lit(0.0)).alias("low"),
+            F.when(share > 1, F.log(F.lit(float(most))) / F.col("shortest")).otherwise(0.0).alias("high"),
+            (share >= most).alias("full"),
+        )
+        .select("_source", "target", "low", "high", F.when(F.col("full"), F.col("high")).otherwise(0.0).alias("multiplier"))
+        .checkpoint()
+    )
+    for _ in range(NEWTON_STEPS):
+        state = _newton_step(lengths, state, most).checkpoint()
+        if state.where("not settled").isEmpty():
+            break
+    return state.select(F.col("_source").alias("source"), "multiplier")
+
+
+def _newton_step(lengths: DataFrame, state: DataFrame, most: int) -> DataFrame:
+    rate = rate_of(F.col("size"), F.col("multiplier"), most)
+    words = F.col("n") * F.col("size") * rate
+    state = broadcast_if_small(state.select("_source", "target", "low", "high", "multiplier"), MOST_SOURCES)
+    sums = (
+        lengths.join(state, lengths["source"].eqNullSafe(state["_source"]))
+        .groupBy("_source", "target", "low", "high", "multiplier")
+        .agg(F.sum(words).alias("taken"), F.sum(F.when(rate < most, words * F.col("size")).otherwise(0.0)).alias("slope"))
+    )
+    gap, multiplier = F.col("taken") - F.col("target"), F.col("multiplier")
+    narrowed = sums.select(
+        "_source",
+        "target",
+        F.when(gap < 0, multiplier).otherwise(F.col("low")).alias("low"),
+        F.when(gap > 0, multiplier).otherwise(F.col("high")).alias("high"),
+        "multiplier",
+        (F.abs(gap) <= CLOSE * F.col("target")).alias("settled"),
+        F.when(F.col("slope") > 0, multiplier - gap / F.col("slope")).alias("next"),
+    )
+    inside = (F.col("next") > F.col("low")) & (F.col("next") < F.col("high"))
+    moved = F.when(inside, F.col("next")).otherwise((F.col("low") + F.col("high")) / 2)
+    return narrowed.withColumn("multiplier", F.when(F.col("settled"), multiplier).otherwise(moved)).drop("next")
 
 
 def with_copies(
@@ -83,19 +131,23 @@ def with_copies(
     get 0 copies.  Repeated rows count each time.  The choice depends on keys and sizes
     only, so reruns agree.
     """
-    rates = balanced_rates(source_targets(docs, weights, most), most)
+    targets = source_targets(docs, weights, most).checkpoint()
+    multipliers = source_multipliers(docs, targets, most).withColumnRenamed("source", "_tilted")
+    tilted = targets.join(multipliers, targets["source"].eqNullSafe(multipliers["_tilted"]), "left")
+    tilted = tilted.select(F.col("source").alias("_source"), "source_size", "target", "multiplier").checkpoint()
+    tilted = broadcast_if_small(tilted, MOST_SOURCES)
     # A hash spreads documents of one size over many places of the order, so that no size is ordered by one task.
     place = -F.col("size") * _PLACES + F.pmod(F.xxhash64(key), F.lit(_PLACES))
-    ranked = running_sum(
-        docs.select(key, "source", "size", place.alias("_place")),
-        by=["source"], order="_place", weight=F.lit(1), out="_rank", bucket_width=_PLACES // 64, tiebreak=[key],
+    rate = F.round(rate_of(F.col("size"), F.col("multiplier"), most) * (1 << _UNIT_BITS)).cast("long")
+    rated = docs.join(tilted, docs["source"].eqNullSafe(tilted["_source"])).select(
+        key, "source", "size", "source_size", "target", place.alias("_place"), rate.alias("_rate")
+    )
+    summed = running_sum(
+        rated, by=["source"], order="_place", weight=F.col("_rate"), out="_sum", bucket_width=_PLACES // 64, tiebreak=[key]
     )
-    rates = rates.withColumnRenamed("source", "_source")
-    joined = ranked.join(rates, ranked["source"].eqNullSafe(rates["_source"]))
-    fraction = F.col("rate") - F.floor("rate")
-    one_more = F.floor(fraction * F.col("_rank") + 0.5) - F.floor(fraction * (F.col("_rank") - 1) + 0.5)
-    copies = F.when(F.col("size") > 0, F.least(F.floor("rate") + one_more, F.lit(most))).otherwise(0).cast("long")
-    rounded = joined.select(key, "source", "size", "source_size", "target", "_place", copies.alias("copies"))
+    half = 1 << (_UNIT_BITS - 1)
+    copies = F.shiftright(F.col("_sum") + half, _UNIT_BITS) - F.shiftright(F.col("_sum") - F.col("_rate") + half, _UNIT_BITS)
+    rounded = summed.select(key, "source", "size", "source_size", "target", "_place", copies.alias("copies"))
     return _close_gaps(rounded, key, most).select(key, "source", "size", "source_size", "target", "copies")
 
 

@@ -182,6 +182,27 @@ class TestMixing:
             assert taken[r.source] == pytest.approx(r.target, rel=0.05, abs=10)
         same(mixed, mixing.with_copies(docs).collect())
 
+    def test_rates_are_tilted_by_length(self, spark):
+        rnd = random.Random(5)
+        rows = [(i, "abcdef"[i % 6], min(20_000, int(rnd.lognormvariate(4, 1)))) for i in range(3000)]
+        rows += [(3000 + i, "f", 9) for i in range(6000)] + [(-1, "a", 0), (-2, "none", 0), (-3, "tiny", 1), (-4, None, 50)]
+        docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+        mixing.ensure_checkpoint_dir(spark)
+        targets = {r.source: r.target for r in mixing.source_targets(docs).collect()}
+        found = {r.source: r.multiplier for r in mixing.source_multipliers(docs, mixing.source_targets(docs)).collect()}
+        assert set(found) == {*"abcdef", "tiny", None}
+        assert min(found.values()) < 0 < max(found.values())
+
+        def rate(source, size):
+            return min(3, math.exp(found[source] * size)) if size else 0
+
+        for source in found:
+            taken = sum(size * rate(source, size) for _, s, size in rows if s == source)
+            assert taken == pytest.approx(targets[source], rel=1e-5)
+        copies = {r.doc_id: r.copies for r in mixing.with_copies(docs).collect()}
+        off = [abs(copies[i] - rate(s, size)) for i, s, size in rows if size]
+        assert max(off) <= 2 and sum(o >= 1 for o in off) < 30  # only a few documents close the last gap
+
     def test_word_count(self, spark):
         texts = ["a b", " a\t\tb \n", "", " ", "\n x\u000b", None]
         counted = spark.createDataFrame([(t,) for t in texts], "text string").select(mixing.word_count(F.col("text")))
