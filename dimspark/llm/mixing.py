@@ -26,6 +26,7 @@ from dimspark.session import ensure_checkpoint_dir
 MOST_COPIES = 3
 SOURCE_WEIGHTS = (1, 2, 3)
 NEWTON_STEPS = 60
+STEPS_AT_ONCE = 5  # planned together; sources that are settled stay as they are
 CLOSE = 1e-6  # share of its target that a source may miss before rounding
 MOST_SOURCES = 100_000  # sent to every task; more are joined by a shuffle
 _SPACE = r"[\x20\x09-\x0D]+"
@@ -91,8 +92,11 @@ def source_multipliers(docs: DataFrame, targets: DataFrame, most: int = MOST_COP
         .select("_source", "target", "low", "high", F.when(F.col("full"), F.col("high")).otherwise(0.0).alias("multiplier"))
         .checkpoint()
     )
-    for _ in range(NEWTON_STEPS):
-        state = _newton_step(lengths, state, most).checkpoint()
+    few = state.count() <= MOST_SOURCES
+    for _ in range(NEWTON_STEPS // STEPS_AT_ONCE):
+        for _ in range(STEPS_AT_ONCE):
+            state = _newton_step(lengths, F.broadcast(state) if few else state, most)
+        state = state.checkpoint()
         if state.where("not settled").isEmpty():
             break
     return state.select(F.col("_source").alias("source"), "multiplier")
@@ -101,7 +105,6 @@ def source_multipliers(docs: DataFrame, targets: DataFrame, most: int = MOST_COP
 def _newton_step(lengths: DataFrame, state: DataFrame, most: int) -> DataFrame:
     rate = rate_of(F.col("size"), F.col("multiplier"), most)
     words = F.col("n") * F.col("size") * rate
-    state = broadcast_if_small(state.select("_source", "target", "low", "high", "multiplier"), MOST_SOURCES)
     sums = (
         lengths.join(state, lengths["source"].eqNullSafe(state["_source"]))
         .groupBy("_source", "target", "low", "high", "multiplier")
