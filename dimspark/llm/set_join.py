@@ -170,10 +170,12 @@ class Overlaps:
 
     def __init__(self, sets: list[np.ndarray]):
         shingles = np.concatenate(sets)
-        owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
         order = np.argsort(shingles, kind="stable")  # so each list runs in order of set size
-        self.owners = owners[order]
-        self.shingles, self.starts, self.lengths = np.unique(shingles[order], return_index=True, return_counts=True)
+        self.owners = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])[order]
+        del order
+        shingles.sort()
+        self.starts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
+        self.shingles, self.lengths = shingles[self.starts], np.diff(np.append(self.starts, len(shingles)))
         self.counts, self.previous = np.zeros(len(sets), np.int64), np.zeros(0, np.uint64)
 
     def _held(self, shingles: np.ndarray) -> np.ndarray:
