@@ -236,6 +236,14 @@ def read_manifest(spark: SparkSession, root: str) -> dict | None:
     return None if text is None else json.loads(text)
 
 
+def bucket_count(spark: SparkSession, root: str, given: int | None = None) -> int:
+    """The number of buckets that the tables under `root` have; for new ones `given`, or one per shuffle partition."""
+    manifest = read_manifest(spark, root)
+    if manifest is not None:
+        return manifest["bucket_count"]
+    return given or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def read_bucketed(spark: SparkSession, root: str, table: str, only: Sequence[int] | None = None) -> DataFrame | None:
     """The current version of one bucketed table under `root` (optionally only some buckets)."""
     manifest = read_manifest(spark, root)
@@ -253,7 +261,7 @@ def write_buckets(
 ) -> None:
     """Write the rows of the `touched` buckets of each table as new files, then switch the manifest:
     touched buckets point at the new files, all others keep theirs."""
-    manifest = read_manifest(spark, root) or {}
+    manifest = read_manifest(spark, root) or {"bucket_count": buckets}
     for name, df in tables.items():
         version = f"{root}/{name}/v-{uuid.uuid4().hex}"
         tagged = df.withColumn(BUCKET, bucket_of(keys, buckets))

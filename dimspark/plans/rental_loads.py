@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dimspark.operators.dedup import first_per_key, latest_per_key, once_per
 from dimspark.operators.loading import (
+    bucket_count,
     read_bucketed,
     read_manifest,
     sink_parquet,
@@ -47,18 +48,18 @@ def merge_changes(history: DataFrame, changes: DataFrame, keys: Sequence[str], o
     return new_history, current
 
 
-MERGE_BUCKETS = 16
-
-
-def apply_customer_changes(spark: SparkSession, root: str, changes: DataFrame, buckets: int = MERGE_BUCKETS) -> bool:
+def apply_customer_changes(spark: SparkSession, root: str, changes: DataFrame, buckets: int | None = None) -> bool:
     """Merge change rows into the bucketed history and current tables under `root`.
 
-    Only buckets holding a new version are rewritten; the others keep their
-    files, and both tables switch together.  Returns False (and writes nothing) when every change is already
+    Changes are compared only with the buckets their keys fall in.  Only buckets
+    holding a new version are rewritten; the others keep their files, and both
+    tables switch together.  New tables get `buckets` buckets, or one per shuffle
+    partition.  Returns False (and writes nothing) when every change is already
     stored, so replaying the same changes is a no-op.
     """
     keys = ["customer_id"]
-    history = read_bucketed(spark, root, "history")
+    buckets = bucket_count(spark, root, buckets)
+    history = read_bucketed(spark, root, "history", only=touched_buckets(changes, keys, buckets))
     if history is None:
         fresh = changes.distinct()
     else:

@@ -38,12 +38,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write intermediate and output tables there when the caller gives no
     explicit location, so that every executor can read them back.  Without
-    that setting the warehouse folder (where managed tables live, and so also
-    shared) is used.
+    that setting the warehouse folder is used, unless it lies on this machine's
+    disk and executors run on others.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.sql.warehouse.dir", None)
+        on_disk = path and (path.startswith("file:") or ":" not in path)
+        if on_disk and not spark.sparkContext.master.startswith("local"):
+            path = None
     if not path:
         raise RuntimeError("no shared folder: set spark.checkpoint.dir or pass an output location")
     return path.rstrip("/")

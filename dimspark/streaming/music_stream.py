@@ -10,7 +10,9 @@ failure, a restart, or a different split into batches gives the same tables.
   column, however late it arrives) is skipped with an anti-join that reads only
   the partitions of the batch's dates.
 - `refresh_dimensions` keeps the users table at each user's latest play and
-  the time table at the distinct play times, then checks both.
+  the time table at the distinct play times, then checks what it wrote.  Users
+  are bucketed by id and times partitioned by date, so a batch reads and writes
+  only the buckets and dates that it touches.
 """
 
 from __future__ import annotations
@@ -22,7 +24,15 @@ from dimspark.functions.keys import int_id
 from dimspark.functions.time import epoch_ms_to_ts
 from dimspark.operators.dedup import latest_per_key
 from dimspark.operators.keys import sequential_ids
-from dimspark.operators.loading import cluster_for_write, read_text_file, read_versioned, write_text_file, write_versioned
+from dimspark.operators.loading import (
+    bucket_count,
+    cluster_for_write,
+    read_bucketed,
+    read_text_file,
+    touched_buckets,
+    write_buckets,
+    write_text_file,
+)
 from dimspark.operators.quality import check_has_rows, check_unique, quality_gate, union_reports
 from dimspark.plans.music import EVENT_COLUMNS, FACT_COLUMNS, dim_time, lookup_songs, plays_of, user_plays
 from dimspark.session import utc
@@ -133,25 +143,45 @@ def ingest_songplays(
 USER_ORDER = ["ts", "level", "firstName", "lastName", "gender"]
 
 
+def refresh_users(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame | None:
+    """Fold the batch's plays into the bucketed users table; returns the rewritten buckets, None without plays."""
+    key = ["user_id"]
+    latest = latest_per_key(user_plays(batch), key, USER_ORDER, payload=[])
+    buckets = bucket_count(spark, table)
+    touched = touched_buckets(latest, key, buckets)
+    if not touched:
+        return None
+    stored = read_bucketed(spark, table, "users", only=touched)
+    if stored is not None:
+        latest = latest_per_key(stored.unionByName(latest), key, USER_ORDER, payload=[])
+    write_buckets(spark, {"users": latest}, table, key, buckets, touched)
+    return read_bucketed(spark, table, "users", only=touched)
+
+
+def refresh_times(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame | None:
+    """Append the batch's new play times to the time table; returns the times of its dates, None without plays."""
+    times = dim_time(plays_of(batch).select(epoch_ms_to_ts("ts").alias("start_time")))
+    times = times.withColumn("play_date", F.to_date("start_time"))
+    dates = [row.play_date for row in times.select("play_date").distinct().collect()]
+    if not dates:
+        return None
+    touched = F.col("play_date").isin(dates) | F.col("play_date").isNull()
+    if _exists(spark, table):
+        stored = spark.read.parquet(table).where(touched).select(F.col("start_time").alias("_stored"))
+        times = times.join(stored, times["start_time"].eqNullSafe(stored["_stored"]), "left_anti")
+    cluster_for_write(times, ["play_date"]).write.mode("append").partitionBy("play_date").parquet(table)
+    return spark.read.parquet(table).where(touched)
+
+
 def refresh_batch(spark: SparkSession, batch: DataFrame, root: str, on_fail: str = "raise") -> None:
-    """Fold one batch of events into the users and time tables, then check them.
+    """Fold one batch of events into the users and time tables, then check the parts it touched.
 
     A table is first written when a batch has rows for it, so batches before that pass."""
-    plays = user_plays(batch)
-    latest = latest_per_key(plays, ["user_id"], USER_ORDER, payload=[])
-    users = read_versioned(spark, f"{root}/users")
-    if users is not None:
-        latest = latest_per_key(users.unionByName(latest), ["user_id"], USER_ORDER, payload=[])
-    times = dim_time(plays_of(batch).select(epoch_ms_to_ts("ts").alias("start_time")))
-    old_times = read_versioned(spark, f"{root}/time")
-    if old_times is not None:
-        times = old_times.unionByName(times).distinct()
     reports = []
-    for name, key, rows, stored_before in (("users", "user_id", latest, users), ("time", "start_time", times, old_times)):
-        if stored_before is None and rows.isEmpty():
-            continue
-        stored = spark.read.parquet(write_versioned(spark, rows, f"{root}/{name}"))
-        reports += [check_has_rows(stored, name), check_unique(stored, name, [key])]
+    for name, key, refresh in (("users", "user_id", refresh_users), ("time", "start_time", refresh_times)):
+        touched = refresh(spark, batch, f"{root}/{name}")
+        if touched is not None:
+            reports += [check_has_rows(touched, name), check_unique(touched, name, [key])]
     if reports:
         quality_gate(union_reports(reports), on_fail)
 
@@ -167,7 +197,7 @@ def refresh_dimensions(
 
 def read_users(spark: SparkSession, root: str) -> DataFrame:
     """The users table kept by `refresh_dimensions`."""
-    users = read_versioned(spark, f"{root}/users")
+    users = read_bucketed(spark, f"{root}/users", "users")
     return users.select(
         "user_id",
         F.col("firstName").alias("first_name"),
@@ -175,3 +205,8 @@ def read_users(spark: SparkSession, root: str) -> DataFrame:
         "gender",
         "level",
     )
+
+
+def read_times(spark: SparkSession, root: str) -> DataFrame:
+    """The time table kept by `refresh_dimensions`."""
+    return spark.read.parquet(f"{root}/time").drop("play_date")

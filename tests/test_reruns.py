@@ -10,7 +10,7 @@ from dimspark.operators.quality import check_foreign_keys
 from dimspark.plans import bikeshare, music, ssb
 from dimspark.plans.music_jobs import warehouse_music_star
 from dimspark.plans.weblog import parse_access_log
-from dimspark.streaming.music_stream import read_songplays, refresh_batch, songplays_batch
+from dimspark.streaming.music_stream import read_songplays, read_times, read_users, refresh_batch, songplays_batch
 
 
 def test_sink_replaces_partitions_that_are_gone(spark, tmp_path):
@@ -34,7 +34,12 @@ def test_refresh_accepts_batches_before_the_first_play(spark, sf0001, tmp_path):
     events = spark.read.parquet(f"{sf0001}/listen_events.parquet")
     refresh_batch(spark, events.where("page = 'Home'"), str(tmp_path))
     refresh_batch(spark, events, str(tmp_path))
-    assert (tmp_path / "users").exists()
+    users, times = read_users(spark, str(tmp_path)), read_times(spark, str(tmp_path))
+    assert users.exceptAll(music.dim_users(events)).isEmpty() and not users.isEmpty()
+    # A replayed batch changes nothing, and times of a stored date are not stored again.
+    counts = users.count(), times.count()
+    refresh_batch(spark, events, str(tmp_path))
+    assert (read_users(spark, str(tmp_path)).count(), read_times(spark, str(tmp_path)).count()) == counts
 
 
 def test_text_file_is_replaced_whole(spark, tmp_path):

@@ -5,7 +5,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from dimspark.operators.loading import read_versioned
 from dimspark.plans import music
 from dimspark.sources.tables import SCHEMAS
 from dimspark.streaming import music_stream
@@ -81,5 +80,5 @@ def test_refresh_dimensions_is_order_free(spark):
     expected = music.dim_users(spark.createDataFrame(late + early, EVENT_SCHEMA))
     got = music_stream.read_users(spark, f"{root}/tables")
     assert got.exceptAll(expected).count() == 0
-    times = read_versioned(spark, f"{root}/tables/time")
+    times = music_stream.read_times(spark, f"{root}/tables")
     assert times.count() == 3 and times.filter(F.col("weekday") == "Tuesday").count() == 3
