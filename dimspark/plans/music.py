@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dimspark.functions.keys import int_id, md5_key, trim_ws
 from dimspark.functions.time import epoch_ms_to_ts, weekday_label
-from dimspark.operators.dedup import first_per_key, latest_per_key
+from dimspark.operators.dedup import first_per_key, latest_per_key, once_per
 from dimspark.operators.loading import sink_parquet
 from dimspark.operators.ordering import top_k, top_with_ties
 from dimspark.operators.sequences import running_sum
@@ -269,6 +269,18 @@ def distinct_plays(events: DataFrame) -> DataFrame:
     return plays_of(events).select(*EVENT_COLUMNS).distinct()
 
 
+def play_digest() -> Column:
+    """32 bytes that tell plays apart by all their columns, nulls included."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*EVENT_COLUMNS), {"ignoreNullFields": "false"}), 256))
+
+
+def digested_plays(events: DataFrame) -> DataFrame:
+    """Distinct plays with their `play_digest` as `_digest`.
+
+    They are dealt by the digest, so comparing them with stored digests moves no play again."""
+    return once_per(plays_of(events).select(*EVENT_COLUMNS, play_digest().alias("_digest")), ["_digest"])
+
+
 def song_lookup(songs: DataFrame, match: str = "exact") -> DataFrame:
     """Song records reduced to one (song_id, artist_id) per match key: the smallest song id.
 

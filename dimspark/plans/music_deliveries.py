@@ -6,9 +6,10 @@ grow.  Every load may be repeated, also after it broke off, without changing a t
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimspark.functions.time import epoch_ms_to_ts
@@ -24,13 +25,14 @@ from dimspark.operators.loading import (
 )
 from dimspark.operators.quality import QualityError
 from dimspark.plans.music import (
-    EVENT_COLUMNS,
+    digested_plays,
     dim_artists,
     dim_songs,
     dim_time,
-    distinct_plays,
     fact_columns,
     fact_songplays,
+    play_digest,
+    plays_of,
     song_lookup,
     user_plays,
 )
@@ -64,13 +66,12 @@ def _grow(spark: SparkSession, rows: DataFrame, root: str, keys: Sequence[str])
     return read_versioned(spark, root)
 
 
-def _append_new(spark: SparkSession, rows: DataFrame, path: str, key: str) -> None:
-    """Append the rows whose key the table does not hold.  Only the days of `rows` are read from it."""
-    stored = spark.read.schema(rows.schema).parquet(path) if path_exists(spark, path) else None
-    if stored is not None:
-        days = [row[0] for row in rows.select("play_date").distinct().collect()]  # one per day of the delivery
-        rows = rows.join(stored.where(F.col("play_date").isin(days)).select(key), key, "left_anti").select(rows.columns)
-    load_append(rows, path, partition_by=["play_date"])
+def _not_stored(spark: SparkSession, rows: DataFrame, path: str, key: str, stored_key: Column, days: Sequence[dt.date]) -> DataFrame:
+    """The rows whose `key` is no `stored_key` of the table at `path`.  Only `days` are read from it."""
+    if not path_exists(spark, path):
+        return rows
+    stored = spark.read.parquet(path).where(F.col("play_date").isin(days)).select(stored_key.alias("_stored"))
+    return rows.join(stored, F.col(key) == F.col("_stored"), "left_anti")
 
 
 def load_delivery(spark: SparkSession, root: str, songs: DataFrame, events: DataFrame) -> None:
@@ -89,14 +90,16 @@ def load_delivery(spark: SparkSession, root: str, songs: DataFrame, events: Data
         listeners = upsert_columns(stored, stored.unionByName(listeners), ["user_id"], ["level", "level_at"], ["level_at", "level"])
     write_versioned(spark, listeners, f"{root}/users")
 
-    play = F.sha2(F.to_json(F.struct(*EVENT_COLUMNS), {"ignoreNullFields": "false"}), 256)
-    plays = distinct_plays(events).withColumn("play_key", play)
+    played_at = plays_of(events).select(epoch_ms_to_ts("ts").alias("start_time"))
+    days = [row[0] for row in played_at.select(F.to_date("start_time")).distinct().collect()]  # one per day of the delivery
     match = (F.col("song") == F.col("_title")) & (F.col("artist") == F.col("_artist")) & (F.col("length") == F.col("_len"))
-    found = plays.join(lookup, match, "left")
-    fact = fact_columns(found, F.col("play_key"))
-    _append_new(spark, fact.withColumn("play_date", F.to_date("start_time")), f"{root}/songplays", "songplay_id")
-    times = dim_time(plays.select(epoch_ms_to_ts("ts").alias("start_time"))).withColumn("play_date", F.to_date("start_time"))
-    _append_new(spark, times, f"{root}/time", "start_time")
+    # Known plays go before the lookup, so a repeated delivery is not looked up again.
+    fresh = _not_stored(spark, digested_plays(events), f"{root}/songplays", "_digest", F.unhex("songplay_id"), days)
+    # The digest is made again after the lookup, which is cheaper than moving it along.
+    fact = fact_columns(fresh.drop("_digest").join(lookup, match, "left"), F.lower(F.hex(play_digest())))
+    load_append(fact.withColumn("play_date", F.to_date("start_time")), f"{root}/songplays", partition_by=["play_date"])
+    times = _not_stored(spark, dim_time(played_at), f"{root}/time", "start_time", F.col("start_time"), days)
+    load_append(times.withColumn("play_date", F.to_date("start_time")), f"{root}/time", partition_by=["play_date"])
 
 
 def stored_listeners(spark: SparkSession, root: str) -> DataFrame:
