@@ -34,7 +34,7 @@ from dimspark.operators.loading import (
     write_text_file,
 )
 from dimspark.operators.quality import check_has_rows, check_unique, quality_gate, union_reports
-from dimspark.plans.music import EVENT_COLUMNS, FACT_COLUMNS, dim_time, lookup_songs, plays_of, user_plays
+from dimspark.plans.music import EVENT_COLUMNS, FACT_COLUMNS, digested_plays, dim_time, lookup_songs, play_digest, plays_of, user_plays
 from dimspark.session import utc
 from dimspark.sources.tables import SCHEMAS
 
@@ -79,22 +79,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def songplays_batch(spark: SparkSession, batch: DataFrame, songs: DataFrame, table: str, batch_id: int) -> None:
     """Append the batch's new distinct plays to `table` (partitioned by play_date)."""
-    plays = plays_of(batch).select(*EVENT_COLUMNS).distinct()
-    plays = plays.withColumn("play_date", F.to_date(epoch_ms_to_ts("ts")))
+    play_date = F.to_date(epoch_ms_to_ts("ts")).alias("play_date")
+    plays = digested_plays(batch)
     if _exists(spark, table):
-        # Only the partitions of the batch's dates are read.
-        dates = [row.play_date for row in plays.select("play_date").distinct().collect()]
+        # Only the partitions of the batch's dates are read, and of their plays only a digest travels.
+        dates = [row.play_date for row in plays_of(batch).select(play_date).distinct().collect()]
         stored = spark.read.parquet(table).where(F.col("play_date").isin(dates) | F.col("play_date").isNull())
-        stored = stored.select(*[F.col(f"raw_{c}").alias(c) for c in EVENT_COLUMNS])
-        same = [plays[c].eqNullSafe(stored[c]) for c in EVENT_COLUMNS]
-        plays = plays.join(stored, same, "left_anti")
-    if plays.isEmpty():
-        return
+        stored = stored.select(*[F.col(f"raw_{c}").alias(c) for c in EVENT_COLUMNS]).select(play_digest().alias("_stored"))
+        plays = plays.join(stored, F.col("_digest") == F.col("_stored"), "left_anti")
     text = read_text_file(spark, f"{table}{NEXT_ID_FILE}")
     start = 1 if text is None else int(text)
-    matched = lookup_songs(plays, songs)
+    matched = lookup_songs(plays.drop("_digest"), songs)
     numbered = sequential_ids(matched, "songplay_id", start)
     added = numbered.count()
+    if not added:
+        return
     fact = numbered.select(
         "songplay_id",
         epoch_ms_to_ts("ts").alias("start_time"),
@@ -106,7 +105,7 @@ def songplays_batch(spark: SparkSession, batch: DataFrame, songs: DataFrame, tab
         "location",
         F.col("userAgent").alias("user_agent"),
         *EVENT_COLUMNS,
-        "play_date",
+        play_date,
     )
     # Raw columns are kept beside the fact columns: they are the identity used to skip repeats.
     renamed = fact.toDF(*FACT_COLUMNS, *[f"raw_{c}" for c in EVENT_COLUMNS], "play_date")
