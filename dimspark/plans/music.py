@@ -451,8 +451,9 @@ SELECT artist, plays FROM a WHERE plays = (SELECT max(plays) FROM a)
 def pages_never_seen_logged_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages that occur in the log but never on an anonymous (empty user id) row."""
     ev = Tables(spark, data_dir).listen_events
-    anonymous = ev.filter(~known_user()).select("page")
-    return ev.select("page").subtract(anonymous)
+    # Each side is reduced to its few pages before they meet, so no task gets all rows of a frequent page.
+    anonymous = ev.filter(~known_user()).select("page").distinct()
+    return ev.select("page").distinct().subtract(anonymous)
 
 
 PAGES_NEVER_SEEN_LOGGED_OUT_SQL = """

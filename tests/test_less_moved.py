@@ -28,6 +28,14 @@ def plan_of(df) -> list[str]:
     return df._jdf.queryExecution().executedPlan().toString().splitlines()
 
 
+def test_pages_are_reduced_before_they_meet(spark, tmp_path, no_broadcast):
+    plays(spark, "A", "B").unionByName(plays(spark, "A", user=" ").withColumn("page", F.lit("Home"))).write.parquet(f"{tmp_path}/listen_events.parquet")
+    pages = music.pages_never_seen_logged_out(spark, str(tmp_path))
+    below = [after for line, after in zip(plan_of(pages), plan_of(pages)[1:]) if "Exchange hashpartitioning" in line]
+    assert below and all("HashAggregate" in line for line in below)
+    assert [row.page for row in pages.collect()] == ["NextSong"]
+
+
 def test_plays_compared_with_stored_ones_move_once(spark, no_broadcast):
     stored = music.digested_plays(plays(spark, "A")).select(F.col("_digest").alias("_stored"))
     fresh = music.digested_plays(plays(spark, "A", "B", "B")).join(stored, F.col("_digest") == F.col("_stored"), "left_anti")
