@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from dimspark.operators.loading import sink_parquet
 from dimspark.plans import music
 from dimspark.sources.tables import SCHEMAS
 
@@ -41,3 +42,9 @@ def test_plays_compared_with_stored_ones_move_once(spark, no_broadcast):
     fresh = music.digested_plays(plays(spark, "A", "B", "B")).join(stored, F.col("_digest") == F.col("_stored"), "left_anti")
     assert len(re.findall("Exchange hashpartitioning", "\n".join(plan_of(fresh)))) == 2  # one for each side
     assert [row.song for row in fresh.collect()] == ["B"]
+
+
+def test_many_small_partitions_are_written_by_several_tasks(spark, tmp_path):
+    sink_parquet(spark.range(40).withColumn("part", F.col("id")), f"{tmp_path}/t", ["part"], many_small=True)
+    files = spark.read.parquet(f"{tmp_path}/t").inputFiles()
+    assert len(files) == 40 and len({re.search(r"part-(\d+)", name)[1] for name in files}) > 1
