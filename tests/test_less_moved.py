@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimspark.operators.loading import sink_parquet
+from dimspark.operators.quality import check_key_counts, key_counts
 from dimspark.plans import music
 from dimspark.sources.tables import SCHEMAS
 
@@ -44,6 +45,15 @@ def test_plays_compared_with_stored_ones_move_once(spark, no_broadcast):
     assert [row.song for row in fresh.collect()] == ["B"]
 
 
+def test_key_checks_come_from_one_scan(spark, tmp_path):
+    spark.createDataFrame([(1,), (1,), (2,), (None,), (None,)], "id int").write.parquet(f"{tmp_path}/t")
+    report = check_key_counts(key_counts(spark.read.parquet(f"{tmp_path}/t"), ["id"]), "t", ["id"])
+    assert sum("FileScan" in line for line in plan_of(report)) == 1
+    assert {row.check_name: (row.observed, row.passed) for row in report.collect()} == {
+        "row_count": (5, True), "null_keys": (2, False), "duplicate_keys": (1, False)
+    }
+
+
 def test_many_small_partitions_are_written_by_several_tasks(spark, tmp_path):
     sink_parquet(spark.range(40).withColumn("part", F.col("id")), f"{tmp_path}/t", ["part"], many_small=True)
     files = spark.read.parquet(f"{tmp_path}/t").inputFiles()
