@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dimspark.operators.loading import sink_parquet
 from dimspark.operators.quality import check_key_counts, key_counts
-from dimspark.plans import music
+from dimspark.plans import music, music_jobs
 from dimspark.sources.tables import SCHEMAS
 
 DAY = 1735603200000
@@ -45,6 +45,15 @@ def test_plays_compared_with_stored_ones_move_once(spark, no_broadcast):
     assert [row.song for row in fresh.collect()] == ["B"]
 
 
+def test_a_day_loads_without_the_songs(spark, tmp_path):
+    lookup = spark.createDataFrame([("A", "Band", 200.0, "SO1", "AR1")], "_title string, _artist string, _len double, song_id string, artist_id string")
+    day = music_jobs.find_songs(plays(spark, "A", "B", "B"), lookup)
+    for _ in range(2):  # the second load changes nothing
+        music_jobs.load_day(spark, str(tmp_path), day)
+    stored = spark.read.parquet(f"{tmp_path}/songplays").collect()
+    assert sorted((row.song_id or "", row.artist_id or "") for row in stored) == [("", ""), ("SO1", "AR1")]
+
+
 def test_key_checks_come_from_one_scan(spark, tmp_path):
     spark.createDataFrame([(1,), (1,), (2,), (None,), (None,)], "id int").write.parquet(f"{tmp_path}/t")
     report = check_key_counts(key_counts(spark.read.parquet(f"{tmp_path}/t"), ["id"]), "t", ["id"])
